@@ -245,3 +245,91 @@ SELECT device_category, lower(regexp_replace(device_category, '{_EDGE_WS}', '',
                 IN ('desktop', 'mobile', 'tablet', 'smart tv'), false) AS allowed
 FROM v
 """
+
+# ---------------------------------------------------------------- cohort features
+
+_COHORT_ROWS = """
+, cohort AS (SELECT * FROM kept WHERE contains(lower(page_title), 'rural development'))
+"""
+
+_DSUM = "COALESCE(SUM(CASE WHEN NOT isnan({c}) THEN {c} END), 0.0)"
+
+PAGE_ROLLUP_SQL = TRAFFIC_PRELUDE + _COHORT_ROWS + f"""
+SELECT page_title, {_sum('active_users')} AS active_users, {_sum('sessions')} AS sessions,
+       {_sum('event_count')} AS event_count,
+       {_DSUM.format(c='views_per_session')} AS views_per_session,
+       {_DSUM.format(c='average_session_duration')} AS average_session_duration,
+       {_DSUM.format(c='bounce_rate')} AS bounce_rate
+FROM cohort GROUP BY page_title
+"""
+
+SESSIONS_PER_USER_SQL = TRAFFIC_PRELUDE + _COHORT_ROWS + f"""
+SELECT page_title, users, sessions,
+       CASE WHEN users = 0 THEN 0.0 ELSE CAST(sessions AS DOUBLE) / users END AS sessions_per_user
+FROM (SELECT page_title, {_sum('active_users')} AS users, {_sum('sessions')} AS sessions
+      FROM cohort GROUP BY page_title)
+"""
+
+PAGE_USER_SHARE_SQL = TRAFFIC_PRELUDE + _COHORT_ROWS + f"""
+, p AS (SELECT page_title, {_sum('active_users')} AS users FROM cohort GROUP BY page_title)
+SELECT page_title, users,
+       CASE WHEN (SELECT SUM(users) FROM p) > 0
+            THEN CAST(users AS DOUBLE) / (SELECT SUM(users) FROM p) ELSE 0.0 END
+         AS share_of_cohort_users
+FROM p
+"""
+
+_FEATURE_NAMES = ("active_users", "sessions", "event_count", "views_per_session",
+                  "average_session_duration", "bounce_rate", "sessions_per_user",
+                  "share_of_cohort_users")
+
+_SANITIZED = TRAFFIC_PRELUDE + _COHORT_ROWS + f"""
+, p AS (SELECT page_title, {_sum('active_users')} AS active_users, {_sum('sessions')} AS sessions,
+               {_sum('event_count')} AS event_count,
+               {_DSUM.format(c='views_per_session')} AS views_per_session,
+               {_DSUM.format(c='average_session_duration')} AS average_session_duration,
+               {_DSUM.format(c='bounce_rate')} AS bounce_rate
+        FROM cohort GROUP BY page_title)
+, f AS (SELECT page_title, CAST(active_users AS DOUBLE) AS active_users,
+               CAST(sessions AS DOUBLE) AS sessions, CAST(event_count AS DOUBLE) AS event_count,
+               views_per_session, average_session_duration, bounce_rate,
+               CASE WHEN active_users = 0 THEN 0.0
+                    ELSE CAST(sessions AS DOUBLE) / active_users END AS sessions_per_user,
+               CASE WHEN (SELECT SUM(active_users) FROM p) > 0
+                    THEN CAST(active_users AS DOUBLE) / (SELECT SUM(active_users) FROM p)
+                    ELSE 0.0 END AS share_of_cohort_users
+        FROM p)
+"""
+
+SANITIZE_FEATURES_SQL = _SANITIZED + "SELECT * FROM f\n"
+
+_LOGGED = _SANITIZED + ", lg AS (SELECT page_title, " + ", ".join(
+    f"CASE WHEN MIN({c}) OVER () >= 0 AND MAX({c}) OVER () > 10 THEN ln(1 + {c}) ELSE {c} END AS {c}"
+    for c in _FEATURE_NAMES) + " FROM f)\n"
+
+LOG_SCALE_FEATURES_SQL = _LOGGED + "SELECT * FROM lg\n"
+
+STANDARDIZE_FEATURES_SQL = _LOGGED + "SELECT page_title, " + ", ".join(
+    f"CASE WHEN MIN({c}) OVER () = MAX({c}) OVER () THEN 0.0 "
+    f"ELSE ({c} - AVG({c}) OVER ()) / STDDEV_POP({c}) OVER () END AS {c}"
+    for c in _FEATURE_NAMES) + " FROM lg\n"
+
+USABLE_METRICS_SQL = TRAFFIC_PRELUDE + _COHORT_ROWS + """
+, c AS (SELECT
+    COUNT(active_users) AS active_users, COUNT(sessions) AS sessions,
+    COUNT(event_count) AS event_count,
+    COUNT(CASE WHEN NOT isnan(views_per_session) THEN 1 END) AS views_per_session,
+    COUNT(CASE WHEN NOT isnan(average_session_duration) THEN 1 END) AS average_session_duration,
+    COUNT(CASE WHEN NOT isnan(bounce_rate) THEN 1 END) AS bounce_rate,
+    COUNT(exits) AS exits, COUNT(returning_users) AS returning_users FROM cohort)
+, u AS (
+  UNPIVOT c ON active_users, sessions, event_count, views_per_session, average_session_duration,
+             bounce_rate, exits, returning_users INTO NAME metric VALUE non_null_values)
+, m AS (SELECT metric, CAST(list_position(['active_users', 'sessions', 'event_count',
+          'views_per_session', 'average_session_duration', 'bounce_rate', 'exits',
+          'returning_users'], metric) AS INTEGER) AS position,
+          CAST(non_null_values AS BIGINT) AS non_null_values, non_null_values > 0 AS usable FROM u)
+SELECT metric, position, non_null_values, usable,
+       usable AND SUM(CAST(usable AS INTEGER)) OVER (ORDER BY position) <= 6 AS selected
+FROM m ORDER BY position
+"""
