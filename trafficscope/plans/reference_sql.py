@@ -333,3 +333,119 @@ SELECT metric, position, non_null_values, usable,
        usable AND SUM(CAST(usable AS INTEGER)) OVER (ORDER BY position) <= 6 AS selected
 FROM m ORDER BY position
 """
+
+# ---------------------------------------------------------------- data quality
+
+# Profiled columns: name, whether NaN counts as missing, Spark type name.
+_PROFILE_COLUMNS = (
+    ("source_file", False, "string"), ("source_sheet", False, "string"),
+    ("exported_at", False, "timestamp_ntz"), ("traffic_date", False, "string"),
+    ("page_title", False, "string"), ("page_path", False, "string"),
+    ("device_category", False, "string"), ("country", False, "string"),
+    ("channel", False, "string"), ("active_users", False, "bigint"),
+    ("sessions", False, "bigint"), ("event_count", False, "bigint"),
+    ("views_per_session", True, "double"), ("average_session_duration", True, "double"),
+    ("bounce_rate", True, "double"), ("exits", False, "bigint"),
+    ("returning_users", False, "bigint"),
+)
+
+
+def _profile_sql(source: str, with_position: bool, date_column: str | None = None) -> str:
+    parts = []
+    for i, (c, is_float, dtype) in enumerate(_PROFILE_COLUMNS):
+        dtype = "date" if c == date_column else dtype
+        missing = f"({c} IS NULL OR isnan({c}))" if is_float else f"{c} IS NULL"
+        present = f"CASE WHEN NOT isnan({c}) THEN {c} END" if is_float else c
+        pos = f"CAST({i + 1} AS INTEGER) AS position, " if with_position else ""
+        parts.append(
+            f"SELECT '{c}' AS \"column\", {pos}'{dtype}' AS dtype, COUNT(*) FILTER (WHERE {missing}) AS missing_values, "
+            f"CASE WHEN COUNT(*) > 0 THEN COUNT(*) FILTER (WHERE {missing}) / COUNT(*) END "
+            f"AS missing_rate, COUNT(DISTINCT {present}) AS unique_values FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_COLUMNS_SQL = "SELECT \"column\", position, dtype, missing_values, missing_rate, unique_values FROM (" \
+    + _profile_sql("page_traffic", True) + ")"
+
+DATA_QUALITY_REPORT_SQL = TRAFFIC_PRELUDE + f"""
+, profiled AS (SELECT source_file, source_sheet, exported_at, day AS traffic_date, page_title,
+    page_path, device_ AS device_category, country, channel, active_users, sessions, event_count,
+    views_per_session, average_session_duration, bounce_rate, exits, returning_users FROM kept)
+SELECT "column", dtype, missing_values, missing_rate, unique_values FROM (
+""" + _profile_sql("profiled", False, "traffic_date") + ")"
+
+_ALL_COLUMNS = ", ".join(c for c, _, _ in _PROFILE_COLUMNS)
+_CONTENT_COLUMNS = ", ".join(c for c, _, _ in _PROFILE_COLUMNS[2:])
+
+REPEATED_ROW_REPORT_SQL = f"""
+SELECT source_file, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS distinct_rows,
+       CAST(SUM(n) AS BIGINT) - COUNT(*) AS repeated_rows
+FROM (SELECT {_ALL_COLUMNS}, COUNT(*) AS n FROM page_traffic GROUP BY ALL)
+GROUP BY source_file
+"""
+
+DUPLICATE_EXPORTS_SQL = f"""
+WITH d AS (SELECT DISTINCT source_file, {_CONTENT_COLUMNS} FROM page_traffic),
+content AS (
+  SELECT source_file,
+         string_agg(CAST(to_json(struct_pack({_CONTENT_COLUMNS})) AS VARCHAR), chr(1)
+                    ORDER BY CAST(to_json(struct_pack({_CONTENT_COLUMNS})) AS VARCHAR)) AS body,
+         COUNT(*) AS n
+  FROM d GROUP BY source_file),
+counts AS (SELECT source_file, COUNT(*) AS rows FROM page_traffic GROUP BY source_file)
+SELECT a.source_file AS file_a, b.source_file AS file_b, ca.rows AS rows_a, cb.rows AS rows_b
+FROM content a JOIN content b ON a.body = b.body AND a.source_file < b.source_file
+JOIN counts ca ON ca.source_file = a.source_file
+JOIN counts cb ON cb.source_file = b.source_file
+WHERE a.n > 0
+"""
+
+TITLE_VARIANTS_SQL = rf"""
+WITH t AS (SELECT page_title, COUNT(*) AS n FROM page_traffic
+           WHERE page_title IS NOT NULL GROUP BY page_title)
+SELECT lower(regexp_replace(page_title, '{_EDGE_WS}', '', 'g')) AS normalized_title,
+       COUNT(*) AS variants, CAST(SUM(n) AS BIGINT) AS rows,
+       list_sort(list(page_title)) AS variant_list
+FROM t GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+KPI_CARDS_SQL = TRAFFIC_PRELUDE + f"""
+, t AS (SELECT {_sum('active_users')} AS users, {_sum('sessions')} AS sessions,
+               {_sum('event_count')} AS events, COUNT(DISTINCT page_title) AS titles,
+               {_sum("CASE WHEN contains(lower(page_title), 'rural development') THEN active_users END")}
+                 AS cohort_users FROM kept)
+SELECT CAST(1 AS INTEGER) AS card_order, 'Total Users' AS label, format('{{:,d}}', users) AS value FROM t
+UNION ALL SELECT 2, 'Total Sessions', format('{{:,d}}', sessions) FROM t
+UNION ALL SELECT 3, 'Total Events', format('{{:,d}}', events) FROM t
+UNION ALL SELECT 4, 'Unique Pages', format('{{:,d}}', titles) FROM t
+UNION ALL SELECT 5, 'Rural Dev Share',
+  CASE WHEN users > 0 THEN format('{{:.1f}}%', 100 * CAST(cohort_users AS DOUBLE) / users)
+       ELSE 'N/A' END FROM t
+"""
+
+TRAFFIC_INSIGHTS_SQL = TRAFFIC_PRELUDE + f"""
+, g AS (SELECT page_title, {_sum('active_users')} AS users FROM kept GROUP BY page_title)
+, lead AS (SELECT page_title, users FROM g ORDER BY users DESC, page_title ASC NULLS LAST LIMIT 1)
+, t AS (SELECT COUNT(*) AS rows, {_sum('sessions')} AS sessions,
+               COUNT(DISTINCT page_title) AS titles, (SELECT SUM(users) FROM g) AS total FROM kept)
+, s AS (
+  SELECT 'leading_page' AS kind, 1 AS k,
+         COALESCE((SELECT page_title FROM lead), '(no title)')
+           || ' is the highest-activity page, representing about '
+           || format('{{:.1f}}', 100 * CAST((SELECT users FROM lead) AS DOUBLE) / total)
+           || '% of filtered user activity.' AS sentence
+  FROM t WHERE rows > 0 AND total > 0
+  UNION ALL SELECT 'sessions', 2, 'The filtered view contains ' || format('{{:,d}}', sessions)
+           || ' sessions, the scale of digital demand.' FROM t WHERE rows > 0
+  UNION ALL SELECT 'titles', 3, 'The current view includes ' || format('{{:,d}}', titles)
+           || ' unique page titles.' FROM t WHERE rows > 0
+  UNION ALL SELECT 'empty', 0, 'No rows are available after filtering.' FROM t WHERE rows = 0)
+SELECT kind, CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS position, sentence FROM s
+"""
+
+EXPORT_FILTERED_ROWS_SQL = TRAFFIC_PRELUDE + """
+SELECT source_file, source_sheet, exported_at, day AS traffic_date, page_title, page_path,
+       device_ AS device_category, country, channel, active_users, sessions, event_count,
+       views_per_session, average_session_duration, bounce_rate, exits, returning_users
+FROM kept
+"""
