@@ -191,3 +191,48 @@ def segment_costs(vectors: DataFrame, ks, starts: int = KMEANS_STARTS,
         if k not in best:
             best[k] = min(c for kk, _m, c, _u, _s in runs if kk == k)
     return sorted(best.items())
+
+
+def grouped_page_vectors(scaled: DataFrame, group_col: str, features=DEFAULT_FEATURES,
+                         title_col: str = "page_title") -> tuple[DataFrame, dict]:
+    """Vectors of several cohorts at once, and the page count of each cohort.
+
+    Checkpointed once and laid out by (cohort, title); a cohort's fits read
+    only its own slice.  The counts are one row per cohort.
+    """
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features") \
+        .transform(scaled.select(group_col, title_col, *features)) \
+        .select(group_col, title_col, "features")
+    spark = scaled.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        assembled = assembled.checkpoint(eager=True)
+    else:
+        assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r[group_col]: r["n"] for r in
+              assembled.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_parts = max(1, -(-sum(counts.values()) // PAGES_PER_PARTITION))
+    laid_out = (assembled.repartitionByRange(n_parts, F.col(group_col),
+                                             F.col(title_col).asc_nulls_last())
+                .sortWithinPartitions(group_col, F.col(title_col).asc_nulls_last())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    laid_out.count()
+    return laid_out, counts
+
+
+def fit_segments_many(tasks: dict, starts: int = KMEANS_STARTS, seed: int = KMEANS_SEED,
+                      max_iter: int = 300, parallelism: int = 8) -> dict:
+    """Best fit per cohort for {key: (vectors, k)}; all starts share one pool."""
+    jobs = [(key, vec, k, seed + i) for key, (vec, k) in tasks.items() for i in range(starts)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        runs = list(pool.map(lambda j: (j[0], j[2]) + _fit_one(j[1], j[2], j[3], max_iter,
+                                                               "k-means||"), jobs))
+    best = {}
+    for key, k, model, cost, used, s in runs:
+        if used == k and (key not in best or (cost, s) < (best[key].cost, best[key].seed)):
+            best[key] = SegmentFit(model=model, cost=cost, k=k, seed=s)
+    missing = [key for key in tasks if key not in best]
+    for key in missing:
+        vec, k = tasks[key]
+        best[key] = fit_segments(vec, k, starts=starts, seed=seed, max_iter=max_iter,
+                                 parallelism=parallelism)
+    return best

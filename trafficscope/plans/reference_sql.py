@@ -449,3 +449,50 @@ SELECT source_file, source_sheet, exported_at, day AS traffic_date, page_title,
        views_per_session, average_session_duration, bounce_rate, exits, returning_users
 FROM kept
 """
+
+# ---------------------------------------------------------------- saved views
+# Templates: __VIEW_IDS__ stands for the views whose search pattern compiles
+# (pattern validity is decided by the regex engine, not expressible in SQL).
+
+_VIEW_ROWS = TRAFFIC_PRELUDE + """
+, v AS (SELECT * FROM report_views WHERE view_id IN (__VIEW_IDS__))
+, j AS (
+  SELECT v.view_id, v.cohort_phrase, v.top_n, t.*
+  FROM v JOIN traffic t ON
+    (CASE WHEN (v.start_date IS NULL) <> (v.end_date IS NULL) THEN true
+          WHEN v.start_date IS NULL THEN t.day IS NOT NULL
+          ELSE t.day BETWEEN v.start_date AND v.end_date END)
+    AND t.device_ IN ('desktop', 'mobile', 'tablet', 'smart tv')
+    AND (v.devices IS NULL OR len(v.devices) = 0 OR COALESCE(list_contains(v.devices, t.device_), false))
+    AND (v.countries IS NULL OR len(v.countries) = 0 OR COALESCE(list_contains(v.countries, t.country), false))
+    AND (v.channels IS NULL OR len(v.channels) = 0 OR COALESCE(list_contains(v.channels, t.channel), false))
+    AND (v.search IS NULL OR v.search = '' OR COALESCE(regexp_matches(t.page_title, v.search, 'i'), false)))
+"""
+
+SAVED_VIEW_OVERVIEW_SQL_TEMPLATE = _VIEW_ROWS + f"""
+, a AS (SELECT view_id, COUNT(*) AS kept_rows, {_sum('active_users')} AS users,
+               {_sum('sessions')} AS sessions, {_sum('event_count')} AS events,
+               COUNT(DISTINCT page_title) AS titles,
+               {_sum("CASE WHEN contains(lower(page_title), lower(cohort_phrase)) THEN active_users END")}
+                 AS cohort_users
+        FROM j GROUP BY view_id)
+SELECT v.view_id, COALESCE(kept_rows, 0) AS kept_rows, COALESCE(users, 0) AS users,
+       COALESCE(sessions, 0) AS sessions, COALESCE(events, 0) AS events,
+       COALESCE(titles, 0) AS titles,
+       CASE WHEN users > 0 THEN 100 * CAST(cohort_users AS DOUBLE) / users END AS cohort_share
+FROM v LEFT JOIN a USING (view_id)
+"""
+
+SAVED_VIEW_TOP_PAGES_SQL_TEMPLATE = _VIEW_ROWS + f"""
+SELECT view_id, CAST(rank AS INTEGER) AS rank, page_title, users FROM (
+  SELECT view_id, top_n, page_title, users,
+         row_number() OVER (PARTITION BY view_id ORDER BY users DESC, page_title ASC NULLS LAST) AS rank
+  FROM (SELECT view_id, top_n, page_title, {_sum('active_users')} AS users FROM j
+        GROUP BY view_id, top_n, page_title))
+WHERE rank <= top_n
+"""
+
+
+def for_views(template: str, view_ids) -> str:
+    """Fill a saved-view template with the usable view ids."""
+    return template.replace("__VIEW_IDS__", ", ".join(str(int(v)) for v in view_ids) or "NULL")
