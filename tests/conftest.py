@@ -24,6 +24,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]")
                .appName("trafficscope-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()

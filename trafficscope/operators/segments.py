@@ -64,10 +64,8 @@ def page_vectors(scaled: DataFrame, features=DEFAULT_FEATURES,
     pages = assembled.count()
     n_parts = max(1, -(-pages // PAGES_PER_PARTITION))
     laid_out = (assembled.repartitionByRange(n_parts, F.col(title_col).asc_nulls_last())
-                .sortWithinPartitions(F.col(title_col).asc_nulls_last())
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    laid_out.count()
-    return laid_out, pages
+                .sortWithinPartitions(F.col(title_col).asc_nulls_last()))
+    return _materialise(laid_out), pages
 
 
 def default_k(pages: int, requested: int = DEFAULT_SEGMENTS) -> int:
@@ -213,10 +211,21 @@ def grouped_page_vectors(scaled: DataFrame, group_col: str, features=DEFAULT_FEA
     n_parts = max(1, -(-sum(counts.values()) // PAGES_PER_PARTITION))
     laid_out = (assembled.repartitionByRange(n_parts, F.col(group_col),
                                              F.col(title_col).asc_nulls_last())
-                .sortWithinPartitions(group_col, F.col(title_col).asc_nulls_last())
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    laid_out.count()
-    return laid_out, counts
+                .sortWithinPartitions(group_col, F.col(title_col).asc_nulls_last()))
+    return _materialise(laid_out), counts
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write the fit input once to the checkpoint folder (or cache it without one).
+
+    Every k-means start then reads the same rows in the same layout, and a
+    lost executor costs a re-read, not a recompute of the cohort roll-up.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
 
 
 def fit_segments_many(tasks: dict, starts: int = KMEANS_STARTS, seed: int = KMEANS_SEED,

@@ -48,8 +48,13 @@ def global_positions(df: DataFrame, order, out_col: str = "position") -> DataFra
     """
     ranged = (df.orderBy(*order)
               .withColumn("_gp_part", F.spark_partition_id())
-              .withColumn("_gp_id", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumn("_gp_id", F.monotonically_increasing_id()))
+    # Both branches below must see the same partitioning: materialise it once
+    # in the checkpoint folder (reliable storage, survives lost executors).
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        ranged = ranged.checkpoint(eager=True)
+    else:
+        ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = ranged.groupBy("_gp_part").agg(F.count(F.lit(1)).alias("_gp_n"),
                                             F.min("_gp_id").alias("_gp_first"))
     w = Window.orderBy("_gp_part").rowsBetween(Window.unboundedPreceding, -1)

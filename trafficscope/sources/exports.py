@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,11 +163,11 @@ def _fit_fields(fields: Column, width: Column) -> Column:
 
 def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER) -> ExportSources:
     """Parse every listed export file into sources and aligned data records."""
-    listed = discover_sources(files, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    listed = discover_sources(files, folder)
     meta = listed.select("file_id", "file_name", "extension", "position", "sheet_names")
 
     # CSV files: records, header, data-record stats.
-    records = csv_records(csv_lines(listed, lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    records = csv_records(csv_lines(listed, lines))
     header = records.where(F.col("rec_idx") == 1).select("file_id", F.col("fields").alias("headers"))
     data = records.where(F.col("rec_idx") > 1)
     stats = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
@@ -213,8 +212,7 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
 
     sources = (csv_src.unionByName(sheet_src).unionByName(bad_books)
                .withColumn("failed", F.col("reason").isNotNull())
-               .withColumn("names", F.when(~F.col("failed"), _unique_names(F.col("headers"))))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .withColumn("names", F.when(~F.col("failed"), _unique_names(F.col("headers")))))
 
     loaded = sources.where(~F.col("failed")).select(
         "file_id", "sheet_key", F.size("headers").alias("_width"))
@@ -368,3 +366,66 @@ def coerce_numeric(union: DataFrame, vote_rows) -> DataFrame:
         else:
             out.append(col.alias(c))
     return union.select(*out)
+
+
+# ---------------------------------------------------------------- conform
+
+# Canonical traffic columns filled from each source's own role binding:
+# (column, role or extra keywords, Spark type).
+CANONICAL_COLUMNS = (
+    ("traffic_date", "date", "string"),
+    ("page_title", "page", "string"),
+    ("page_path", ("page_path", "path"), "string"),
+    ("device_category", "device", "string"),
+    ("country", "country", "string"),
+    ("channel", "channel", "string"),
+    ("active_users", "users", "bigint"),
+    ("sessions", "sessions", "bigint"),
+    ("event_count", "events", "bigint"),
+    ("views_per_session", "views", "double"),
+    ("average_session_duration", "duration", "double"),
+    ("bounce_rate", "bounce", "double"),
+    ("exits", "exits", "bigint"),
+    ("returning_users", "returning", "bigint"),
+)
+
+
+def conform_records(sources: DataFrame, records: DataFrame, files: DataFrame) -> DataFrame:
+    """Data records in the canonical traffic schema, each source bound on its own.
+
+    Every source binds the roles over its own column names, so files whose
+    headers differ ('Users' or 'Active Users', 'Visits' or 'Sessions') fill
+    the same canonical column.  Metrics must be plain decimal numbers;
+    counts keep integral values only.  exported_at is the file's
+    modification time.
+    """
+    from trafficscope.sources.roles import ROLE_KEYWORDS, first_match
+
+    bound = []
+    for column, role, _ in CANONICAL_COLUMNS:
+        if isinstance(role, tuple):
+            expr = first_match(F.col("names"), role)
+        else:
+            tiers = ROLE_KEYWORDS[role]
+            expr = F.coalesce(*[first_match(F.col("names"), kw) for kw in tiers]) \
+                if len(tiers) > 1 else first_match(F.col("names"), tiers[0])
+        bound.append(expr.alias(f"_b_{column}"))
+    src = sources.where(~F.col("failed")).select(
+        "file_id", "sheet_key", "sheet_name", "file_name", "names", *bound)
+    rows = (records.join(src, on=["file_id", "sheet_key"], how="inner")
+            .join(files.select("file_id", F.col("modified_at").cast("timestamp_ntz")
+                               .alias("exported_at")), on="file_id", how="left")
+            .withColumn("_row", F.map_from_arrays("names", "fields")))
+    out = [F.col("file_name").alias("source_file"), F.col("sheet_name").alias("source_sheet"),
+           "exported_at"]
+    for column, _, dtype in CANONICAL_COLUMNS:
+        value = F.try_element_at("_row", F.col(f"_b_{column}"))
+        if dtype == "string":
+            out.append(value.alias(column))
+            continue
+        text = strip_ws(value)
+        number = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+        if dtype == "bigint":
+            number = F.when(number == F.floor(number), number.try_cast("bigint"))
+        out.append(number.alias(column))
+    return rows.select(*out)
