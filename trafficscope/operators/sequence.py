@@ -1,10 +1,9 @@
-"""Ordered numbering without funnelling a key's rows into one task.
+"""Ordered numbering without funnelling rows into one task.
 
 A window partitioned by file would put every line of a file in one task; a
-single file may hold a third of all lines.  These helpers compute per-key
-running sums in fixed-size blocks of the ordering column instead: block
-totals (one row per block) are prefix-summed per key, and rows are summed
-only within their own block.
+single file may hold a third of all lines.  Per-file work is therefore done
+in blocks of DEFAULT_BLOCK line numbers, and global positions are computed
+from per-partition counts.
 """
 
 from __future__ import annotations
@@ -17,28 +16,6 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 20
 
 
-def running_sum(df: DataFrame, keys: list[str], order_col: str, value_col: str,
-                out_col: str, inclusive: bool = True, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add `out_col`: per-key running sum of `value_col` in `order_col` order.
-
-    `order_col` must be a non-negative integer, unique within a key.  With
-    inclusive=False the row's own value is left out.
-    """
-    blk = "_rs_block"
-    d = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block)))
-    totals = d.groupBy(*keys, blk).agg(F.sum(value_col).alias("_rs_total"))
-    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, blk, F.coalesce(F.sum("_rs_total").over(before),
-                                                   F.lit(0)).alias("_rs_offset"))
-    end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, blk).orderBy(order_col) \
-        .rowsBetween(Window.unboundedPreceding, end)
-    d = d.withColumn("_rs_in", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
-    return (d.join(offsets, on=[*keys, blk], how="inner")
-            .withColumn(out_col, F.col("_rs_in") + F.col("_rs_offset"))
-            .drop(blk, "_rs_in", "_rs_offset"))
-
-
 def global_positions(df: DataFrame, order, out_col: str = "position") -> DataFrame:
     """Add a 1-based position in the total order `order` (a list of Columns).
 

@@ -82,14 +82,14 @@ def union_sources(spark, base_dir):
 def coerce_numeric(spark, base_dir):
     """Numeric vote per unioned column."""
     parsed = parsed_exports(spark, base_dir)
-    vote = ex.numeric_vote(ex.union_sources(parsed.sources, parsed.records))
+    vote = ex.numeric_vote(parsed.sources, parsed.records)
     return vote.select("column_name", "total_rows", "parseable", "numeric")
 
 
 def typed_traffic(sources: DataFrame, records: DataFrame) -> DataFrame:
     """Union, numeric coercion and date parsing of parsed export sources."""
     union = ex.union_sources(sources, records)
-    vote = ex.numeric_vote(union).collect()
+    vote = ex.numeric_vote(sources, records).collect()
     typed = ex.coerce_numeric(union, vote)
     date_col = bind_role_names(typed.columns)["date"]
     return parse_date_column(typed, date_col) if date_col else typed

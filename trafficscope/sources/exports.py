@@ -20,13 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficscope.constants import MISSING_TOKENS
 from trafficscope.functions.numbers import PLAIN_NUMBER, is_plain_number
 from trafficscope.functions.text import normalize_name_expr, strip_ws
-from trafficscope.operators.sequence import global_positions, running_sum
+from trafficscope.operators.sequence import DEFAULT_BLOCK, global_positions
 
 # Folder the loader reads (not its sub-folders) and the file kinds it reads,
 # in reading order.
@@ -94,24 +94,54 @@ def split_csv_fields(record: Column) -> Column:
         F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """CSV records of each file: (file_id, rec_idx, fields), rec_idx 1 the header.
+def csv_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """CSV records of each file: (file_id, rec_idx, first_line, fields), rec_idx 1 the header.
 
-    A line starts a record when the quotes before it in the file are
-    balanced; blank lines there are skipped.  Single-line records (the vast
-    majority) need no grouping; only the lines of records that span several
-    lines are grouped by record.
+    A line starts a record when the quotes before it in its file are
+    balanced; blank lines there are skipped.  Lines are cut into blocks of
+    `block` line numbers, so no task ever sees more than one block of one
+    file.  One window pass per (file, block) computes, for each line, the
+    quote parity before it within the block and the running count of record
+    starts for both possible parities at the block's start.  The carries
+    between blocks are then resolved on the small per-block table (one row
+    per block) and joined back.  Single-line records (the vast majority)
+    need no grouping; only lines of records spanning several lines are
+    grouped by record.
     """
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    d = lines.withColumn("_odd", (quotes % 2).cast("bigint"))
-    d = running_sum(d, ["file_id"], "line_no", "_odd", "_parity_before", inclusive=False)
-    outside = (F.col("_parity_before") % 2) == 0
-    d = d.where(~(outside & (F.col("text") == ""))) \
-        .withColumn("_start", outside.cast("bigint"))
-    d = running_sum(d, ["file_id"], "line_no", "_start", "rec_idx", inclusive=True)
-    single = d.where((F.col("_start") == 1) & (F.col("_odd") == 0)) \
-        .select("file_id", "rec_idx", F.col("line_no").alias("first_line"), "text")
-    multi = (d.where(~((F.col("_start") == 1) & (F.col("_odd") == 0)))
+    d = (lines.withColumn("_odd", (quotes % 2).cast("int"))
+         .withColumn("_blank", F.col("text") == "")
+         .withColumn("_blk", F.floor(F.col("line_no") / F.lit(block))))
+    w = Window.partitionBy("file_id", "_blk").orderBy("line_no")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_ip", F.coalesce(F.sum("_odd").over(before), F.lit(0)) % 2)
+    d = (d.withColumn("_se", ((F.col("_ip") == 0) & ~F.col("_blank")).cast("int"))
+         .withColumn("_so", ((F.col("_ip") == 1) & ~F.col("_blank")).cast("int")))
+    d = (d.withColumn("_pe", F.sum("_se").over(upto))
+         .withColumn("_po", F.sum("_so").over(upto)))
+
+    blocks = d.groupBy("file_id", "_blk").agg(F.sum("_odd").alias("_bodd"),
+                                              F.sum("_se").alias("_bse"),
+                                              F.sum("_so").alias("_bso"))
+    earlier = Window.partitionBy("file_id").orderBy("_blk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_poff", F.coalesce(F.sum("_bodd").over(earlier), F.lit(0)) % 2)
+    blocks = blocks.withColumn("_bstarts", F.when(F.col("_poff") == 0, F.col("_bse"))
+                               .otherwise(F.col("_bso")))
+    blocks = blocks.select("file_id", "_blk", "_poff",
+                           F.coalesce(F.sum("_bstarts").over(earlier), F.lit(0)).alias("_soff"))
+
+    d = d.join(blocks, on=["file_id", "_blk"], how="inner")
+    outside = ((F.col("_poff") + F.col("_ip")) % 2) == 0
+    d = (d.where(~(outside & F.col("_blank")))
+         .withColumn("_start", outside)
+         .withColumn("rec_idx", (F.col("_soff") + F.when(F.col("_poff") == 0, F.col("_pe"))
+                                 .otherwise(F.col("_po"))).cast("bigint")))
+    one_line = F.col("_start") & (F.col("_odd") == 0)
+    single = d.where(one_line).select("file_id", "rec_idx", F.col("line_no").alias("first_line"),
+                                      "text")
+    multi = (d.where(~one_line)
              .groupBy("file_id", "rec_idx")
              .agg(F.min("line_no").alias("first_line"),
                   F.array_join(F.transform(F.sort_array(F.collect_list(
@@ -161,13 +191,23 @@ def _fit_fields(fields: Column, width: Column) -> Column:
     return F.transform(cut, lambda v: missing_to_null(v))
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise a multi-use intermediate in the checkpoint folder, if set."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER) -> ExportSources:
     """Parse every listed export file into sources and aligned data records."""
     listed = discover_sources(files, folder)
     meta = listed.select("file_id", "file_name", "extension", "position", "sheet_names")
 
     # CSV files: records, header, data-record stats.
-    records = csv_records(csv_lines(listed, lines))
+    # Parsed records feed the header, the statistics and the data branches:
+    # write them once to the checkpoint folder (a staging table) instead of
+    # re-parsing the lines for every branch.
+    records = _stage(csv_records(csv_lines(listed, lines)))
     header = records.where(F.col("rec_idx") == 1).select("file_id", F.col("fields").alias("headers"))
     data = records.where(F.col("rec_idx") > 1)
     stats = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
@@ -213,6 +253,7 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     sources = (csv_src.unionByName(sheet_src).unionByName(bad_books)
                .withColumn("failed", F.col("reason").isNotNull())
                .withColumn("names", F.when(~F.col("failed"), _unique_names(F.col("headers")))))
+    sources = _stage(sources)
 
     loaded = sources.where(~F.col("failed")).select(
         "file_id", "sheet_key", F.size("headers").alias("_width"))
@@ -323,31 +364,36 @@ def union_sources(sources: DataFrame, records: DataFrame, columns: list[str] | N
                        F.col("sheet_name").alias("source_sheet"))
 
 
-def numeric_vote(union: DataFrame, threshold: float = 0.25,
-                 skip=("source_file", "source_sheet")) -> DataFrame:
-    """Per column: total rows, parseable values and whether it becomes numeric.
+def numeric_vote(sources: DataFrame, records: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Per unioned column: total rows, parseable values and whether it becomes numeric.
 
     A column becomes numeric when parseable values are at least `threshold`
-    of all rows (nulls included), or when some value parses and every
-    non-null value does.  One aggregate over all columns.
+    of all unioned rows (nulls and absent columns included), or when some
+    value parses and every non-null value does.  Computed in long form:
+    each record's fields are exploded with their column names and counted
+    per name, so the aggregate has a handful of keys and combines map-side.
     """
-    cols = [c for c in union.columns if c not in skip]
-    agg = union.agg(F.count(F.lit(1)).alias("_total"),
-                    *[F.count_if(is_plain_number(F.col(f"`{c}`"))).alias(f"p{i}")
-                      for i, c in enumerate(cols)],
-                    *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)],
-                    *[F.count_if(is_plain_number(F.col(f"`{c}`")) & (
-                        strip_ws(F.col(f"`{c}`")).try_cast("double")
-                        != F.floor(strip_ws(F.col(f"`{c}`")).try_cast("double")))).alias(f"f{i}")
-                      for i, c in enumerate(cols)])
-    rows = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_total").alias("total_rows"),
-                 F.col(f"p{i}").alias("parseable"), F.col(f"n{i}").alias("non_null"),
-                 F.col(f"f{i}").alias("fractional"))
-        for i, c in enumerate(cols)])).alias("v")).select("v.*")
+    src = sources.where(~F.col("failed")).select("file_id", "sheet_key", "names")
+    rows = records.join(src, on=["file_id", "sheet_key"], how="inner")
+    total = records.join(src, on=["file_id", "sheet_key"], how="left_semi") \
+        .select(F.count(F.lit(1))).scalar()
+    cells = rows.select(F.explode(F.arrays_zip(F.col("names").alias("n"),
+                                               F.col("fields").alias("v"))).alias("c"))
+    value = F.col("c.v")
+    number = strip_ws(value).try_cast("double")
+    counted = cells.groupBy(F.col("c.n").alias("column_name")).agg(
+        F.count_if(is_plain_number(value)).alias("parseable"),
+        F.count(value).alias("non_null"),
+        F.count_if(is_plain_number(value) & (number != F.floor(number))).alias("fractional"))
+    names = sources.where(~F.col("failed")).select(F.explode("names").alias("column_name")).distinct()
+    out = names.join(counted, on="column_name", how="left").select(
+        "column_name", total.alias("total_rows"),
+        F.coalesce("parseable", F.lit(0)).alias("parseable"),
+        F.coalesce("non_null", F.lit(0)).alias("non_null"),
+        F.coalesce("fractional", F.lit(0)).alias("fractional"))
     numeric = ((F.col("parseable") >= F.lit(threshold) * F.col("total_rows"))
                | ((F.col("parseable") > 0) & (F.col("parseable") == F.col("non_null"))))
-    return rows.withColumn("numeric", numeric)
+    return out.withColumn("numeric", numeric)
 
 
 def coerce_numeric(union: DataFrame, vote_rows) -> DataFrame:
