@@ -87,8 +87,9 @@ def duplicate_exports(df: DataFrame, file_col: str = "source_file",
 
     Each file's content is summarised by a 128-bit order-independent
     fingerprint (XOR of two 64-bit hashes over its distinct rows) plus its
-    distinct-row count; files are paired by an equi-join on that summary, so
-    no pair of files is compared row by row.  Rows are de-duplicated per file
+    distinct-row count; files with equal summaries are grouped (one entry per
+    file, never per row) and paired within their group, so no pair of files
+    is compared row by row.  Rows are de-duplicated per file
     first (nulls equal, NaN equal), so repeats do not change the content.
     """
     content = [c for c in df.columns if c not in skip]
@@ -100,13 +101,17 @@ def duplicate_exports(df: DataFrame, file_col: str = "source_file",
                 .agg(F.sum("_n").cast("bigint").alias("rows"),
                      F.count(F.lit(1)).alias("distinct_rows"),
                      F.bit_xor("_h1").alias("fp1"), F.bit_xor("_h2").alias("fp2")))
-    a = per_file.select(F.col("_file").alias("file_a"), F.col("rows").alias("rows_a"),
-                        "distinct_rows", "fp1", "fp2")
-    b = per_file.select(F.col("_file").alias("file_b"), F.col("rows").alias("rows_b"),
-                        "distinct_rows", "fp1", "fp2")
-    return (a.join(b, on=["distinct_rows", "fp1", "fp2"], how="inner")
-            .where((F.col("file_a") < F.col("file_b")) & (F.col("distinct_rows") > 0))
-            .select("file_a", "file_b", "rows_a", "rows_b"))
+    groups = (per_file.where(F.col("distinct_rows") > 0)
+              .groupBy("distinct_rows", "fp1", "fp2")
+              .agg(F.array_sort(F.collect_list(F.struct(F.col("_file").alias("file"),
+                                                        F.col("rows")))).alias("files"))
+              .where(F.size("files") >= 2))
+    # Each file paired with every later file (binary order) of its group.
+    pairs = F.flatten(F.transform("files", lambda a, i: F.transform(
+        F.slice("files", i + 2, F.size("files")), lambda b: F.struct(
+            a["file"].alias("file_a"), b["file"].alias("file_b"),
+            a["rows"].alias("rows_a"), b["rows"].alias("rows_b")))))
+    return groups.select(F.explode(pairs).alias("p")).select("p.*")
 
 
 def title_variants(df: DataFrame, title_col: str = "page_title") -> DataFrame:

@@ -78,9 +78,20 @@ def default_k(pages: int, requested: int = DEFAULT_SEGMENTS) -> int:
 def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, init_mode: str):
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode=init_mode,
                    featuresCol="features", predictionCol="segment").fit(vectors)
-    sizes = model.summary.clusterSizes
-    used = sum(1 for s in sizes if s > 0)
-    return model, float(model.summary.trainingCost), used, seed
+    return model, float(model.summary.trainingCost), seed
+
+
+def _groups_used(model: KMeansModel) -> int:
+    """Number of non-empty groups of a fitted model (one small job)."""
+    return sum(1 for s in model.summary.clusterSizes if s > 0)
+
+
+def _best_full(runs, k: int):
+    """Lowest-cost run, by cost then seed, whose groups are all non-empty."""
+    for model, cost, seed in sorted(runs, key=lambda r: (r[1], r[2])):
+        if _groups_used(model) == k:
+            return model, cost, seed
+    return None
 
 
 def fit_segments(vectors: DataFrame, k: int, starts: int = KMEANS_STARTS,
@@ -94,14 +105,14 @@ def fit_segments(vectors: DataFrame, k: int, starts: int = KMEANS_STARTS,
     """
     seeds = [seed + i for i in range(starts)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-        runs = list(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, "k-means||"), seeds))
-        full = [r for r in runs if r[2] == k]
-        if not full:
-            runs = list(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, "random"), seeds))
-            full = [r for r in runs if r[2] == k]
-    if not full:
+        best = _best_full(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, "k-means||"),
+                                   seeds), k)
+        if best is None:
+            best = _best_full(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, "random"),
+                                       seeds), k)
+    if best is None:
         raise ValueError(f"k-means could not form {k} non-empty segments")
-    model, cost, _, best_seed = min(full, key=lambda r: (r[1], r[3]))
+    model, cost, best_seed = best
     return SegmentFit(model=model, cost=cost, k=k, seed=best_seed)
 
 
@@ -182,12 +193,9 @@ def segment_costs(vectors: DataFrame, ks, starts: int = KMEANS_STARTS,
         runs = list(pool.map(lambda j: (j[0],) + _fit_one(vectors, j[0], j[1], 300, "k-means||"),
                              jobs))
     best: dict[int, float] = {}
-    for k, _model, cost, used, _seed in runs:
-        if used == k and (k not in best or cost < best[k]):
-            best[k] = cost
-    for k, _model, cost, used, _seed in runs:
-        if k not in best:
-            best[k] = min(c for kk, _m, c, _u, _s in runs if kk == k)
+    for k in ks:
+        full = _best_full([r[1:] for r in runs if r[0] == k], k)
+        best[k] = full[1] if full is not None else min(r[2] for r in runs if r[0] == k)
     return sorted(best.items())
 
 
@@ -233,12 +241,13 @@ def fit_segments_many(tasks: dict, starts: int = KMEANS_STARTS, seed: int = KMEA
     """Best fit per cohort for {key: (vectors, k)}; all starts share one pool."""
     jobs = [(key, vec, k, seed + i) for key, (vec, k) in tasks.items() for i in range(starts)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        runs = list(pool.map(lambda j: (j[0], j[2]) + _fit_one(j[1], j[2], j[3], max_iter,
-                                                               "k-means||"), jobs))
+        runs = list(pool.map(lambda j: (j[0],) + _fit_one(j[1], j[2], j[3], max_iter,
+                                                          "k-means||"), jobs))
     best = {}
-    for key, k, model, cost, used, s in runs:
-        if used == k and (key not in best or (cost, s) < (best[key].cost, best[key].seed)):
-            best[key] = SegmentFit(model=model, cost=cost, k=k, seed=s)
+    for key, (_, k) in tasks.items():
+        full = _best_full([r[1:] for r in runs if r[0] == key], k)
+        if full is not None:
+            best[key] = SegmentFit(model=full[0], cost=full[1], k=k, seed=full[2])
     missing = [key for key in tasks if key not in best]
     for key in missing:
         vec, k = tasks[key]
