@@ -31,8 +31,10 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
 
     All columns are profiled in one aggregate.  With exact=False the distinct
     count is a HyperLogLog++ estimate (relative standard deviation `rsd`),
-    which needs no per-column shuffle of distinct values.
+    see `approx_profile`.
     """
+    if not exact:
+        return approx_profile(df, rsd)
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
@@ -51,6 +53,38 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
     return rows.withColumn("position", F.col("position").cast("int")).orderBy("position")
 
 
+def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Profile with exact missing counts and HyperLogLog++ distinct estimates.
+
+    Cells are turned into (column, 64-bit value hash, missing) rows and
+    aggregated per column: each cell updates one sketch, partial sketches
+    combine on the map side, and only one small sketch per column and
+    partition is shuffled.  (A single wide aggregate of many high-precision
+    sketches would carry every sketch's registers through every row.)
+    """
+    cols = df.columns
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"),
+                 F.xxhash64(_present(df, c)).alias("hash"),
+                 _missing(df, c).alias("missing"))
+        for i, c in enumerate(cols)])).alias("x")).select("x.*")
+    stats = cells.groupBy("position").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("missing").alias("missing_values"),
+        F.approx_count_distinct(F.when(~F.col("missing"), F.col("hash")), rsd)
+         .cast("double").alias("unique_values"))
+    names = df.sparkSession.createDataFrame(
+        [(i, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
+        "position int, column string, dtype string")
+    return (names.join(stats, on="position", how="left")
+            .select("column", (F.col("position") + 1).cast("int").alias("position"), "dtype",
+                    F.coalesce("missing_values", F.lit(0)).alias("missing_values"),
+                    F.when(F.col("_rows") > 0, F.col("missing_values") / F.col("_rows"))
+                     .alias("missing_rate"),
+                    F.coalesce("unique_values", F.lit(0.0)).alias("unique_values"))
+            .orderBy("position"))
+
+
 def role_report(columns) -> list[tuple[str, str | None, int, str]]:
     """(role, bound column, report order, purpose) for a list of column names."""
     bound = bind_roles(columns)
