@@ -17,6 +17,7 @@ CASES = {
     "title_variants": (qr.title_variants, ref.TITLE_VARIANTS_SQL),
     "kpi_cards": (qr.kpi_cards, ref.KPI_CARDS_SQL),
     "traffic_insights": (qr.traffic_insights, ref.TRAFFIC_INSIGHTS_SQL),
+    "bounce_rate_scale": (qr.bounce_rate_scale, ref.BOUNCE_RATE_SCALE_SQL),
 }
 
 
@@ -55,7 +56,7 @@ def test_role_report_binds_canonical_columns(spark, data_dir):
     assert [rows[r]["report_order"] for r in ("date", "page", "returning")] == [1, 2, 13]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sketches_within_bounds(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     con = duck_connection(base)

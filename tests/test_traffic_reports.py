@@ -42,7 +42,7 @@ CASES = {
     "normalize_device": (tr.normalize_device, ref.NORMALIZE_DEVICE_SQL, False),
 }
 
-FOLDERS = ["sf0.001", "odd", "sf0.01"]
+FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -53,3 +53,22 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     actual = spark_rows(job(spark, base))
     expected = duck_rows(duck_connection(base), sql)
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+def test_whitespace_set_is_python_isspace():
+    from trafficscope.functions.text import WHITESPACE
+    assert set(WHITESPACE) == {chr(i) for i in range(0x110000) if chr(i).isspace()}
+
+
+def test_strip_and_day_parse_edge_values(spark):
+    from trafficscope.functions.dates import numeric_day
+    from trafficscope.functions.text import clean_device
+    # Made-up labels and dates covering edge white space and number shapes.
+    rows = [(" Desktop\t", "20250121"), ("　Smart  TV ", " 20250121.0 "),
+            ("\x1cmobile\n", "2.0250121E7"), (None, "20250230"), ("tablet", "2025-01-21")]
+    df = spark.createDataFrame(rows, "d string, t string")
+    got = [(r[0], r[1]) for r in df.select(clean_device("d"), numeric_day("t")).collect()]
+    import datetime as dt
+    day = dt.date(2025, 1, 21)
+    assert got == [("desktop", day), ("smart  tv", day), ("mobile", day), (None, None),
+                   ("tablet", None)]

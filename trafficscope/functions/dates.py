@@ -35,14 +35,14 @@ def numeric_day(c: Column | str) -> Column:
     is returned.  '2025-01-21', '20250230', 'TBD' and null give null.
     Date and timestamp columns pass through as dates.
     """
-    col = _col(c)
-    text = strip_ws(col.cast("string"))
+    raw = _col(c).cast("string")
+    text = strip_ws(raw)
     number = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     integral = (number == F.floor(number)) & (number >= 10000000) & (number <= 99999999)
     digits = F.when(integral, number.cast("bigint").cast("string"))
-    # Fast path for the common compact text, no double round trip needed.
-    compact = F.when(text.rlike(_EIGHT_DIGITS), text)
-    return F.try_to_date(F.coalesce(compact, digits), "yyyyMMdd")
+    # Fast path: most values are already exactly eight digits, untrimmed.
+    return F.when(raw.rlike(_EIGHT_DIGITS), F.try_to_date(raw, "yyyyMMdd")) \
+        .otherwise(F.try_to_date(digits, "yyyyMMdd"))
 
 
 def compact_date(c: Column | str) -> Column:

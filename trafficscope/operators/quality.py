@@ -161,3 +161,25 @@ def title_variants(df: DataFrame, title_col: str = "page_title") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("_rows").cast("bigint").alias("rows"),
                  F.sort_array(F.collect_list(title_col)).alias("variant_list"))
             .where(F.col("variants") >= 2))
+
+
+def bounce_rate_scale(df: DataFrame, file_col: str = "source_file",
+                      rate_col: str = "bounce_rate") -> DataFrame:
+    """Per file: whether the bounce rate is written as a fraction or a percentage.
+
+    Exports disagree: some write 0.42, others 42.0.  A file whose largest
+    rate exceeds 1 is taken as percentages ('percent'); one whose rates all
+    lie in [0, 1] as 'fraction'; a file with no rate values as 'unknown'.
+    Values outside [0, 100] are counted as out_of_range.
+    """
+    rate = F.col(rate_col).cast("double")
+    valid = F.when(rate.isNotNull() & ~F.isnan(rate), rate)
+    stats = df.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(valid).alias("rated_rows"),
+        F.max(valid).alias("max_rate"),
+        F.count_if((valid < 0) | (valid > 100)).alias("out_of_range"))
+    scale = (F.when(F.col("rated_rows") == 0, F.lit("unknown"))
+             .when(F.col("max_rate") > 1, F.lit("percent")).otherwise(F.lit("fraction")))
+    return stats.select(file_col, "rows", "rated_rows", "max_rate", "out_of_range",
+                        scale.alias("scale"))

@@ -25,17 +25,21 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias("approx_titles"))
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest weight."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+def _summaries(capacity: int):
+    """Task function building one Misra-Gries summary per partition.
 
+    Self-contained (helpers nested), so it ships to Python workers by value
+    and needs only pandas there.
+    """
+    def reduce(counts: pd.Series) -> pd.Series:
+        # Misra-Gries reduction: subtract the (capacity+1)-th largest weight.
+        if len(counts) <= capacity:
+            return counts
+        ordered = counts.sort_values(ascending=False, kind="stable")
+        cut = ordered.iloc[capacity]
+        kept = ordered.iloc[:capacity] - cut
+        return kept[kept > 0]
 
-def _summaries(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         total = 0
@@ -44,7 +48,7 @@ def _summaries(capacity: int):
             total += int(weights.sum())
             grouped = weights.groupby(batch["key"], dropna=False).sum()
             counts = grouped if counts.empty else counts.add(grouped, fill_value=0)
-            counts = _reduce(counts.astype("int64"), capacity)
+            counts = reduce(counts.astype("int64"))
         keys = [None if pd.isna(k) else k for k in counts.index]
         yield pd.DataFrame({"kind": ["key"] * len(counts) + ["total"],
                             "key": keys + [None],

@@ -115,3 +115,8 @@ def export_filtered_rows(spark, base_dir, output_dir: str | None = None):
     rows = profiled_view(spark, base_dir).select(*TRAFFIC_COLUMNS)
     path = write_csv(rows, os.path.join(output_dir, "rows"))
     return read_csv(spark, path, EXPORT_SCHEMA)
+
+
+def bounce_rate_scale(spark, base_dir):
+    """Per export file: bounce rate written as fraction or percentage."""
+    return quality.bounce_rate_scale(page_traffic(spark, base_dir))

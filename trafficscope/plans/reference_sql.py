@@ -496,3 +496,17 @@ WHERE rank <= top_n
 def for_views(template: str, view_ids) -> str:
     """Fill a saved-view template with the usable view ids."""
     return template.replace("__VIEW_IDS__", ", ".join(str(int(v)) for v in view_ids) or "NULL")
+
+BOUNCE_RATE_SCALE_SQL = """
+WITH s AS (
+  SELECT source_file, COUNT(*) AS rows,
+         COUNT(CASE WHEN NOT isnan(bounce_rate) THEN bounce_rate END) AS rated_rows,
+         MAX(CASE WHEN NOT isnan(bounce_rate) THEN bounce_rate END) AS max_rate,
+         COUNT(*) FILTER (WHERE NOT isnan(bounce_rate) AND (bounce_rate < 0 OR bounce_rate > 100))
+           AS out_of_range
+  FROM page_traffic GROUP BY source_file)
+SELECT source_file, rows, rated_rows, max_rate, out_of_range,
+       CASE WHEN rated_rows = 0 THEN 'unknown' WHEN max_rate > 1 THEN 'percent'
+            ELSE 'fraction' END AS scale
+FROM s
+"""
