@@ -1,6 +1,6 @@
 """Export-folder ingest against a brute-force reading of the same folder.
 
-The reference side rebuilds every file from its lines and parses it with
+The expected side rebuilds every file from its lines and parses it with
 Python's csv module, independently of the Spark implementation.
 """
 

@@ -18,6 +18,7 @@ CASES = {
     "kpi_cards": (qr.kpi_cards, ref.KPI_CARDS_SQL),
     "traffic_insights": (qr.traffic_insights, ref.TRAFFIC_INSIGHTS_SQL),
     "bounce_rate_scale": (qr.bounce_rate_scale, ref.BOUNCE_RATE_SCALE_SQL),
+    "export_lag_report": (qr.export_lag_report, ref.EXPORT_LAG_REPORT_SQL),
 }
 
 

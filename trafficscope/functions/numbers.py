@@ -22,12 +22,6 @@ def is_plain_number(c: Column | str) -> Column:
     return F.coalesce(strip_ws(_col(c)).rlike(PLAIN_NUMBER), F.lit(False))
 
 
-def parse_number(c: Column | str) -> Column:
-    """Trimmed text as a double when it is a plain decimal number, else null."""
-    text = strip_ws(_col(c))
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-
-
 def nan_to_null(c: Column | str, dtype=None) -> Column:
     """Turn floating NaN into SQL NULL so sums and counts skip it."""
     col = _col(c)
@@ -36,14 +30,6 @@ def nan_to_null(c: Column | str, dtype=None) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def is_missing(c: Column | str, dtype=None) -> Column:
-    """Null, or NaN for floating columns."""
-    col = _col(c)
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return col.isNull() | F.isnan(col)
-    return col.isNull()
-
-
 def sum0(c: Column | str) -> Column:
     """Sum that skips null and NaN and gives 0 for an empty or all-null group.
 
@@ -53,17 +39,6 @@ def sum0(c: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(~F.isnan(col), col)), F.lit(0))
 
 
-def sum_long(c: Column | str) -> Column:
-    """sum0 of an integral metric, as bigint."""
-    return F.coalesce(F.sum(_col(c).cast("bigint")), F.lit(0).cast("bigint"))
-
-
-def sum_double(c: Column | str) -> Column:
-    """sum0 of a metric as double, NaN counting as 0."""
-    col = _col(c).cast("double")
-    return F.coalesce(F.sum(F.when(~F.isnan(col), col)), F.lit(0.0))
-
-
 def format_count(c: Column | str) -> Column:
     """Number with ',' thousands separators and no decimals, halves to even.
 

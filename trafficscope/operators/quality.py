@@ -183,3 +183,23 @@ def bounce_rate_scale(df: DataFrame, file_col: str = "source_file",
              .when(F.col("max_rate") > 1, F.lit("percent")).otherwise(F.lit("fraction")))
     return stats.select(file_col, "rows", "rated_rows", "max_rate", "out_of_range",
                         scale.alias("scale"))
+
+
+def export_lag_report(df: DataFrame, late_after_days: int = 14,
+                      file_col: str = "source_file") -> DataFrame:
+    """Per export file: how long after the traffic day the file was exported.
+
+    lag = days from a row's traffic day to its file's export date.  Rows
+    lagging more than `late_after_days` are late: they revise days that
+    earlier exports already reported, so totals for those days move after
+    the fact.  Expects the parsed `day` column.
+    """
+    lag = F.datediff(F.to_date(F.col("exported_at")), F.col("day"))
+    stats = df.groupBy(file_col).agg(
+        F.max("exported_at").alias("exported_at"),
+        F.count("day").alias("dated_rows"),
+        F.min(lag).alias("min_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag > late_after_days).alias("late_rows"))
+    return stats.withColumn("late_share", F.when(F.col("dated_rows") > 0,
+                                                 F.col("late_rows") / F.col("dated_rows")))

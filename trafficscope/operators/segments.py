@@ -146,11 +146,6 @@ def rank_segments(assigned: DataFrame, users: DataFrame | None = None,
     return agg.withColumn("segment_rank", F.row_number().over(w).cast("int"))
 
 
-def label_expr(rank: Column, labels: list[str]) -> Column:
-    """Label of a 1-based rank from an ordered label list."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), rank)
-
-
 def attach_labels(df: DataFrame, segment_names: DataFrame) -> DataFrame:
     """Add segment_label by segment_rank from a (segment_rank, segment_label) table.
 

@@ -120,3 +120,9 @@ def export_filtered_rows(spark, base_dir, output_dir: str | None = None):
 def bounce_rate_scale(spark, base_dir):
     """Per export file: bounce rate written as fraction or percentage."""
     return quality.bounce_rate_scale(page_traffic(spark, base_dir))
+
+
+def export_lag_report(spark, base_dir):
+    """Per export file: lag from traffic day to export, and late rows (> 14 days)."""
+    from trafficscope.operators.filters import with_day
+    return quality.export_lag_report(with_day(page_traffic(spark, base_dir)))

@@ -510,3 +510,13 @@ SELECT source_file, rows, rated_rows, max_rate, out_of_range,
             ELSE 'fraction' END AS scale
 FROM s
 """
+
+EXPORT_LAG_REPORT_SQL = TRAFFIC_PRELUDE + """
+, l AS (SELECT source_file, exported_at, day,
+               datediff('day', day, CAST(exported_at AS DATE)) AS lag FROM traffic)
+SELECT source_file, MAX(exported_at) AS exported_at, COUNT(day) AS dated_rows,
+       MIN(lag) AS min_lag_days, MAX(lag) AS max_lag_days,
+       COUNT(*) FILTER (WHERE lag > 14) AS late_rows,
+       CASE WHEN COUNT(day) > 0 THEN (COUNT(*) FILTER (WHERE lag > 14)) / COUNT(day) END AS late_share
+FROM l GROUP BY source_file
+"""
