@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficscope.constants import DEFAULT_SEGMENT_METRICS, METRIC_COLUMNS
+from trafficscope.operators.staging import stage
 
 # Metrics summed per page by default (the first six metric roles).
 DEFAULT_FEATURE_METRICS = METRIC_COLUMNS[:DEFAULT_SEGMENT_METRICS]
@@ -166,11 +167,17 @@ def standardize_features(features_df: DataFrame, features=DEFAULT_FEATURES,
 
 
 def cohort_features(cohort_rows: DataFrame, metrics=DEFAULT_FEATURE_METRICS, group_cols=(),
-                    title_col: str = "page_title") -> DataFrame:
-    """Unscaled, sanitised feature table: sums of `metrics` plus the two ratios."""
+                    title_col: str = "page_title", staged: bool = True) -> DataFrame:
+    """Unscaled, sanitised feature table: sums of `metrics` plus the two ratios.
+
+    The page table is staged (computed once into the checkpoint folder) by
+    default: the scaling statistics, the fits and the reports all read it,
+    and it is one row per page, far smaller than the rows it rolls up.
+    """
     pages = add_ratios(page_rollup(cohort_rows, metrics, group_cols, title_col), group_cols)
     features = list(metrics) + [r for r in RATIO_FEATURES if r in pages.columns]
-    return sanitize_features(pages, features, title_col, group_cols)
+    table = sanitize_features(pages, features, title_col, group_cols)
+    return stage(table) if staged else table
 
 
 def scaled_features(features_df: DataFrame, features=DEFAULT_FEATURES, group_cols=(),

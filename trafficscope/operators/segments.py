@@ -18,7 +18,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +27,7 @@ from trafficscope.constants import (
     DEFAULT_SEGMENTS, KMEANS_SEED, KMEANS_STARTS, MAX_SEGMENTS,
 )
 from trafficscope.operators.features import DEFAULT_FEATURES
+from trafficscope.operators.staging import stage
 
 
 @dataclass
@@ -46,26 +46,22 @@ PAGES_PER_PARTITION = 100_000
 
 def page_vectors(scaled: DataFrame, features=DEFAULT_FEATURES,
                  title_col: str = "page_title") -> tuple[DataFrame, int]:
-    """(title, features vector) rows, checkpointed and cached, and their count.
-
-    The assembled vectors are written to the checkpoint folder once (this
-    also cuts the lineage back to the raw rows), counted, then laid out in
-    title order with one partition per PAGES_PER_PARTITION pages: seeded
-    sampling in k-means depends on the row layout, so fits are reproducible,
-    and small cohorts do not pay for many near-empty tasks per iteration.
+    """(title, features vector) rows, staged for the fits, and their count.
+
+    `scaled` should derive from a staged page table (see
+    `features.cohort_features`), so counting it is cheap.  The vectors are
+    laid out in title order with one partition per PAGES_PER_PARTITION
+    pages, then written once to the checkpoint folder: seeded sampling in
+    k-means depends on the row layout, so fits are reproducible, and small
+    cohorts do not pay for many near-empty tasks per iteration.
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features") \
         .transform(scaled.select(title_col, *features)).select(title_col, "features")
-    spark = scaled.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        assembled = assembled.checkpoint(eager=True)
-    else:
-        assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     pages = assembled.count()
     n_parts = max(1, -(-pages // PAGES_PER_PARTITION))
     laid_out = (assembled.repartitionByRange(n_parts, F.col(title_col).asc_nulls_last())
                 .sortWithinPartitions(F.col(title_col).asc_nulls_last()))
-    return _materialise(laid_out), pages
+    return stage(laid_out), pages
 
 
 def default_k(pages: int, requested: int = DEFAULT_SEGMENTS) -> int:
@@ -204,31 +200,13 @@ def grouped_page_vectors(scaled: DataFrame, group_col: str, features=DEFAULT_FEA
     assembled = VectorAssembler(inputCols=list(features), outputCol="features") \
         .transform(scaled.select(group_col, title_col, *features)) \
         .select(group_col, title_col, "features")
-    spark = scaled.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        assembled = assembled.checkpoint(eager=True)
-    else:
-        assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r[group_col]: r["n"] for r in
               assembled.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     n_parts = max(1, -(-sum(counts.values()) // PAGES_PER_PARTITION))
     laid_out = (assembled.repartitionByRange(n_parts, F.col(group_col),
                                              F.col(title_col).asc_nulls_last())
                 .sortWithinPartitions(group_col, F.col(title_col).asc_nulls_last()))
-    return _materialise(laid_out), counts
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Write the fit input once to the checkpoint folder (or cache it without one).
-
-    Every k-means start then reads the same rows in the same layout, and a
-    lost executor costs a re-read, not a recompute of the cohort roll-up.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return stage(laid_out), counts
 
 
 def fit_segments_many(tasks: dict, starts: int = KMEANS_STARTS, seed: int = KMEANS_SEED,

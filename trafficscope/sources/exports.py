@@ -27,6 +27,7 @@ from trafficscope.constants import MISSING_TOKENS
 from trafficscope.functions.numbers import PLAIN_NUMBER, is_plain_number
 from trafficscope.functions.text import normalize_name_expr, strip_ws
 from trafficscope.operators.sequence import DEFAULT_BLOCK, global_positions
+from trafficscope.operators.staging import stage
 
 # Folder the loader reads (not its sub-folders) and the file kinds it reads,
 # in reading order.
@@ -191,13 +192,6 @@ def _fit_fields(fields: Column, width: Column) -> Column:
     return F.transform(cut, lambda v: missing_to_null(v))
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Materialise a multi-use intermediate in the checkpoint folder, if set."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER) -> ExportSources:
     """Parse every listed export file into sources and aligned data records."""
     listed = discover_sources(files, folder)
@@ -207,7 +201,7 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     # Parsed records feed the header, the statistics and the data branches:
     # write them once to the checkpoint folder (a staging table) instead of
     # re-parsing the lines for every branch.
-    records = _stage(csv_records(csv_lines(listed, lines)))
+    records = stage(csv_records(csv_lines(listed, lines)))
     header = records.where(F.col("rec_idx") == 1).select("file_id", F.col("fields").alias("headers"))
     data = records.where(F.col("rec_idx") > 1)
     stats = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
@@ -253,7 +247,7 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     sources = (csv_src.unionByName(sheet_src).unionByName(bad_books)
                .withColumn("failed", F.col("reason").isNotNull())
                .withColumn("names", F.when(~F.col("failed"), _unique_names(F.col("headers")))))
-    sources = _stage(sources)
+    sources = stage(sources)
 
     loaded = sources.where(~F.col("failed")).select(
         "file_id", "sheet_key", F.size("headers").alias("_width"))
