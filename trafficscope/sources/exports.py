@@ -198,10 +198,17 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     meta = listed.select("file_id", "file_name", "extension", "position", "sheet_names")
 
     # CSV files: records, header, data-record stats.
+    # A file whose quotes never close cannot be parsed (its last record would
+    # swallow the rest of the file); it fails, and its lines stay out of the
+    # record grouping.
+    text_lines = csv_lines(listed, lines)
+    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+    unclosed = (text_lines.groupBy("file_id").agg((F.sum(quotes) % 2).alias("_open"))
+                .where(F.col("_open") == 1).select("file_id"))
     # Parsed records feed the header, the statistics and the data branches:
     # write them once to the checkpoint folder (a staging table) instead of
     # re-parsing the lines for every branch.
-    records = stage(csv_records(csv_lines(listed, lines)))
+    records = stage(csv_records(text_lines.join(unclosed, on="file_id", how="left_anti")))
     header = records.where(F.col("rec_idx") == 1).select("file_id", F.col("fields").alias("headers"))
     data = records.where(F.col("rec_idx") > 1)
     stats = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
@@ -209,11 +216,13 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     csv_src = (meta.where(F.col("extension") == "csv")
                .join(header, on="file_id", how="left")
                .join(stats, on="file_id", how="left")
+               .join(unclosed.withColumn("_unclosed", F.lit(True)), on="file_id", how="left")
                .select("file_id", F.lit(None).cast("string").alias("sheet_name"),
                        F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "position",
                        F.lit(0).alias("sheet_no"), "headers",
                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                       F.when(F.col("headers").isNull(), F.lit("empty"))
+                       F.when(F.col("_unclosed"), F.lit("unclosed_quote"))
+                        .when(F.col("headers").isNull(), F.lit("empty"))
                         .when(F.coalesce(F.col("max_fields"), F.lit(0)) > F.size("headers"),
                               F.lit("surplus_field")).alias("reason")))
 
@@ -296,6 +305,7 @@ def error_message(reason: Column) -> Column:
             .when(reason == "surplus_field", F.lit("a data record has more fields than the header"))
             .when(reason == "unsupported_format", F.lit("legacy .xls workbooks are not supported"))
             .when(reason == "unreadable_workbook", F.lit("workbook could not be read"))
+            .when(reason == "unclosed_quote", F.lit("a quoted field is never closed"))
             .otherwise(reason))
 
 
