@@ -1,9 +1,9 @@
 """Page segmentation with MLlib k-means, ranking, labels and actions.
 
 Pages (not rows) are clustered: the cohort is first reduced to one feature
-vector per page.  The vectors are checkpointed to the session's checkpoint
-folder (reliable storage, so a lost executor does not force a recompute of
-the roll-up) and cached, then k-means is fitted from several seeded starts.
+vector per page.  The vectors are staged in the session's checkpoint folder
+(reliable storage, so a lost executor does not force a recompute of the
+roll-up), then k-means is fitted from several seeded starts.
 Starts run concurrently from a small thread pool on the driver; each start is
 an ordinary distributed MLlib fit.  The run with the lowest cost among those
 that use all k groups wins.
