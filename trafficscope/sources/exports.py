@@ -63,12 +63,20 @@ def discover_sources(files: DataFrame, folder: str = EXPORT_FOLDER,
     `kinds`; workbooks first, then legacy workbooks, then CSV, each by file
     name (binary order), ties by file_id.  Finding none is an error.
     """
+    listed = listed_files(files, folder, kinds)
+    return global_positions(listed, [F.col("file_order")]).drop("file_order")
+
+
+def listed_files(files: DataFrame, folder: str = EXPORT_FOLDER, kinds=READ_ORDER) -> DataFrame:
+    """Files the loader reads, with `file_order`, a struct that sorts in reading order.
+
+    Finding none is an error (one small job checks it).
+    """
     listed = files.where((F.col("folder") == folder) & F.col("extension").isin(list(kinds)))
     if listed.isEmpty():
         raise ValueError(f"no {', '.join(kinds)} files in folder {folder!r}")
     kind_rank = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("extension"))
-    return global_positions(listed.withColumn("_kind", kind_rank),
-                            [F.col("_kind"), F.col("file_name"), F.col("file_id")]).drop("_kind")
+    return listed.withColumn("file_order", F.struct(kind_rank.alias("kind"), "file_name", "file_id"))
 
 
 # ---------------------------------------------------------------- CSV records
@@ -158,7 +166,7 @@ class ExportSources:
     """Parsed export folder.
 
     sources: one row per listed file, or per sheet of a readable workbook:
-      file_id, sheet_name, sheet_key, file_name, position, sheet_no,
+      file_id, sheet_name, sheet_key, file_name, file_order, sheet_no,
       headers (raw), names (normalised, unique), rows, failed, reason.
     records: data records of the sources that load:
       file_id, sheet_key, record_no, fields (padded or cut to the header).
@@ -194,8 +202,8 @@ def _fit_fields(fields: Column, width: Column) -> Column:
 
 def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER) -> ExportSources:
     """Parse every listed export file into sources and aligned data records."""
-    listed = discover_sources(files, folder)
-    meta = listed.select("file_id", "file_name", "extension", "position", "sheet_names")
+    listed = listed_files(files, folder)
+    meta = listed.select("file_id", "file_name", "extension", "file_order", "sheet_names")
 
     # CSV files: records, header, data-record stats.
     # A file whose quotes never close cannot be parsed (its last record would
@@ -218,7 +226,7 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
                .join(stats, on="file_id", how="left")
                .join(unclosed.withColumn("_unclosed", F.lit(True)), on="file_id", how="left")
                .select("file_id", F.lit(None).cast("string").alias("sheet_name"),
-                       F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "position",
+                       F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "file_order",
                        F.lit(0).alias("sheet_no"), "headers",
                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                        F.when(F.col("_unclosed"), F.lit("unclosed_quote"))
@@ -230,7 +238,7 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     sheet_lines = lines.where(F.col("cells").isNotNull())
     xlsx = meta.where(F.col("extension") == "xlsx")
     sheets = (xlsx.where(F.col("sheet_names").isNotNull())
-              .select("file_id", "file_name", "position",
+              .select("file_id", "file_name", "file_order",
                       F.posexplode("sheet_names").alias("sheet_no", "sheet_name")))
     sheet_header = sheet_lines.where(F.col("line_no") == 0).select(
         "file_id", "sheet_name", F.col("cells").alias("headers"))
@@ -239,14 +247,14 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     sheet_src = (sheets.join(sheet_header, on=["file_id", "sheet_name"], how="left")
                  .join(sheet_rows, on=["file_id", "sheet_name"], how="left")
                  .select("file_id", "sheet_name", F.col("sheet_name").alias("sheet_key"),
-                         "file_name", "position", (F.col("sheet_no") + 1).alias("sheet_no"),
+                         "file_name", "file_order", (F.col("sheet_no") + 1).alias("sheet_no"),
                          F.coalesce("headers", F.array().cast("array<string>")).alias("headers"),
                          F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                          F.lit(None).cast("string").alias("reason")))
     bad_books = (meta.where(((F.col("extension") == "xlsx") & F.col("sheet_names").isNull())
                             | (F.col("extension") == "xls"))
                  .select("file_id", F.lit(None).cast("string").alias("sheet_name"),
-                         F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "position",
+                         F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "file_order",
                          F.lit(0).alias("sheet_no"),
                          F.lit(None).cast("array<string>").alias("headers"),
                          F.lit(0).cast("bigint").alias("rows"),
@@ -294,8 +302,8 @@ def load_inventory(sources: DataFrame, include_errors: bool = True,
         F.col("failed"),
         F.when(F.col("failed"), F.concat(F.lit("Error: "), error_message(F.col("reason"))))
          .otherwise(F.lit("Loaded")).alias("status"),
-        "position", "sheet_no")
-    out = out.orderBy("position", "sheet_no").drop("position", "sheet_no")
+        "file_order", "sheet_no")
+    out = out.orderBy("file_order", "sheet_no").drop("file_order", "sheet_no")
     return out if with_failed else out.drop("failed")
 
 
@@ -346,8 +354,8 @@ def union_column_order(sources: DataFrame) -> list[str]:
     Only the distinct names reach the driver (one row each).
     """
     names = (sources.where(~F.col("failed"))
-             .select("position", "sheet_no", F.posexplode("names").alias("field", "name"))
-             .groupBy("name").agg(F.min(F.struct("position", "sheet_no", "field")).alias("first"))
+             .select("file_order", "sheet_no", F.posexplode("names").alias("field", "name"))
+             .groupBy("name").agg(F.min(F.struct("file_order", "sheet_no", "field")).alias("first"))
              .orderBy("first").collect())
     return [r["name"] for r in names]
 
