@@ -93,3 +93,45 @@ def test_default_k_bounds():
     assert seg.default_k(100, 12) == 8
     with pytest.raises(ValueError):
         seg.default_k(1)
+
+
+def _scaled_matrix(features_df):
+    rows = features_df.orderBy("page_title").collect()
+    return np.array([[r[c] for c in sj.FEATURES] for r in rows])
+
+
+def test_segment_count_costs_near_brute_force(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    costs = {r["k"]: r["cost"] for r in sj.segment_count_costs(spark, base).collect()}
+    x = _scaled_matrix(sj.standardize_features(spark, base))
+    assert sorted(costs) == list(range(2, min(8, len(x)) + 1))
+    rng = np.random.default_rng(11)
+    for k, cost in costs.items():
+        best = min(_kmeans_pp_cost(x, k, rng) for _ in range(20))
+        assert cost <= 1.02 * best + 1e-9
+
+
+def test_later_pages_go_to_the_nearest_fitted_segment(spark, data_dir):
+    from trafficscope.operators import features as feat
+    from trafficscope.operators.filters import filter_cohort
+    base = os.path.join(data_dir, "sf0.01")
+    rows = sj.cohort_rows(spark, base)
+    split = sj.ASSIGN_SPLIT_DAY
+    names = read_table(spark, base, "segment_names")
+    fitted = sj.CohortSegments(rows.where(F.col("day") < F.lit(split)), names)
+    assigned = {r["page_title"]: r for r in sj.assign_pages_to_segments(spark, base).collect()}
+    later = feat.cohort_features(filter_cohort(rows.where(F.col("day") >= F.lit(split))))
+    scaled = feat.apply_scaling(later, feat.fit_scaling(fitted.features, sj.FEATURES), sj.FEATURES)
+    centres = fitted.fit.model.clusterCenters()
+    rank_of = {r["segment"]: r["segment_rank"] for r in fitted.ranks.collect()}
+    label_of = dict(names.select("segment_rank", "segment_label").collect())
+    seen = {r["page_title"] for r in fitted.features.select("page_title").collect()}
+    for r in scaled.collect():
+        x = np.array([r[c] for c in sj.FEATURES])
+        d = [float(((x - c) ** 2).sum()) for c in centres]
+        got = assigned[r["page_title"]]
+        nearest = [rank_of[i] for i, v in enumerate(d) if v <= min(d) + 1e-9]
+        assert got["segment_rank"] in nearest
+        assert got["segment_label"] == label_of[got["segment_rank"]]
+        assert got["seen_in_fit"] == (r["page_title"] in seen)
+    assert len(assigned) == scaled.count()

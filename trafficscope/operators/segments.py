@@ -4,9 +4,9 @@ Pages (not rows) are clustered: the cohort is first reduced to one feature
 vector per page.  The vectors are staged in the session's checkpoint folder
 (reliable storage, so a lost executor does not force a recompute of the
 roll-up), then k-means is fitted from several seeded starts.
-Starts run concurrently from a small thread pool on the driver; each start is
-an ordinary distributed MLlib fit.  The run with the lowest cost among those
-that use all k groups wins.
+Starts run concurrently from a small thread pool on the driver, each under
+both of MLlib's seeding modes; each start is an ordinary distributed MLlib
+fit.  The run with the lowest cost among those that use all k groups wins.
 
 Group ids are arbitrary, so every output uses the segment rank instead:
 groups ordered by summed users (or by page count), ties by their smallest
@@ -90,22 +90,24 @@ def _best_full(runs, k: int):
     return None
 
 
+# MLlib's two seeding modes.  Each start runs under both: on small or
+# overlapping cohorts k-means|| seeding alone often ends a few percent above
+# the best k-means++ restarts, and random seeding often reaches lower optima.
+SEEDINGS = ("k-means||", "random")
+
+
 def fit_segments(vectors: DataFrame, k: int, starts: int = KMEANS_STARTS,
                  seed: int = KMEANS_SEED, max_iter: int = 300,
                  parallelism: int = 8) -> SegmentFit:
-    """Best of `starts` seeded k-means fits that use all k groups.
+    """Best of `starts` seeded k-means fits (under each seeding) that use all k groups.
 
-    Each start is a full MLlib fit (k-means|| seeding, Lloyd iterations to a
-    fixed point with tol=0, so every page ends nearest its own group's mean).
-    If no k-means|| start fills all k groups, random seeding is tried too.
+    Each start is a full MLlib fit: seeding, then Lloyd iterations to a fixed
+    point (tol=0), so every page ends nearest its own group's mean.  The
+    lowest cost wins, ties by seed.
     """
-    seeds = [seed + i for i in range(starts)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-        best = _best_full(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, "k-means||"),
-                                   seeds), k)
-        if best is None:
-            best = _best_full(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, "random"),
-                                       seeds), k)
+    jobs = [(mode, seed + i) for mode in SEEDINGS for i in range(starts)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        best = _best_full(pool.map(lambda j: _fit_one(vectors, k, j[1], max_iter, j[0]), jobs), k)
     if best is None:
         raise ValueError(f"k-means could not form {k} non-empty segments")
     model, cost, best_seed = best
@@ -179,9 +181,9 @@ def segment_profile(labelled_pages: DataFrame, size_col: str = "active_users",
 def segment_costs(vectors: DataFrame, ks, starts: int = KMEANS_STARTS,
                   seed: int = KMEANS_SEED, parallelism: int = 8) -> list[tuple[int, float]]:
     """Lowest k-means cost for each k (all starts of all k share one thread pool)."""
-    jobs = [(k, seed + i) for k in ks for i in range(starts)]
+    jobs = [(k, mode, seed + i) for k in ks for mode in SEEDINGS for i in range(starts)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        runs = list(pool.map(lambda j: (j[0],) + _fit_one(vectors, j[0], j[1], 300, "k-means||"),
+        runs = list(pool.map(lambda j: (j[0],) + _fit_one(vectors, j[0], j[2], 300, j[1]),
                              jobs))
     best: dict[int, float] = {}
     for k in ks:
@@ -212,10 +214,11 @@ def grouped_page_vectors(scaled: DataFrame, group_col: str, features=DEFAULT_FEA
 def fit_segments_many(tasks: dict, starts: int = KMEANS_STARTS, seed: int = KMEANS_SEED,
                       max_iter: int = 300, parallelism: int = 8) -> dict:
     """Best fit per cohort for {key: (vectors, k)}; all starts share one pool."""
-    jobs = [(key, vec, k, seed + i) for key, (vec, k) in tasks.items() for i in range(starts)]
+    jobs = [(key, vec, k, mode, seed + i) for key, (vec, k) in tasks.items()
+            for mode in SEEDINGS for i in range(starts)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        runs = list(pool.map(lambda j: (j[0],) + _fit_one(j[1], j[2], j[3], max_iter,
-                                                          "k-means||"), jobs))
+        runs = list(pool.map(lambda j: (j[0],) + _fit_one(j[1], j[2], j[4], max_iter, j[3]),
+                             jobs))
     best = {}
     for key, (_, k) in tasks.items():
         full = _best_full([r[1:] for r in runs if r[0] == key], k)
