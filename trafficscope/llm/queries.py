@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficscope.llm import bpe, decontaminate, jaccard_join, quality, secret_scan, toxicity
+from trafficscope.llm import bpe, decontaminate, jaccard_join, language_model, quality, secret_scan, toxicity
+from trafficscope.llm.personal_data import KINDS, find_personal_data, fit_spans
 from trafficscope.operators.staging import stage
 from trafficscope.plans.tables import read_table
 
@@ -97,3 +98,20 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.join(classes, "_class", "left").join(copies, "_set", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.col("_links").alias("n_links"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies")).withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from the documents outside one fold."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = hash_fold(F.col("doc_id")) == 1
+    scored = language_model.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "lm.*")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document, as counts, a digest of the strict patterns' spans, and all spans."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    spans = F.col("personal_data")
+    found = find_personal_data(docs, fit_spans(docs))
+    return found.select("doc_id", *base_digest(F.filter(spans, lambda s: s["certain"]), KINDS),
+                        spans_text(spans).alias("spans"))
