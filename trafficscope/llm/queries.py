@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficscope.llm import bpe, decontaminate, jaccard_join, language_model, quality, secret_scan, toxicity
 from trafficscope.llm.personal_data import KINDS, find_personal_data, fit_spans
+from trafficscope.llm.repeated_bytes import remove_repeats
 from trafficscope.operators.staging import stage
 from trafficscope.plans.tables import read_table
 
@@ -115,3 +116,10 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     found = find_personal_data(docs, fit_spans(docs))
     return found.select("doc_id", *base_digest(F.filter(spans, lambda s: s["certain"]), KINDS),
                         spans_text(spans).alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats long strings of earlier ones, and a digest of what is left."""
+    found = remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
