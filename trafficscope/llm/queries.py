@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficscope.llm import bpe, decontaminate, jaccard_join, language_model, quality, secret_scan, toxicity
 from trafficscope.llm.personal_data import KINDS, find_personal_data, fit_spans
-from trafficscope.llm.repeated_bytes import remove_repeats
+from trafficscope.llm.repeated_bytes import give_to_documents, shorten_texts
 from trafficscope.operators.staging import stage
 from trafficscope.plans.tables import read_table
 
@@ -33,8 +33,10 @@ def spans_text(spans: Column) -> Column:
 
 def base_digest(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
     """Number of spans of each kind, and the SHA-256 of their text."""
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
-    return [*counts, F.sha2(spans_text(F.filter(spans, lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256")]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return [*map(count, kinds), F.sha2(spans_text(F.filter(spans, lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256")]
 
 
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,6 +122,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats long strings of earlier ones, and a digest of what is left."""
-    found = remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    # The digest is taken once per distinct text, so texts don't travel back to their documents.
+    shortened = shorten_texts(docs).withColumn("kept", F.sha2("kept", 256))
+    found = give_to_documents(docs, shortened, nothing=F.sha2(F.lit(b""), 256))
     return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
-                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+                        F.col("repeats.kept").alias("kept_sha256"))

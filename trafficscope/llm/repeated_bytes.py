@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficscope.llm import words as w
-from trafficscope.llm.storage import written
+from trafficscope.llm.storage import written, written_by_key
 
 #: Bytes of a string that is removed when an earlier document holds it.
 MATCH = 50
@@ -240,18 +240,19 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each text, from (text_id, text, pieces, masks); a mask marks the starts to remove."""
+    """What is left of each text, from (text_id, first, text, pieces, masks); a mask marks the starts to remove."""
     for batch in batches:
-        for a, b in w.slices(batch.column(1)):
+        for a, b in w.slices(batch.column(2)):
             part = batch.slice(a, b - a)
-            data, offsets = w.text_bytes(part.column(1))
+            data, offsets = w.text_bytes(part.column(2))
             row, start, _, _, content = pieces(data, offsets)
-            listed = part.column(2)
+            listed = part.column(3)
             owner = np.repeat(np.arange(part.num_rows), np.diff(listed.offsets.to_numpy()))
             known = w.mix(listed.flatten().to_numpy().view(np.uint64)) ^ w.mix(owner.astype(np.uint64))
             order = np.argsort(known)
-            known, masks = known[order], part.column(3).flatten().to_numpy().view(np.uint64)[order]
+            known, masks = known[order], part.column(4).flatten().to_numpy().view(np.uint64)[order]
             own = w.mix(content) ^ w.mix(row.astype(np.uint64))
+            start, own = (start, own) if len(known) else (start[:0], own[:0])
             at = np.minimum(np.searchsorted(known, own), len(known) - 1)
             hit = known[at] == own
             start, mask = start[hit], masks[at[hit]]
@@ -267,34 +268,31 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edge[1:] &= ~gone[:-1] | row_start[1:-1]
             total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
             kept = [data[x:y][~gone[x:y]].tobytes() for x, y in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(kept, pa.binary()), pa.array(total(gone)),
-                                              pa.array(total(edge))], ["text_id", "kept", "n_removed", "n_spans"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(kept, pa.binary()), pa.array(total(gone)),
+                                              pa.array(total(edge))], ["text_id", "first", "kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", output: str = "repeats") -> DataFrame:
-    """`docs` with what is left of each text without the strings that an earlier document holds.
+def _keys(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """`docs` with `_text`, the hash of its text, and `_order`, its id or the largest number."""
+    return docs.withColumn("_order", F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_NO_ID))).withColumn(
+        "_text", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))))
 
-    Every byte goes that a `MATCH`-byte string covers which also starts in a
-    document with a smaller `doc_id` (an integer); strings are judged on the
-    texts as given.  `output` is a struct: n_bytes, n_removed, n_spans (runs
-    of removed bytes) and kept (binary: a cut may fall inside a character).
-    A null text counts as empty, a null id comes after all others, and rows
-    with the same id do not shorten each other.  Every row stays; an existing
-    column named `output` is replaced.
+
+def shorten_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """What is left of each distinct text of `docs`, as its document with the smallest id keeps it.
+
+    Columns: text_id (MD5), first (that smallest id), n_removed, n_spans and kept (binary).
     """
-    body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    keyed = docs.withColumn("_order", F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_NO_ID))).withColumn(
-        "_text", F.unhex(F.md5(body)))
-    # Copies of a text are handled once; all but those with the smallest id lose every byte.
-    texts = written(keyed.groupBy(F.col("_text").alias("text_id"))
-                    .agg(F.min("_order").alias("first"), F.first(text).alias("text")))
+    texts = written_by_key(
+        _keys(docs, doc_id, text).groupBy(F.col("_text").alias("text_id"))
+        .agg(F.min("_order").alias("first"), F.coalesce(F.first(text), F.lit("")).alias("text")), "text_id")
     long = texts.where(F.octet_length("text") >= MATCH)
     anchors = long.select("text_id", "text").mapInArrow(_list_anchors, "anchor bigint, row binary")
     shared = (anchors.repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_shared_anchors, "anchor bigint, row binary")
               .groupBy(F.col("row").alias("text_id")).agg(F.collect_set("anchor").alias("anchors")))
-    marked = written(long.join(shared, "text_id"))
-    found = written(marked.select("text_id", "first", "text", "anchors").mapInArrow(_cut, _PIECES))
+    found = written(long.join(shared, "text_id").select("text_id", "first", "text", "anchors")
+                    .mapInArrow(_cut, _PIECES))
     distinct = found.groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.first("bytes").alias("bytes"))
     owners = (distinct.repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_merge, "anchor bigint, piece bigint, owners array<bigint>"))
@@ -302,19 +300,39 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     masks = (found.select("text_id", "first", "anchor", "piece").join(owners, ["anchor", "piece"])
              .select("text_id", "piece", mask.alias("mask")).where("mask != 0")
              .groupBy("text_id").agg(F.collect_list(F.struct("piece", "mask")).alias("m")))
-    cut = (marked.select("text_id", "text").join(masks, "text_id").select("text_id", "text", "m.piece", "m.mask")
-           .mapInArrow(_remove, "text_id binary, kept binary, n_removed bigint, n_spans bigint"))
-
-    known = texts.select(F.col("text_id").alias("_text"), "first").join(
-        cut.select(F.col("text_id").alias("_text"), F.struct("kept", "n_removed", "n_spans").alias("cut")), "_text",
-        "left")
-    size = F.octet_length(body).cast("bigint")
-    count = lambda value: value.cast("bigint")
-    copy = (F.col("_order") > F.col("_known.first")) & (size >= MATCH)
+    none = F.array().cast("array<bigint>")
+    return (texts.join(masks, "text_id", "left")
+            .select("text_id", "first", "text", F.coalesce("m.piece", none).alias("pieces"),
+                    F.coalesce("m.mask", none).alias("masks"))
+            .mapInArrow(_remove, "text_id binary, first bigint, kept binary, n_removed bigint, n_spans bigint"))
+
+
+def give_to_documents(docs: DataFrame, shortened: DataFrame, nothing: Column, doc_id: str = "doc_id",
+                      text: str = "text", output: str = "repeats") -> DataFrame:
+    """`docs` with a struct of the results of `shorten_texts`; `nothing` is what `kept` holds if all bytes go.
+
+    Copies of a text lose every byte, but for those with the smallest id.
+    """
+    keyed = _keys(docs, doc_id, text).withColumn("_size", F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"))
+    known = shortened.select(F.col("text_id").alias("_text"), F.struct("*").alias("_known"))
+    copy = (F.col("_order") > F.col("_known.first")) & (F.col("_size") >= MATCH)
     result = F.struct(
-        size.alias("n_bytes"),
-        F.when(copy, size).otherwise(F.coalesce("_known.cut.n_removed", count(F.lit(0)))).alias("n_removed"),
-        F.when(copy, count(F.lit(1))).otherwise(F.coalesce("_known.cut.n_spans", count(F.lit(0)))).alias("n_spans"),
-        F.when(copy, F.lit(b"")).otherwise(F.coalesce("_known.cut.kept", body)).alias("kept"))
-    joined = keyed.join(known.select("_text", F.struct("first", "cut").alias("_known")), "_text")
-    return joined.withColumn(output, result).drop("_order", "_text", "_known")
+        F.col("_size").alias("n_bytes"),
+        F.when(copy, F.col("_size")).otherwise(F.col("_known.n_removed")).alias("n_removed"),
+        F.when(copy, F.lit(1).cast("bigint")).otherwise(F.col("_known.n_spans")).alias("n_spans"),
+        F.when(copy, nothing).otherwise(F.col("_known.kept")).alias("kept"))
+    return keyed.join(known, "_text").withColumn(output, result).drop("_order", "_text", "_size", "_known")
+
+
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", output: str = "repeats") -> DataFrame:
+    """`docs` with what is left of each text without the strings that an earlier document holds.
+
+    Every byte goes that a `MATCH`-byte string covers which also starts in a
+    document with a smaller `doc_id` (an integer); strings are judged on the
+    texts as given.  `output` is a struct: n_bytes, n_removed, n_spans (runs
+    of removed bytes) and kept (binary: a cut may fall inside a character).
+    A null text counts as empty, a null id comes after all others, and rows
+    with the same id do not shorten each other.  Every row stays; an existing
+    column named `output` is replaced.
+    """
+    return give_to_documents(docs, shorten_texts(docs, doc_id, text), F.lit(b""), doc_id, text, output)
