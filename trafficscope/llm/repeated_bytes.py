@@ -115,22 +115,26 @@ def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndar
     block splits where the symbol or the former block changes.
     """
     symbols = np.concatenate(transforms)
-    sources = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    closing = np.repeat(np.arange(len(transforms), dtype=np.uint8), [(t == 0).sum() for t in transforms])
-    ends, number = len(closing), np.arange(len(symbols))
-    mixed, block = sources, np.zeros(len(symbols), np.int64)
-    place = np.empty(len(symbols), np.int64)
+    earlier, closing, begin = np.zeros(len(symbols), np.int32), [], 0
+    for transform in transforms:
+        # The stable order of a transform's symbols leads from each suffix to the one before it.
+        order = np.argsort(transform, kind="stable")
+        ends = int((transform == 0).sum())
+        earlier[begin + order[ends:]] = np.arange(begin + ends, begin + len(transform))
+        closing.append(np.arange(begin, begin + ends, dtype=np.int32))
+        begin += len(transform)
+    closing = np.concatenate(closing)
+    ends, place = len(closing), np.arange(len(symbols), dtype=np.int32)
+    block = np.zeros(len(symbols), np.int32)
+    new = np.ones(len(symbols), bool)
     for _ in range(rounds):
-        place[np.argsort(mixed, kind="stable")] = number
         symbol = symbols[place]
         order = np.argsort(symbol, kind="stable")[ends:]
         symbol, former = symbol[order], block[order]
-        mixed = np.concatenate([closing, mixed[order]])
-        new = np.ones(len(symbols), bool)
+        place = np.concatenate([closing, earlier[place[order]]])
         new[ends + 1:] = (symbol[1:] != symbol[:-1]) | (former[1:] != former[:-1])
-        block = np.cumsum(new)
-    place[np.argsort(mixed, kind="stable")] = number
-    return place, np.concatenate([[True], block[1:] != block[:-1]])
+        block = np.cumsum(new, dtype=np.int32)
+    return place, new
 
 
 def first_owners(strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -139,6 +143,7 @@ def first_owners(strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     offsets = np.concatenate([[0], np.cumsum(size)])
     string = np.repeat(np.arange(len(strings)), size)
     ends = offsets[1:][string] - 1
+    # Bytes of UTF-8 stay below 0xF5, so one more fits.
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int16) + 1
     symbols[offsets[1:] - 1] = 0
     cuts = np.unique(np.linspace(0, len(strings), _SHARDS + 1).astype(int))
@@ -147,7 +152,7 @@ def first_owners(strings: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
         part = slice(offsets[a], offsets[b])
         order, transform = _shard_transform(symbols[part], ends[part] - offsets[a], string[part])
         suffixes.append(order + offsets[a])
-        transforms.append(transform.astype(np.int16))
+        transforms.append(transform.astype(np.uint8))
     place, new = merge_transforms(transforms, MATCH)
     suffix = np.concatenate(suffixes)[place]
     heads = np.flatnonzero(new)
@@ -287,10 +292,13 @@ def shorten_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         _keys(docs, doc_id, text).groupBy(F.col("_text").alias("text_id"))
         .agg(F.min("_order").alias("first"), F.coalesce(F.first(text), F.lit("")).alias("text")), "text_id")
     long = texts.where(F.octet_length("text") >= MATCH)
-    anchors = long.select("text_id", "text").mapInArrow(_list_anchors, "anchor bigint, row binary")
+    # A short key saves much of this shuffle; texts that share one only get some anchors too many.
+    long = long.withColumn("row", F.xxhash64("text_id"))
+    anchors = long.select("row", "text").mapInArrow(_list_anchors, "anchor bigint, row bigint")
     shared = (anchors.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_shared_anchors, "anchor bigint, row binary")
-              .groupBy(F.col("row").alias("text_id")).agg(F.collect_set("anchor").alias("anchors")))
+              .mapInArrow(_shared_anchors, "anchor bigint, row bigint")
+              .groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+              .join(long.select("row", "text_id"), "row").drop("row"))
     found = written(long.join(shared, "text_id").select("text_id", "first", "text", "anchors")
                     .mapInArrow(_cut, _PIECES))
     distinct = found.groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.first("bytes").alias("bytes"))
