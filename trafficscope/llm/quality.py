@@ -22,6 +22,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 KEEP_FROM = 0.5
+#: Labelled rows that the regression is fitted on at most.
+SAMPLE_ROWS = 2_000
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -118,7 +120,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> Model:
     # Rare n-grams have small frequencies; scaling by their spread gives each a like step.
     scale = 1 / np.sqrt(np.bincount(ids, values.astype(float) ** 2, size) / count + 1e-9)
     first, speed, bias = np.zeros(size), np.zeros(size), 0.0
-    for _ in range(120):
+    for _ in range(60):
         error = balance * (sigmoid(np.bincount(rows, (weights * scale)[ids] * values, count) + bias) - labels)
         slope = scale * np.bincount(ids, values * error[rows], size) + 1e-4 * weights
         speed = 0.9 * speed + slope
@@ -131,7 +133,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> Model:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Model:
     """The model, fitted on a bounded sample of the documents that `labels` marks good (1) or bad (0)."""
-    return fit_in_task(labelled_texts(docs, labels, label), _fit)
+    return fit_in_task(labelled_texts(docs, labels, label, most=SAMPLE_ROWS), _fit)
 
 
 def assess_quality(docs: DataFrame, model: Model, text: str = "text", output: str = "quality") -> DataFrame:
