@@ -157,27 +157,44 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges from each set of a bucket to the leading sets that its sketch may resemble.
+    """Edges that join the sets of a bucket whose sketches may resemble each other, about one for each set.
 
-    A set leads unless it is close to one that leads already; only leading
-    sets are held, so a bucket of near copies needs little memory and time.
+    A set leads unless it is close to one that leads already; the others are
+    compared with leading sets only, and only those are held, so a bucket of
+    near copies needs little memory and time.
     """
-    current, leads = None, []
+    current, leads, trees = None, [], []
+
+    def root(tree: int) -> int:
+        while trees[tree] != tree:
+            tree = trees[tree]
+        return tree
+
     for key, part in _runs(batches, 1):
         if key != current:
-            current, leads = key, []
+            current, leads, trees = key, [], []
         ids = part.column(1).to_pylist()
         sketches = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint8).reshape(-1, _SKETCH)
         left, found, met = np.arange(len(ids)), [], 0
+        # The leading set that each set is joined to.
+        joined = np.full(len(ids), -1)
         while len(left):
             if met == len(leads):
                 leads.append((ids[left[0]], sketches[left[0]]))
+                trees.append(met if joined[left[0]] < 0 else root(joined[left[0]]))
                 left = left[1:]
             lead, sketch = leads[met]
+            same = (sketches[left] == sketch).mean(1)
+            alike = left[same >= _MAYBE]
+            new = alike[joined[alike] < 0]
+            found += [(lead, ids[k]) for k in new]
+            for other in np.unique(joined[alike[joined[alike] >= 0]]).tolist():
+                if root(other) != root(met):
+                    found.append((lead, leads[other][0]))
+                    trees[root(other)] = root(met)
+            joined[new] = met
+            left = left[same < _CLOSE]
             met += 1
-            alike = (sketches[left] == sketch).mean(1)
-            found += [(lead, ids[k]) for k in left[alike >= _MAYBE]]
-            left = left[alike < _CLOSE]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"])
 
