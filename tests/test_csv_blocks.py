@@ -27,6 +27,11 @@ TEXT = [
     'tail,2,"q ""x"" and',
     'more"',
     '"",end,',
+    '5" pipe,3,""',
+    '"abc"x,1,a"b',
+    'stray " quote,2,"then',
+    'a ""real"" one", 4"',
+    'last,3,6"',
 ]
 
 
@@ -42,3 +47,12 @@ def test_records_do_not_depend_on_block_size(spark, block):
     got = sorted((r["rec_idx"], tuple(r["fields"])) for r in csv_records(lines, block).collect())
     assert [rec for _, rec in got] == _expected(TEXT)
     assert [i for i, _ in got] == list(range(1, len(got) + 1))
+
+
+@pytest.mark.parametrize("block", [2, 3, 1 << 20])
+def test_unclosed_quote_is_text(spark, block):
+    text = ["a,b", "1,2", '"x', 'y",3', '4,"open', "", "5,6", '7,""', "8,9"]
+    lines = spark.createDataFrame([(7, i, t) for i, t in enumerate(text)], "file_id long, line_no long, text string")
+    got = sorted((r["rec_idx"], tuple(r["fields"])) for r in csv_records(lines, block).collect())
+    assert got == [(1, ("a", "b")), (2, ("1", "2")), (3, ("x\ny", "3")), (4, ("4", '"open')), (5, ("5", "6")),
+                   (6, ("7", "")), (7, ("8", "9"))]

@@ -63,9 +63,6 @@ def brute_force(folder):
                 if ln == 0 and t.startswith("﻿"):
                     t = t[1:]
                 parts.append(t)
-            if sum(t.count('"') for t in parts) % 2:
-                errors.append((f.file_name, "unclosed_quote"))
-                continue
             recs = [r for r in csv.reader(io.StringIO("\n".join(parts)), strict=False) if r]
             header, data = recs[0], recs[1:]
             if any(len(r) > len(header) for r in data):

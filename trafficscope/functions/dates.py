@@ -20,7 +20,8 @@ from trafficscope.functions.text import strip_ws
 # Text formats tried in order by text_timestamp (first success wins).
 TEXT_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy", "yyyyMMdd")
 
-_EIGHT_DIGITS = r"^[0-9]{8}$"
+_EIGHT_DIGITS = r"^[0-9]{8}\z"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,23 +50,27 @@ def compact_date(c: Column | str) -> Column:
     """Midnight timestamp of a trimmed value that is exactly eight digits yyyyMMdd."""
     text = strip_ws(_col(c).cast("string"))
     return F.when(text.rlike(_EIGHT_DIGITS),
-                  F.try_to_timestamp(text, F.lit("yyyyMMdd"))).cast("timestamp_ntz")
+                  F.try_to_date(text, "yyyyMMdd")).cast("timestamp_ntz")
 
 
 def text_timestamp(c: Column | str, formats=TEXT_DATE_FORMATS) -> Column:
     """First format of `formats` that reads the trimmed text; time of day kept.
 
     'yyyyMMdd' is only tried on values of exactly eight digits, so that
-    decimal numbers such as '20250121.0' do not parse.
+    decimal numbers such as '20250121.0' do not parse.  No time zone
+    applies: the first format is read as written, the others are dates.
     """
     text = strip_ws(_col(c).cast("string"))
     readings = []
     for fmt in formats:
-        parsed = F.try_to_timestamp(text, F.lit(fmt))
+        if fmt == TEXT_DATE_FORMATS[0]:
+            parsed = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+        else:
+            parsed = F.try_to_date(text, fmt).cast("timestamp_ntz")
         if fmt == "yyyyMMdd":
             parsed = F.when(text.rlike(_EIGHT_DIGITS), parsed)
         readings.append(parsed)
-    return F.coalesce(*readings).cast("timestamp_ntz")
+    return F.coalesce(*readings)
 
 
 def is_compact_text(c: Column | str) -> Column:

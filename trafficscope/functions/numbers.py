@@ -10,7 +10,7 @@ from trafficscope.functions.text import strip_ws
 
 # A plain decimal number: optional sign, digits, optional fraction, optional
 # exponent.  Thousands separators, percent signs and clock times do not match.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -52,17 +52,17 @@ def traffic_insights(df: DataFrame) -> DataFrame:
     t = t.select("*", lead_title.alias("_lead_title"), lead_share.alias("_lead_share"))
     leading = F.when(F.col("_lead_share").isNotNull(), F.struct(
         F.lit("leading_page").alias("kind"),
-        F.concat(F.col("_lead_title"), F.lit(" is the highest-activity page, representing about "),
+        F.concat(F.col("_lead_title"), F.lit(" leads all pages with "),
                  format_percent(F.col("_lead_share")),
-                 F.lit(" of filtered user activity.")).alias("sentence")))
+                 F.lit(" of the selected users.")).alias("sentence")))
     sessions = F.struct(F.lit("sessions").alias("kind"), F.concat(
-        F.lit("The filtered view contains "), format_count("sessions"),
-        F.lit(" sessions, the scale of digital demand.")).alias("sentence"))
+        F.lit("Visitors started "), format_count("sessions"),
+        F.lit(" sessions in this selection.")).alias("sentence"))
     titles = F.struct(F.lit("titles").alias("kind"), F.concat(
-        F.lit("The current view includes "), format_count("titles"),
-        F.lit(" unique page titles.")).alias("sentence"))
+        F.lit("They saw pages under "), format_count("titles"),
+        F.lit(" different titles.")).alias("sentence"))
     empty = F.struct(F.lit("empty").alias("kind"),
-                     F.lit("No rows are available after filtering.").alias("sentence"))
+                     F.lit("The chosen filters leave no traffic.").alias("sentence"))
     items = F.when(F.col("rows") == 0, F.array(empty)).otherwise(
         F.filter(F.array(leading, sessions, titles), lambda x: x.isNotNull()))
     return t.select(F.posexplode(items).alias("pos", "s")).select(

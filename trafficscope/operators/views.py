@@ -54,8 +54,11 @@ def usable_views(spark: SparkSession, views: list[ReportView]) -> list[ReportVie
 def tag_views(prepared: DataFrame, views: list[ReportView]) -> DataFrame:
     """Rows of `prepared` (cleaned device, parsed day) once per matching view.
 
-    Adds view_id, cohort_phrase and top_n.
+    Adds view_id, cohort_phrase and top_n.  Without views there are no rows.
     """
+    if not views:
+        return prepared.where(F.lit(False)).select(
+            "*", F.lit(0).cast("bigint").alias("view_id"), F.lit("").alias("cohort_phrase"), F.lit(0).alias("top_n"))
     tags = F.array(*[
         F.when(filter_predicate(v.spec), F.struct(
             F.lit(v.view_id).cast("bigint").alias("view_id"),

@@ -431,15 +431,15 @@ TRAFFIC_INSIGHTS_SQL = TRAFFIC_PRELUDE + f"""
 , s AS (
   SELECT 'leading_page' AS kind, 1 AS k,
          COALESCE((SELECT page_title FROM lead), '(no title)')
-           || ' is the highest-activity page, representing about '
+           || ' leads all pages with '
            || format('{{:.1f}}', 100 * CAST((SELECT users FROM lead) AS DOUBLE) / total)
-           || '% of filtered user activity.' AS sentence
+           || '% of the selected users.' AS sentence
   FROM t WHERE rows > 0 AND total > 0
-  UNION ALL SELECT 'sessions', 2, 'The filtered view contains ' || format('{{:,d}}', sessions)
-           || ' sessions, the scale of digital demand.' FROM t WHERE rows > 0
-  UNION ALL SELECT 'titles', 3, 'The current view includes ' || format('{{:,d}}', titles)
-           || ' unique page titles.' FROM t WHERE rows > 0
-  UNION ALL SELECT 'empty', 0, 'No rows are available after filtering.' FROM t WHERE rows = 0)
+  UNION ALL SELECT 'sessions', 2, 'Visitors started ' || format('{{:,d}}', sessions)
+           || ' sessions in this selection.' FROM t WHERE rows > 0
+  UNION ALL SELECT 'titles', 3, 'They saw pages under ' || format('{{:,d}}', titles)
+           || ' different titles.' FROM t WHERE rows > 0
+  UNION ALL SELECT 'empty', 0, 'The chosen filters leave no traffic.' FROM t WHERE rows = 0)
 SELECT kind, CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS position, sentence FROM s
 """
 

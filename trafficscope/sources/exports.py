@@ -38,7 +38,13 @@ READ_ORDER = ("xlsx", "xls", "csv")
 # or unquoted text.  Records get a leading ',' so that every match consumes a
 # separator (an empty match would make the matcher skip a character).
 # Possessive quantifiers keep Java's regex engine from recursing per character.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"([^,]*+)\z'
+
+# Complete fields and then a quoted one that the line does not close.
+_OPENS = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+'
+_OPEN_FROM_OUTSIDE = rf"^{_OPENS}\z"
+_OPEN_FROM_INSIDE = rf'^(?:[^"]++|"")*+(?:"[^,]*+,{_OPENS})?+\z'
 
 # Sheet key of CSV sources in join keys (sheet_name is null for them).
 CSV_SHEET_KEY = ""
@@ -85,7 +91,7 @@ def csv_lines(listed: DataFrame, lines: DataFrame) -> DataFrame:
     """Physical lines of the listed CSV files: BOM and trailing \\r removed."""
     csv_ids = listed.where(F.col("extension") == "csv").select("file_id")
     text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), "\r$", "")
-    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^﻿", "")).otherwise(text)
+    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return (lines.where(F.col("cells").isNull())
             .join(csv_ids, on="file_id", how="left_semi")
             .select("file_id", F.col("line_no").cast("bigint").alias("line_no"),
@@ -95,61 +101,105 @@ def csv_lines(listed: DataFrame, lines: DataFrame) -> DataFrame:
 def split_csv_fields(record: Column) -> Column:
     """Fields of one CSV record: comma separated, double-quote quoting.
 
-    A quoted field loses its outer quotes and a doubled quote becomes one.
+    A quote opens a field only at its start; such a field loses its outer
+    quotes, a doubled quote inside becomes one, and text after the closing
+    quote is kept.  A field whose quote never closes is plain text.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
+    return F.transform(raw, lambda f: F.when(f.rlike(_QUOTED_FIELD), F.concat(
+        F.regexp_replace(F.regexp_extract(f, _QUOTED_FIELD, 1), '""', '"'),
+        F.regexp_extract(f, _QUOTED_FIELD, 2))).otherwise(f))
+
+
+def _quoted_before(window, from_outside: Column, from_inside: Column) -> tuple[Column, Column]:
+    """Whether a row starts inside quotes, if the first row of its window starts outside or inside them.
+
+    The arguments say how each row ends from either start.  The last earlier
+    row that ends the same way from both starts settles the state; rows that
+    swap it since then flip it.
+    """
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    upto = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swaps = (from_outside & ~from_inside).cast("int")
+    settled = F.when(from_outside == from_inside, F.struct(
+        from_outside.cast("int").alias("state"), F.sum(swaps).over(upto).alias("swaps")))
+    return settled, F.coalesce(F.sum(swaps).over(before), F.lit(0))
+
+
+def _with_quote_state(rows: DataFrame, window) -> DataFrame:
+    """`rows` (with `_o`, `_i`: ends inside quotes from outside, from inside) plus `_s0` and `_s1`, their own starts."""
+    settled, swapped = _quoted_before(window, F.col("_o"), F.col("_i"))
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_settled", settled).withColumn("_swapped", swapped)
+    last = F.last("_settled", ignorenulls=True).over(before)
+    rows = rows.withColumn("_last", last)
+    known = (F.col("_last.state") + F.col("_swapped") - F.col("_last.swaps")) % 2 == 1
+    free = F.col("_swapped") % 2 == 1
+    return (rows.withColumn("_s0", F.coalesce(known, free)).withColumn("_s1", F.coalesce(known, ~free))
+            .drop("_settled", "_swapped", "_last"))
 
 
 def csv_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """CSV records of each file: (file_id, rec_idx, first_line, fields), rec_idx 1 the header.
 
-    A line starts a record when the quotes before it in its file are
-    balanced; blank lines there are skipped.  Lines are cut into blocks of
-    `block` line numbers, so no task ever sees more than one block of one
-    file.  One window pass per (file, block) computes, for each line, the
-    quote parity before it within the block and the running count of record
-    starts for both possible parities at the block's start.  The carries
-    between blocks are then resolved on the small per-block table (one row
-    per block) and joined back.  Single-line records (the vast majority)
-    need no grouping; only lines of records spanning several lines are
-    grouped by record.
+    A line starts a record unless it begins inside a quoted field; blank
+    lines there are skipped.  A quote that no later line closes is plain
+    text, so the lines after it load as usual.
+
+    Lines are cut into blocks of `block` line numbers, so no task ever sees
+    more than one block of one file.  One window pass per block finds each
+    line's state and the running count of record starts for both states in
+    which the block may begin; the small table of blocks then settles which
+    it is.  Only lines of records that span several lines are grouped.
     """
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    d = (lines.withColumn("_odd", (quotes % 2).cast("int"))
-         .withColumn("_blank", F.col("text") == "")
+    quoted = F.contains("text", F.lit('"'))
+    d = (lines.withColumn("_o", quoted & F.col("text").rlike(_OPEN_FROM_OUTSIDE))
+         .withColumn("_i", ~quoted | F.col("text").rlike(_OPEN_FROM_INSIDE))
+         .withColumn("_full", (F.col("text") != "").cast("int"))
          .withColumn("_blk", F.floor(F.col("line_no") / F.lit(block))))
     w = Window.partitionBy("file_id", "_blk").orderBy("line_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_ip", F.coalesce(F.sum("_odd").over(before), F.lit(0)) % 2)
-    d = (d.withColumn("_se", ((F.col("_ip") == 0) & ~F.col("_blank")).cast("int"))
-         .withColumn("_so", ((F.col("_ip") == 1) & ~F.col("_blank")).cast("int")))
-    d = (d.withColumn("_pe", F.sum("_se").over(upto))
-         .withColumn("_po", F.sum("_so").over(upto)))
-
-    blocks = d.groupBy("file_id", "_blk").agg(F.sum("_odd").alias("_bodd"),
-                                              F.sum("_se").alias("_bse"),
-                                              F.sum("_so").alias("_bso"))
-    earlier = Window.partitionBy("file_id").orderBy("_blk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_poff", F.coalesce(F.sum("_bodd").over(earlier), F.lit(0)) % 2)
-    blocks = blocks.withColumn("_bstarts", F.when(F.col("_poff") == 0, F.col("_bse"))
-                               .otherwise(F.col("_bso")))
-    blocks = blocks.select("file_id", "_blk", "_poff",
-                           F.coalesce(F.sum("_bstarts").over(earlier), F.lit(0)).alias("_soff"))
+    d = _with_quote_state(d, w)
+    d = (d.withColumn("_n0", F.sum(F.when(~F.col("_s0"), F.col("_full")).otherwise(0)).over(upto))
+         .withColumn("_n1", F.sum(F.when(~F.col("_s1"), F.col("_full")).otherwise(0)).over(upto))
+         .withColumn("_lines", F.sum("_full").over(upto)))
+
+    # Per block and possible start: its end, its record starts, and its last line that opens a quote.
+    def ends(start: str) -> Column:
+        return F.max_by(F.when(F.col(start), F.col("_i")).otherwise(F.col("_o")), "line_no")
+
+    def opening(start: str, starts: str) -> Column:
+        return F.max(F.when(~F.col(start) & F.col("_o"), F.struct("line_no", F.col(starts).alias("starts"), "_lines")))
+
+    blocks = d.groupBy("file_id", "_blk").agg(
+        ends("_s0").alias("_o"), ends("_s1").alias("_i"), F.max("_n0").alias("_b0"), F.max("_n1").alias("_b1"),
+        F.max("_lines").alias("_blines"), opening("_s0", "_n0").alias("_open0"), opening("_s1", "_n1").alias("_open1"))
+    by_file = Window.partitionBy("file_id").orderBy("_blk")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = _with_quote_state(blocks, by_file).withColumnRenamed("_s0", "_inside").drop("_s1")
+    pick = lambda one, two: F.when(F.col("_inside"), F.col(two)).otherwise(F.col(one))
+    blocks = (blocks.withColumn("_before", F.coalesce(F.sum(pick("_b0", "_b1")).over(earlier), F.lit(0)))
+              .withColumn("_lines_before", F.coalesce(F.sum("_blines").over(earlier), F.lit(0)))
+              .withColumn("_end", F.last(pick("_o", "_i")).over(whole))
+              .withColumn("_opening", pick("_open0", "_open1")))
+    blocks = blocks.withColumn("_opened", F.when(F.col("_opening").isNotNull(), F.struct(
+        F.col("_opening.line_no").alias("line_no"), (F.col("_before") + F.col("_opening.starts")).alias("starts"),
+        (F.col("_lines_before") + F.col("_opening._lines")).alias("lines"))))
+    blocks = blocks.select("file_id", "_blk", "_inside", "_before", "_lines_before",
+                           F.when(F.col("_end"), F.max("_opened").over(whole)).alias("_unclosed"))
 
     d = d.join(blocks, on=["file_id", "_blk"], how="inner")
-    outside = ((F.col("_poff") + F.col("_ip")) % 2) == 0
-    d = (d.where(~(outside & F.col("_blank")))
-         .withColumn("_start", outside)
-         .withColumn("rec_idx", (F.col("_soff") + F.when(F.col("_poff") == 0, F.col("_pe"))
-                                 .otherwise(F.col("_po"))).cast("bigint")))
-    one_line = F.col("_start") & (F.col("_odd") == 0)
-    single = d.where(one_line).select("file_id", "rec_idx", F.col("line_no").alias("first_line"),
-                                      "text")
+    after = F.coalesce(F.col("line_no") > F.col("_unclosed.line_no"), F.lit(False))
+    opens = F.coalesce(F.col("line_no") == F.col("_unclosed.line_no"), F.lit(False))
+    starts = after | ~F.when(F.col("_inside"), F.col("_s1")).otherwise(F.col("_s0"))
+    number = F.when(after, F.col("_unclosed.starts") + F.col("_lines_before") + F.col("_lines")
+                    - F.col("_unclosed.lines")).otherwise(
+        F.col("_before") + F.when(F.col("_inside"), F.col("_n1")).otherwise(F.col("_n0")))
+    d = (d.withColumn("_start", starts).where(~F.col("_start") | (F.col("_full") == 1))
+         .withColumn("rec_idx", number.cast("bigint")))
+    one_line = F.col("_start") & (after | opens | ~F.col("_o"))
+    single = d.where(one_line).select("file_id", "rec_idx", F.col("line_no").alias("first_line"), "text")
     multi = (d.where(~one_line)
              .groupBy("file_id", "rec_idx")
              .agg(F.min("line_no").alias("first_line"),
@@ -170,7 +220,6 @@ class ExportSources:
       headers (raw), names (normalised, unique), rows, failed, reason.
     records: data records of the sources that load:
       file_id, sheet_key, record_no, fields (padded or cut to the header).
-    raw_records: CSV data records with their raw field lists (for scans).
     """
 
     sources: DataFrame
@@ -181,15 +230,17 @@ def _unique_names(headers: Column) -> Column:
     """Normalised, de-duplicated column names of a header array.
 
     Empty or missing header cells are named 'Unnamed: i' (0-based), as the
-    common readers do.  Repeated names get '_2', '_3', ... in field order.
+    common readers do.  Repeated names get '_2', '_3', ... in field order,
+    without names that the header holds already.
     """
     base = F.transform(headers, lambda h, i: normalize_name_expr(F.when(
         h.isNull() | (h == ""), F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(h)))
-    return F.transform(base, lambda n, i: F.when(
-        F.size(F.filter(F.slice(base, 1, i), lambda m: m == n)) == 0, n
-    ).otherwise(F.concat(n, F.lit("_"),
-                         (F.size(F.filter(F.slice(base, 1, i), lambda m: m == n)) + 1)
-                         .cast("string"))))
+    def add(names: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(base) + 1), lambda k: F.concat(name, F.lit("_"), k))
+        free = F.filter(numbered, lambda n: ~F.array_contains(names, n) & ~F.array_contains(base, n))
+        return F.concat(names, F.array(F.when(F.array_contains(names, name), free[0]).otherwise(name)))
+
+    return F.when(F.size(base) > 0, F.aggregate(base, F.array().cast("array<string>"), add)).otherwise(base)
 
 
 def _fit_fields(fields: Column, width: Column) -> Column:
@@ -206,17 +257,11 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     meta = listed.select("file_id", "file_name", "extension", "file_order", "sheet_names")
 
     # CSV files: records, header, data-record stats.
-    # A file whose quotes never close cannot be parsed (its last record would
-    # swallow the rest of the file); it fails, and its lines stay out of the
-    # record grouping.
     text_lines = csv_lines(listed, lines)
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    unclosed = (text_lines.groupBy("file_id").agg((F.sum(quotes) % 2).alias("_open"))
-                .where(F.col("_open") == 1).select("file_id"))
     # Parsed records feed the header, the statistics and the data branches:
     # write them once to the checkpoint folder (a staging table) instead of
     # re-parsing the lines for every branch.
-    records = stage(csv_records(text_lines.join(unclosed, on="file_id", how="left_anti")))
+    records = stage(csv_records(text_lines))
     header = records.where(F.col("rec_idx") == 1).select("file_id", F.col("fields").alias("headers"))
     data = records.where(F.col("rec_idx") > 1)
     stats = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
@@ -224,13 +269,11 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
     csv_src = (meta.where(F.col("extension") == "csv")
                .join(header, on="file_id", how="left")
                .join(stats, on="file_id", how="left")
-               .join(unclosed.withColumn("_unclosed", F.lit(True)), on="file_id", how="left")
                .select("file_id", F.lit(None).cast("string").alias("sheet_name"),
                        F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "file_order",
                        F.lit(0).alias("sheet_no"), "headers",
                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                       F.when(F.col("_unclosed"), F.lit("unclosed_quote"))
-                        .when(F.col("headers").isNull(), F.lit("empty"))
+                       F.when(F.col("headers").isNull(), F.lit("empty"))
                         .when(F.coalesce(F.col("max_fields"), F.lit(0)) > F.size("headers"),
                               F.lit("surplus_field")).alias("reason")))
 
@@ -313,7 +356,6 @@ def error_message(reason: Column) -> Column:
             .when(reason == "surplus_field", F.lit("a data record has more fields than the header"))
             .when(reason == "unsupported_format", F.lit("legacy .xls workbooks are not supported"))
             .when(reason == "unreadable_workbook", F.lit("workbook could not be read"))
-            .when(reason == "unclosed_quote", F.lit("a quoted field is never closed"))
             .otherwise(reason))
 
 
@@ -364,9 +406,11 @@ def union_sources(sources: DataFrame, records: DataFrame, columns: list[str] | N
     """All data records aligned by column name (strings), plus provenance.
 
     Absent columns are null, repeated rows are kept, columns keep their
-    first-seen order; source_file and source_sheet are added last.
+    first-seen order; source_file and source_sheet are added last and
+    replace columns of the same name.
     """
     columns = columns if columns is not None else union_column_order(sources)
+    columns = [c for c in columns if c not in ("source_file", "source_sheet")]
     src = sources.where(~F.col("failed")).select("file_id", "sheet_key", "names", "file_name",
                                                   "sheet_name")
     rows = records.join(src, on=["file_id", "sheet_key"], how="inner") \
@@ -420,7 +464,8 @@ def coerce_numeric(union: DataFrame, vote_rows) -> DataFrame:
         col = F.col(f"`{c}`")
         if r is not None and r["numeric"]:
             parsed = F.when(strip_ws(col).rlike(PLAIN_NUMBER), strip_ws(col).try_cast("double"))
-            out.append((parsed.try_cast("bigint") if r["fractional"] == 0 else parsed).alias(c))
+            whole = F.coalesce(strip_ws(col).try_cast("bigint"), parsed.try_cast("bigint"))
+            out.append((whole if r["fractional"] == 0 else parsed).alias(c))
         else:
             out.append(col.alias(c))
     return union.select(*out)
@@ -484,6 +529,6 @@ def conform_records(sources: DataFrame, records: DataFrame, files: DataFrame) ->
         text = strip_ws(value)
         number = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
         if dtype == "bigint":
-            number = F.when(number == F.floor(number), number.try_cast("bigint"))
+            number = F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
         out.append(number.alias(column))
     return rows.select(*out)
