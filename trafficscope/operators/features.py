@@ -190,8 +190,11 @@ def scaled_features(features_df: DataFrame, features=DEFAULT_FEATURES, group_col
 def require_pages(pages: DataFrame, minimum: int = 2, group_cols=()) -> DataFrame:
     """Fail the job, when computed, if a cohort has fewer than `minimum` pages."""
     keys = list(group_cols)
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    counted = pages.withColumn("_pages", F.count(F.lit(1)).over(w))
+    if keys:
+        count = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    else:
+        count = pages.select(F.count(F.lit(1))).scalar()
+    counted = pages.withColumn("_pages", count)
     return counted.where(F.when(F.col("_pages") < minimum, F.raise_error(
         F.lit(f"segmentation needs at least {minimum} cohort pages"))).isNull()).drop("_pages")
 

@@ -1,80 +1,30 @@
 """Approximate summaries that stay cheap at any scale.
 
 * distinct titles: HyperLogLog++ (`approx_count_distinct`).
-* heavy-hitter pages: weighted Misra-Gries summaries built per partition in
-  Arrow batches and merged by a sum; each partition ships at most
-  `capacity` counters, whatever the number of distinct pages.
+* heavy-hitter pages: sums per page, combined before the shuffle.
 * duration quantiles: Greenwald-Khanna summaries (`percentile_approx`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Counters per Misra-Gries summary: each estimate is low by at most
-# total / (capacity + 1).
-HEAVY_HITTER_CAPACITY = 255
-
-
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     """One row: estimated distinct non-null values of `column` (HLL++)."""
     return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias("approx_titles"))
 
 
-def _summaries(capacity: int):
-    """Task function building one Misra-Gries summary per partition.
-
-    Self-contained (helpers nested), so it ships to Python workers by value
-    and needs only pandas there.
-    """
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Misra-Gries reduction: subtract the (capacity+1)-th largest weight.
-        if len(counts) <= capacity:
-            return counts
-        ordered = counts.sort_values(ascending=False, kind="stable")
-        cut = ordered.iloc[capacity]
-        kept = ordered.iloc[:capacity] - cut
-        return kept[kept > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            weights = batch["weight"].fillna(0).astype("int64")
-            total += int(weights.sum())
-            grouped = weights.groupby(batch["key"], dropna=False).sum()
-            counts = grouped if counts.empty else counts.add(grouped, fill_value=0)
-            counts = reduce(counts.astype("int64"))
-        keys = [None if pd.isna(k) else k for k in counts.index]
-        yield pd.DataFrame({"kind": ["key"] * len(counts) + ["total"],
-                            "key": keys + [None],
-                            "weight": list(counts.astype("int64")) + [total]})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, weight: str, share: float = 0.02,
-                  capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """Keys carrying at least `share` of the total weight, with estimates.
+def heavy_hitters(df: DataFrame, key: str, weight: str, share: float = 0.02) -> DataFrame:
+    """Keys carrying at least `share` of the total weight, with their weight.
 
-    Estimates are low by at most total / (capacity + 1) (the merged
-    Misra-Gries bound).  The cut-off, share - 1 / (capacity + 1) of the
-    total but never below share / 2, therefore returns every key at or above
-    `share` and no key below share / 2.  A null key is a group of its own.
+    The sums combine before the shuffle, so a hot key costs one row per task;
+    every key at or above `share` is found.  A null key is a group of its own.
     """
-    rows = df.select(F.col(key).cast("string").alias("key"),
-                     F.coalesce(F.col(weight).cast("bigint"), F.lit(0)).alias("weight"))
-    parts = rows.mapInPandas(_summaries(capacity), "kind string, key string, weight bigint")
-    merged = parts.groupBy("kind", "key").agg(F.sum("weight").alias("estimate"))
-    total = merged.where(F.col("kind") == "total").select(F.sum("estimate")).scalar()
-    error = 1.0 / (capacity + 1)
-    cutoff = max(share / 2, share - error)
-    return (merged.where((F.col("kind") == "key") & (F.col("estimate") > 0)
-                         & (F.col("estimate") >= F.lit(cutoff) * total))
-            .select(F.col("key").alias(key), F.col("estimate").cast("bigint").alias("users_estimate")))
+    sums = df.groupBy(F.col(key).cast("string").alias(key)).agg(
+        F.coalesce(F.sum(F.col(weight).cast("bigint")), F.lit(0)).alias("users_estimate"))
+    total = sums.select(F.sum("users_estimate")).scalar()
+    return sums.where((F.col("users_estimate") > 0) & (F.col("users_estimate") >= F.lit(share) * total))
 
 
 def duration_quantiles(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:

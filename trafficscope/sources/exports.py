@@ -111,29 +111,21 @@ def split_csv_fields(record: Column) -> Column:
         F.regexp_extract(f, _QUOTED_FIELD, 2))).otherwise(f))
 
 
-def _quoted_before(window, from_outside: Column, from_inside: Column) -> tuple[Column, Column]:
-    """Whether a row starts inside quotes, if the first row of its window starts outside or inside them.
+def _with_quote_state(rows: DataFrame, window) -> DataFrame:
+    """`rows` plus `_s0` and `_s1`: does the row start inside quotes if its window starts outside, or inside, them?
 
-    The arguments say how each row ends from either start.  The last earlier
-    row that ends the same way from both starts settles the state; rows that
-    swap it since then flip it.
+    `_o` and `_i` say whether each row ends inside quotes from either start.
+    The last earlier row that ends the same way from both settles the state;
+    rows that swap it since then flip it.
     """
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     upto = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swaps = (from_outside & ~from_inside).cast("int")
-    settled = F.when(from_outside == from_inside, F.struct(
-        from_outside.cast("int").alias("state"), F.sum(swaps).over(upto).alias("swaps")))
-    return settled, F.coalesce(F.sum(swaps).over(before), F.lit(0))
-
-
-def _with_quote_state(rows: DataFrame, window) -> DataFrame:
-    """`rows` (with `_o`, `_i`: ends inside quotes from outside, from inside) plus `_s0` and `_s1`, their own starts."""
-    settled, swapped = _quoted_before(window, F.col("_o"), F.col("_i"))
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_settled", settled).withColumn("_swapped", swapped)
-    last = F.last("_settled", ignorenulls=True).over(before)
-    rows = rows.withColumn("_last", last)
-    known = (F.col("_last.state") + F.col("_swapped") - F.col("_last.swaps")) % 2 == 1
+    swaps = (F.col("_o") & ~F.col("_i")).cast("int")
+    rows = rows.withColumn("_settled", F.when(F.col("_o") == F.col("_i"), F.struct(
+        F.col("_o").cast("int").alias("state"), F.sum(swaps).over(upto).alias("swaps"))))
+    rows = (rows.withColumn("_last", F.last("_settled", ignorenulls=True).over(before))
+            .withColumn("_swapped", F.coalesce(F.sum(swaps).over(before), F.lit(0))))
+    known = (F.col("_last.state") + F.col("_swapped") - F.col("_last.swaps")) % 2 != 0
     free = F.col("_swapped") % 2 == 1
     return (rows.withColumn("_s0", F.coalesce(known, free)).withColumn("_s1", F.coalesce(known, ~free))
             .drop("_settled", "_swapped", "_last"))
