@@ -41,7 +41,10 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with every credential in their texts replaced by a mark."""
-    return secret_scan.redact_secrets(docs)
+    redacted = secret_scan.redact_secrets(docs)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return redacted
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
