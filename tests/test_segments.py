@@ -135,3 +135,32 @@ def test_later_pages_go_to_the_nearest_fitted_segment(spark, data_dir):
         assert got["segment_label"] == label_of[got["segment_rank"]]
         assert got["seen_in_fit"] == (r["page_title"] in seen)
     assert len(assigned) == scaled.count()
+
+
+def test_pages_that_are_alike_still_fill_every_group(spark):
+    # Made-up features: eight pages with two distinct vectors, then all alike.
+    for values in ([1.0, 5.0], [3.0]):
+        pages = spark.createDataFrame([(f"page {i}", values[i % len(values)], 0.0) for i in range(8)],
+                                      "page_title string, a double, b double")
+        vectors, count = seg.page_vectors(pages, ["a", "b"])
+        fit = seg.fit_segments(vectors, seg.default_k(count), starts=2)
+        rows = seg.fill_groups(seg.assign_segments(fit, vectors), fit.k).join(pages, "page_title").collect()
+        assert len(rows) == 8 and len({r["segment"] for r in rows}) == 4
+        assert all(len({r["a"] for r in rows if r["segment"] == s}) == 1 for s in {r["segment"] for r in rows})
+
+
+def test_segments_on_chosen_metrics_rank_by_pages(spark, data_dir):
+    rows = sj.chosen_metric_segments(spark, os.path.join(data_dir, "sf0.001")).collect()
+    pages = [sum(r["segment_rank"] == rank for r in rows) for rank in range(1, 5)]
+    assert pages == sorted(pages, reverse=True) and min(pages) > 0 and sum(pages) == len(rows)
+    assert all((r["x"], r["y"], r["size"]) == (r["average_session_duration"], r["bounce_rate"],
+                                              r["average_session_duration"]) for r in rows)
+
+
+def test_stability_is_the_share_of_pages_that_keep_their_rank(spark, data_dir):
+    rows = sj.segment_stability(spark, os.path.join(data_dir, "sf0.001")).collect()
+    both = [r for r in rows if r["first_rank"] and r["second_rank"]]
+    assert len({r["page_title"] for r in rows}) == len(rows) and both
+    assert all(r["kept"] == (r["first_rank"] == r["second_rank"]) for r in both)
+    assert {r["stability"] for r in rows} == {sum(r["kept"] for r in both) / len(both)}
+    assert all(r["kept"] is None for r in rows if r not in both)

@@ -18,6 +18,8 @@ CASES = {
     "traffic_trend": (tr.traffic_trend, ref.TRAFFIC_TREND_SQL, True),
     "device_mix": (tr.device_mix, ref.DEVICE_MIX_SQL, True),
     "channel_mix": (tr.channel_mix, ref.CHANNEL_MIX_SQL, True),
+    "page_movers": (tr.page_movers, ref.PAGE_MOVERS_SQL, False),
+    "dashboard_cube": (tr.dashboard_cube, ref.DASHBOARD_CUBE_SQL, False),
     "top_pages": (tr.top_pages, ref.TOP_PAGES_SQL, True),
     "top_countries": (tr.top_countries, ref.TOP_COUNTRIES_SQL, True),
     "leading_page": (tr.leading_page, ref.LEADING_PAGE_SQL, False),

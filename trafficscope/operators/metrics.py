@@ -215,3 +215,51 @@ def preview_rows(df: DataFrame, n: int = PREVIEW_ROWS,
     top = df.orderBy(*order).limit(n)
     return (top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("row_no", *df.columns).orderBy("row_no"))
+
+
+def page_movers(df: DataFrame, first: tuple, second: tuple, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Pages with the largest rise and the largest fall in users from one period to another.
+
+    Periods are (first day, last day).  At most n pages go each way, ties by
+    title; a page that is absent from a period has no users there.
+    """
+    def users(period: tuple) -> Column:
+        return sum0(F.when(F.col("day").between(*period), F.col("active_users")))
+
+    pages = (df.where(F.col("day").between(*first) | F.col("day").between(*second)).groupBy("page_title")
+             .agg(users(first).alias("first_users"), users(second).alias("second_users"))
+             .withColumn("change", F.col("second_users") - F.col("first_users")))
+    title = F.asc_nulls_last("page_title")
+    up = pages.where("change > 0").orderBy(F.desc("change"), title).limit(n).withColumn("direction", F.lit("up"))
+    down = pages.where("change < 0").orderBy("change", title).limit(n).withColumn("direction", F.lit("down"))
+    # At most 2n rows reach the window.
+    place = F.row_number().over(Window.partitionBy("direction").orderBy(F.desc(F.abs("change")), title))
+    return up.unionByName(down).select("direction", place.cast("int").alias("position"), "page_title", "first_users",
+                                       "second_users", "change")
+
+
+CUBE_DIMENSIONS = ("month", "device", "country", "channel")
+
+
+def dashboard_cube(df: DataFrame) -> DataFrame:
+    """Headline figures for every combination of month, device, country and channel, and for all subtotals.
+
+    A dimension that is summed over is null; `all_countries` and
+    `all_channels` tell this from an unknown country or channel.  Rows are
+    first reduced to one per combination and title, so that only those are
+    multiplied by the sixteen subtotals, and titles are counted without
+    sending every row to each of them.
+    """
+    sums = ("rows", "users", "sessions", "events")
+    cells = (df.withColumn("month", F.trunc("day", "month")).withColumnRenamed("device_category", "device")
+             .groupBy(*CUBE_DIMENSIONS, "page_title")
+             .agg(F.count("*").alias("rows"), sum0(F.col("active_users")).alias("users"),
+                  sum0(F.col("sessions")).alias("sessions"), sum0(F.col("event_count")).alias("events")))
+    subsets = [[F.col(d) for i, d in enumerate(CUBE_DIMENSIONS) if chosen >> i & 1] + [F.col("page_title")]
+               for chosen in range(1 << len(CUBE_DIMENSIONS))]
+    titles = cells.groupingSets(subsets, *CUBE_DIMENSIONS, "page_title").agg(
+        *[F.grouping(d).alias(f"_all_{d}") for d in CUBE_DIMENSIONS], *[F.sum(c).alias(c) for c in sums])
+    return (titles.groupBy(*CUBE_DIMENSIONS, *[f"_all_{d}" for d in CUBE_DIMENSIONS])
+            .agg(*[F.sum(c).alias(c) for c in sums], F.count("page_title").alias("titles"))
+            .select(*CUBE_DIMENSIONS, (F.col("_all_country") == 1).alias("all_countries"),
+                    (F.col("_all_channel") == 1).alias("all_channels"), *sums, "titles"))

@@ -71,12 +71,18 @@ def default_k(pages: int, requested: int = DEFAULT_SEGMENTS) -> int:
     return max(2, min(requested, MAX_SEGMENTS, pages))
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, init_mode: str):
+def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, init_mode: str,
+             **settings):
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode=init_mode,
-                   featuresCol="features", predictionCol="segment").fit(vectors)
+                   featuresCol="features", predictionCol="segment", **settings).fit(vectors)
     return model, float(model.summary.trainingCost), seed
 
 
+def _distinct_vectors(vectors: DataFrame, most: int) -> int:
+    """Number of distinct feature vectors, counted up to `most`."""
+    return vectors.select("features").distinct().limit(most).count()
+
+
 def _groups_used(model: KMeansModel) -> int:
     """Number of non-empty groups of a fitted model (one small job)."""
     return sum(1 for s in model.summary.clusterSizes if s > 0)
@@ -103,11 +109,22 @@ def fit_segments(vectors: DataFrame, k: int, starts: int = KMEANS_STARTS,
 
     Each start is a full MLlib fit: seeding, then Lloyd iterations to a fixed
     point (tol=0), so every page ends nearest its own group's mean.  The
-    lowest cost wins, ties by seed.
+    lowest cost wins, ties by seed.  If no start fills k groups, because many
+    pages share their features, the distinct vectors are fitted instead.
+    With fewer than k of them the model has one group for each; `fill_groups`
+    then splits pages that are alike.
     """
     jobs = [(mode, seed + i) for mode in SEEDINGS for i in range(starts)]
+    groups = _distinct_vectors(vectors, k)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        best = _best_full(pool.map(lambda j: _fit_one(vectors, k, j[1], max_iter, j[0]), jobs), k)
+        best = None
+        if groups == k:
+            best = _best_full(pool.map(lambda j: _fit_one(vectors, k, j[1], max_iter, j[0]), jobs), k)
+        if best is None:
+            points = stage(vectors.groupBy("features").agg(F.count("*").cast("double").alias("pages")))
+            # MLlib's other solver needs at least two centres.
+            best = _best_full(pool.map(lambda j: _fit_one(points, max(groups, 2), j[1], max_iter, j[0],
+                                                          weightCol="pages", solver="row"), jobs), groups)
     if best is None:
         raise ValueError(f"k-means could not form {k} non-empty segments")
     model, cost, best_seed = best
@@ -120,6 +137,25 @@ def assign_segments(fit: SegmentFit, vectors: DataFrame,
     return fit.model.transform(vectors).select(title_col, F.col("segment").cast("int"))
 
 
+def fill_groups(assigned: DataFrame, k: int, title_col: str = "page_title") -> DataFrame:
+    """(title, segment) with k groups, where k-means found fewer because pages are alike.
+
+    Each missing group takes one page, in title order, from a group that
+    keeps another.  Only pages with equal features share a group then, so no
+    page gets further from its group's mean.
+    """
+    firsts = assigned.groupBy("segment").agg(F.min(title_col).alias("_first"))
+    groups = firsts.count()
+    if groups >= k:
+        return assigned
+    spare = (assigned.join(F.broadcast(firsts), "segment").where(~F.col(title_col).eqNullSafe(F.col("_first")))
+             .orderBy(F.asc_nulls_last(title_col)).limit(k - groups).select(title_col))
+    moved = spare.select(F.col(title_col).alias("_title"), (
+        F.row_number().over(Window.orderBy(F.asc_nulls_last(title_col))) + MAX_SEGMENTS).alias("_segment"))
+    return assigned.join(F.broadcast(moved), F.col(title_col).eqNullSafe(F.col("_title")), "left").select(
+        *[c for c in assigned.columns if c != "segment"], F.coalesce("_segment", "segment").alias("segment"))
+
+
 def rank_segments(assigned: DataFrame, users: DataFrame | None = None,
                   title_col: str = "page_title", group_cols=(),
                   by_users: bool = True) -> DataFrame:
@@ -180,12 +216,17 @@ def segment_profile(labelled_pages: DataFrame, size_col: str = "active_users",
 
 def segment_costs(vectors: DataFrame, ks, starts: int = KMEANS_STARTS,
                   seed: int = KMEANS_SEED, parallelism: int = 8) -> list[tuple[int, float]]:
-    """Lowest k-means cost for each k (all starts of all k share one thread pool)."""
+    """Lowest k-means cost for each k (all starts of all k share one thread pool).
+
+    Beyond the number of distinct vectors every page lies on its group's mean, so the cost is 0.
+    """
+    distinct = _distinct_vectors(vectors, max(ks))
+    alike, ks = [k for k in ks if k > distinct], [k for k in ks if k <= distinct]
     jobs = [(k, mode, seed + i) for k in ks for mode in SEEDINGS for i in range(starts)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         runs = list(pool.map(lambda j: (j[0],) + _fit_one(vectors, j[0], j[2], 300, j[1]),
                              jobs))
-    best: dict[int, float] = {}
+    best: dict[int, float] = dict.fromkeys(alike, 0.0)
     for k in ks:
         full = _best_full([r[1:] for r in runs if r[0] == k], k)
         best[k] = full[1] if full is not None else min(r[2] for r in runs if r[0] == k)
@@ -214,13 +255,14 @@ def grouped_page_vectors(scaled: DataFrame, group_col: str, features=DEFAULT_FEA
 def fit_segments_many(tasks: dict, starts: int = KMEANS_STARTS, seed: int = KMEANS_SEED,
                       max_iter: int = 300, parallelism: int = 8) -> dict:
     """Best fit per cohort for {key: (vectors, k)}; all starts share one pool."""
-    jobs = [(key, vec, k, mode, seed + i) for key, (vec, k) in tasks.items()
+    varied = {key: (vec, k) for key, (vec, k) in tasks.items() if _distinct_vectors(vec, k) == k}
+    jobs = [(key, vec, k, mode, seed + i) for key, (vec, k) in varied.items()
             for mode in SEEDINGS for i in range(starts)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         runs = list(pool.map(lambda j: (j[0],) + _fit_one(j[1], j[2], j[4], max_iter, j[3]),
                              jobs))
     best = {}
-    for key, (_, k) in tasks.items():
+    for key, (_, k) in varied.items():
         full = _best_full([r[1:] for r in runs if r[0] == key], k)
         if full is not None:
             best[key] = SegmentFit(model=full[0], cost=full[1], k=k, seed=full[2])

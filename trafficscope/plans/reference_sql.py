@@ -90,6 +90,30 @@ SELECT CAST(rank AS INTEGER) AS rank, page_title, users FROM (
 WHERE rank <= 15 ORDER BY rank
 """
 
+PAGE_MOVERS_SQL = TRAFFIC_PRELUDE + f"""
+, pages AS (
+  SELECT page_title,
+         {_sum("CASE WHEN day BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' THEN active_users END")} AS first_users,
+         {_sum("CASE WHEN day BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' THEN active_users END")} AS second_users
+  FROM kept GROUP BY page_title
+)
+SELECT direction, CAST(position AS INTEGER) AS position, page_title, first_users, second_users, change FROM (
+  SELECT *, row_number() OVER (PARTITION BY direction ORDER BY abs(change) DESC, page_title ASC NULLS LAST) AS position
+  FROM (SELECT *, second_users - first_users AS change,
+               CASE WHEN second_users > first_users THEN 'up' ELSE 'down' END AS direction
+        FROM pages WHERE second_users <> first_users))
+WHERE position <= 15
+"""
+
+DASHBOARD_CUBE_SQL = TRAFFIC_PRELUDE + f"""
+SELECT month, device, country, channel, GROUPING(country) = 1 AS all_countries, GROUPING(channel) = 1 AS all_channels,
+       COUNT(*) AS rows, {_sum('active_users')} AS users, {_sum('sessions')} AS sessions,
+       {_sum('event_count')} AS events, COUNT(DISTINCT page_title) AS titles
+FROM (SELECT CAST(date_trunc('month', day) AS DATE) AS month, device_ AS device, country, channel, active_users,
+             sessions, event_count, page_title FROM kept)
+GROUP BY CUBE (month, device, country, channel)
+"""
+
 TOP_COUNTRIES_SQL = TRAFFIC_PRELUDE + f"""
 SELECT CAST(rank AS INTEGER) AS rank, country, users FROM (
   SELECT country, users,

@@ -93,7 +93,7 @@ def saved_view_segments(spark, base_dir, starts: int = KMEANS_STARTS, seed: int
         return spark.createDataFrame([], schema)
     fits = seg.fit_segments_many(tasks, starts=starts, seed=seed)
     assigned = reduce(DataFrame.unionByName, [
-        seg.assign_segments(fits[view_id], tasks[view_id][0].select("view_id", "page_title", "features"))
+        seg.fill_groups(seg.assign_segments(fits[view_id], tasks[view_id][0]), tasks[view_id][1])
         .withColumn("view_id", F.lit(view_id).cast("bigint"))
         for view_id in sorted(tasks)])
     users = features.select("view_id", "page_title", "active_users")

@@ -18,6 +18,8 @@ from trafficscope.constants import DEFAULT_COHORT_PHRASE, DEFAULT_SEGMENTS, KMEA
 from trafficscope.operators import features as feat
 from trafficscope.operators import segments as seg
 from trafficscope.operators.filters import filter_cohort
+from trafficscope.operators.staging import stage
+from trafficscope.plans import traffic_reports as tr
 from trafficscope.plans.tables import read_table
 from trafficscope.plans.traffic_reports import filtered_traffic
 from trafficscope.sources.sinks import output_folder, write_csv
@@ -77,19 +79,24 @@ def standardize_features(spark, base_dir):
 
 
 class CohortSegments:
-    """One k-means segmentation of a cohort and the tables derived from it."""
+    """One k-means segmentation of a cohort and the tables derived from it.
+
+    Pages are compared by the sums of `metrics` and by the ratios that these
+    allow.  Segments rank by users, or by page count if users are not among them.
+    """
 
     def __init__(self, rows: DataFrame, segment_names: DataFrame,
                  k: int = DEFAULT_SEGMENTS, starts: int = KMEANS_STARTS,
-                 seed: int = KMEANS_SEED):
-        self.features = feat.cohort_features(rows)
-        scaled = feat.scaled_features(self.features, FEATURES)
-        self.vectors, pages = seg.page_vectors(scaled, FEATURES)
+                 seed: int = KMEANS_SEED, metrics=feat.DEFAULT_FEATURE_METRICS):
+        self.features = feat.cohort_features(rows, metrics)
+        names = [c for c in self.features.columns if c != "page_title"]
+        scaled = feat.scaled_features(self.features, names)
+        self.vectors, pages = seg.page_vectors(scaled, names)
         self.k = seg.default_k(pages, k)
         self.fit = seg.fit_segments(self.vectors, self.k, starts=starts, seed=seed)
-        assigned = seg.assign_segments(self.fit, self.vectors)
+        assigned = seg.fill_groups(seg.assign_segments(self.fit, self.vectors), self.k)
         self.ranks = seg.rank_segments(
-            assigned, self.features.select("page_title", "active_users"))
+            assigned, self.features.select("page_title", "active_users") if "active_users" in names else None)
         ranked = assigned.join(F.broadcast(self.ranks.select("segment", "segment_rank")),
                                on="segment", how="inner")
         self.pages = seg.attach_labels(
@@ -191,6 +198,47 @@ def segment_count_costs(spark, base_dir, starts: int = KMEANS_STARTS):
     return spark.createDataFrame([(int(k), float(c)) for k, c in costs], "k int, cost double")
 
 
+#: Measures of engagement, which say nothing about a page's audience size.
+ENGAGEMENT_METRICS = ("average_session_duration", "bounce_rate", "exits", "returning_users")
+
+
+def chosen_metric_segments(spark, base_dir, metrics=ENGAGEMENT_METRICS, k: int = DEFAULT_SEGMENTS):
+    """Cohort pages segmented on chosen metrics, with the axes and size of their scatter plot.
+
+    A metric without any value in the cohort is left out and its column is
+    null; fewer than two that remain fail the job.  The plot shows sessions
+    against views per session, sized by users; where one of these was not
+    chosen, the first or second metric takes its place.
+    """
+    rows = cohort_rows(spark, base_dir)
+    usable = [r["metric"] for r in feat.usable_metrics(rows, metrics).where("usable").orderBy("position").collect()]
+    segments = CohortSegments(rows, read_table(spark, base_dir, "segment_names"), k=k, metrics=usable)
+
+    def chosen(name: str, instead: int):
+        return F.col(name if name in usable else usable[instead])
+
+    return segments.pages.select(
+        "page_title", "segment_rank", "segment_label",
+        *[(F.col(m) if m in usable else F.lit(None).cast("double")).alias(m) for m in metrics],
+        chosen("sessions", 0).alias("x"), chosen("views_per_session", 1).alias("y"),
+        chosen("active_users", 0).alias("size"))
+
+
+def segment_stability(spark, base_dir, first=tr.FIRST_PERIOD, second=tr.SECOND_PERIOD, k: int = DEFAULT_SEGMENTS):
+    """Each page's segment rank in two periods, and the share of pages that kept it.
+
+    Each period is segmented on its own rows.  A page outside a period's
+    cohort has no rank there and does not count towards the share.
+    """
+    rows, names = cohort_rows(spark, base_dir), read_table(spark, base_dir, "segment_names")
+    before, after = (
+        CohortSegments(rows.where(F.col("day").between(*period)), names, k=k).cluster_pages()
+        .withColumnRenamed("segment_rank", column)
+        for period, column in ((first, "first_rank"), (second, "second_rank")))
+    pages = stage(before.join(after, "page_title", "full").withColumn("kept", F.col("first_rank") == F.col("second_rank")))
+    return pages.withColumn("stability", pages.select(F.avg(F.col("kept").cast("int"))).scalar())
+
+
 # Day that splits the fitted period from the assigned one.
 ASSIGN_SPLIT_DAY = dt.date(2025, 4, 1)
 

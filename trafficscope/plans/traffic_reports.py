@@ -101,6 +101,21 @@ def top_pages_by_country(spark, base_dir):
     return metrics.top_pages_by_country(filtered_traffic(spark, base_dir))
 
 
+#: The two quarters that period comparisons look at, days inclusive.
+FIRST_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 3, 31))
+SECOND_PERIOD = (dt.date(2025, 4, 1), dt.date(2025, 6, 30))
+
+
+def page_movers(spark, base_dir, first=FIRST_PERIOD, second=SECOND_PERIOD):
+    """The fifteen pages whose users rose most between two periods, and the fifteen that fell most."""
+    return metrics.page_movers(filtered_traffic(spark, base_dir), first, second)
+
+
+def dashboard_cube(spark, base_dir):
+    """Headline figures for every choice of month, device, country and channel."""
+    return metrics.dashboard_cube(filtered_traffic(spark, base_dir))
+
+
 def date_bounds(spark, base_dir):
     """First and last day of the whole unfiltered table."""
     return metrics.date_bounds(filters.with_day(page_traffic(spark, base_dir)))
