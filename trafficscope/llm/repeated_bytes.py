@@ -223,7 +223,17 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def solve() -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
-        owners = first_owners(table.column(3).to_pylist(), table.column(2).to_numpy())
+        anchor, first = table.column(0).to_numpy(), table.column(2).to_numpy()
+        strings = table.column(3).to_pylist()
+        # Equal strings have the same anchor, so a piece that is alone with its anchor has nothing to be merged with.
+        same = anchor[1:] == anchor[:-1]
+        company = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+        owners = [None if met else np.full(len(string) - MATCH + 1, owner)
+                  for met, string, owner in zip(company.tolist(), strings, first.tolist())]
+        met = np.flatnonzero(company)
+        if len(met):
+            for place, found in zip(met.tolist(), first_owners([strings[i] for i in met.tolist()], first[met])):
+                owners[place] = found
         return pa.RecordBatch.from_arrays([table.column(0).combine_chunks(), table.column(1).combine_chunks(),
                                            pa.array(owners, pa.list_(pa.int64()))], ["anchor", "piece", "owners"])
 
