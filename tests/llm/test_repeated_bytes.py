@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -56,6 +57,26 @@ def test_small_texts(spark):
     assert r.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_not_merged_in_one_task(spark, monkeypatch):
+    merge, most = r._merge, 1500
+
+    def watched(batches):
+        def counted():
+            met = Counter()
+            for batch in batches:
+                met.update(batch.column(0).to_pylist())
+                assert max(met.values(), default=0) < most, "too many pieces share an anchor"
+                yield batch
+        return merge(counted())
+
+    monkeypatch.setattr(r, "_merge", watched)
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(40))
+    passage = word() + word()
+    docs = documents(spark, [f"{word()} {passage} {word()}" for _ in range(2000)]).select("doc_id", "text")
+    check([tuple(x) for x in docs.orderBy("doc_id").collect()], r.remove_repeats(docs))
+
+
 def test_table(spark, data_dir):
     docs = read_table(spark, os.path.join(data_dir, "sf0.001"), "documents").select("doc_id", "text")
     check([tuple(x) for x in docs.collect()], r.remove_repeats(docs))

@@ -7,6 +7,10 @@ texts travel.  A task builds the Burrows-Wheeler transform of each shard of
 its stretches and merges the transforms by refining their interleaving: each
 round sorts all suffixes by one more byte, using nothing but the transforms.
 After `MATCH` rounds the blocks that never split are the repeated strings.
+
+At the edges of a passage that many texts share, as many different stretches
+have one hash.  Such a crowd is not merged in one task: its strings are told
+apart one by one, by an aggregate that spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ MATCH = 50
 _ANCHOR = 24
 _STARTS = 64
 _TASK_BYTES = 1 << 20
+#: Pieces with one anchor that a task merges at most.
+_CROWD = 1 << 10
 _SHARDS = 4
 _BASE = int(w._BASE)
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -293,6 +299,23 @@ def _keys(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         "_text", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))))
 
 
+def _distinct_pieces(found: DataFrame) -> DataFrame:
+    return found.groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.first("bytes").alias("bytes"))
+
+
+def _crowd_owners(found: DataFrame) -> DataFrame:
+    """What `_merge` finds, for pieces of which any number may share an anchor."""
+    string = F.expr(f"transform(sequence(1, octet_length(bytes) - {MATCH - 1}), "
+                    f"i -> unhex(md5(substring(bytes, i, {MATCH}))))")
+    strings = _distinct_pieces(found).select("anchor", "piece", "first", F.posexplode(string).alias("place", "string"))
+    # Written, so that a string in very many pieces can be split over tasks in the join.
+    least = written(strings.groupBy("string").agg(F.min("first").alias("least"), F.count("*").alias("pieces"))
+                    .where("pieces > 1").drop("pieces"))
+    owner = F.struct("place", F.coalesce("least", "first").alias("owner"))
+    return (strings.join(least, "string", "left").groupBy("anchor", "piece")
+            .agg(F.array_sort(F.collect_list(owner))["owner"].alias("owners")))
+
+
 def shorten_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """What is left of each distinct text of `docs`, as its document with the smallest id keeps it.
 
@@ -311,9 +334,11 @@ def shorten_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
               .join(long.select("row", "text_id"), "row").drop("row"))
     found = written(long.join(shared, "text_id").select("text_id", "first", "text", "anchors")
                     .mapInArrow(_cut, _PIECES))
-    distinct = found.groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.first("bytes").alias("bytes"))
-    owners = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_merge, "anchor bigint, piece bigint, owners array<bigint>"))
+    crowded = written(found.groupBy("anchor").count().where(F.col("count") > _CROWD).select("anchor"))
+    owners = (_distinct_pieces(found.join(crowded, "anchor", "left_anti"))
+              .repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(_merge, "anchor bigint, piece bigint, owners array<bigint>")
+              .unionByName(_crowd_owners(found.join(crowded, "anchor", "left_semi"))))
     mask = F.expr("aggregate(transform(owners, (o, i) -> if(o < first, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
     masks = (found.select("text_id", "first", "anchor", "piece").join(owners, ["anchor", "piece"])
              .select("text_id", "piece", mask.alias("mask")).where("mask != 0")
