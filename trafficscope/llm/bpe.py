@@ -10,15 +10,25 @@ without white space is one piece) takes n log n steps.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Pieces kept per Python worker before the store starts afresh.
-KEPT_PIECES = 300_000
+from trafficscope.llm.words import slices
+
+#: Pieces that a task remembers before its store starts afresh; longer pieces than this many characters empty it too.
+KEPT_PIECES = 200_000
+LONG_PIECE = 256
+
+#: Pieces whose trees advance together, and the deepest such trees (of 2^6 leaves).
+SIDE_BY_SIDE = 2_048
+SIDE_BY_SIDE_DEPTH = 6
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -50,6 +60,21 @@ class Vocabulary:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges.setdefault(ids[left] << 32 | ids[right], rank << 32 | ids[left + right])
+        # The same as arrays: pairs in order, the rank of each, and the merged id by rank.
+        self.pairs = np.array(sorted(self.merges))
+        found = np.array([self.merges[pair] for pair in self.pairs.tolist()])
+        self.pair_ranks = found >> 32
+        self.merged = np.zeros(self.pair_ranks.max() + 1, np.int64)
+        self.merged[self.pair_ranks] = found & 0xFFFFFFFF
+        specials = sorted(self.special, key=len, reverse=True)
+        self.split = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
+
+    def pieces(self, text: str) -> list[str]:
+        """The strings of `text` that merge on their own; special tokens are pieces of their own."""
+        if not self.split or not self.split.search(text):
+            return _PIECES.findall(text)
+        return [piece for k, part in enumerate(self.split.split(text))
+                for piece in ([part] if k % 2 else _PIECES.findall(part))]
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -100,47 +125,93 @@ class Vocabulary:
         return [i for i in ids if i >= 0]
 
 
-class Encoder:
-    """Encodes and decodes texts, remembering the ids of pieces met before."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.known = vocabulary, {}
-        specials = sorted(vocabulary.special, key=len, reverse=True)
-        self.split = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids; the text of a special token becomes that token."""
-        out, known = [], self.known
-        for k, part in enumerate(self.split.split(text) if self.split else [text]):
-            if k % 2:
-                out.append(self.vocabulary.special[part])
+    def merge_all(self, pieces: list[bytes]) -> list[list[int]]:
+        """Token ids of many pieces, whose segment trees advance side by side; very long ones merge alone."""
+        out: list[list[int]] = [[]] * len(pieces)
+        by_size: dict[int, list[int]] = {}
+        for k, piece in enumerate(pieces):
+            by_size.setdefault(max(len(piece) - 2, 0).bit_length(), []).append(k)
+        for depth, members in by_size.items():
+            if depth > SIDE_BY_SIDE_DEPTH:
+                for k in members:
+                    out[k] = self.merge(pieces[k])
                 continue
-            for match in _PIECES.finditer(part):
-                piece = match[0]
-                ids = known.get(piece)
-                if ids is None:
-                    ids = tuple(self.vocabulary.merge(piece.encode()))
-                    if len(piece) <= 64:
-                        if len(known) >= KEPT_PIECES:
-                            known.clear()
-                        known[piece] = ids
-                out += ids
+            for first in range(0, len(members), SIDE_BY_SIDE):
+                part = members[first:first + SIDE_BY_SIDE]
+                for k, ids in zip(part, self._merge_trees([pieces[k] for k in part], 1 << depth)):
+                    out[k] = ids
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.vocabulary.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def _ranked(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Leaf values (rank << 32 | position) of pairs that merge, `_NONE` for others; id -1 merges with nothing."""
+        keys = left << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == keys, self.pair_ranks[found] << 32 | at, _NONE)
+
+    def _merge_trees(self, pieces: list[bytes], size: int) -> list[list[int]]:
+        """Token ids of pieces of at most `size` + 1 bytes: one tree per column, the same steps as in `merge`."""
+        count, lengths = len(pieces), np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data = np.frombuffer(b"".join(piece.ljust(size + 2, b"\0") for piece in pieces), np.uint8)
+        places = np.arange(size + 2)[:, None]
+        ids = np.where(places < lengths, np.array(self.byte_ids)[data.reshape(count, size + 2).T], -1)
+        tree = np.full((2 * size, count), _NONE)
+        tree[size:] = self._ranked(ids[:size], ids[1:size + 1], places[:size])
+        for node in range(size - 1, 0, -1):
+            np.minimum(tree[2 * node], tree[2 * node + 1], out=tree[node])
+        after = np.repeat(places + 1, count, 1)
+        before = np.repeat(places - 1, count, 1)
+        live = np.arange(count)
+        while True:
+            root = tree[1, live]
+            going = root != _NONE
+            live, root = live[going], root[going]
+            if not len(live):
+                break
+            at = root & 0xFFFFFFFF
+            gone = after[at, live]
+            following = after[gone, live]
+            ids[at, live] = self.merged[root >> 32]
+            ids[gone, live] = -1
+            after[at, live] = following
+            before[following, live] = at
+            # The leaf of the pair before the merged one; where there is none, its own leaf again.
+            earlier = np.where(before[at, live] >= 0, before[at, live], at)
+            tree[size + np.minimum(gone, size - 1), live] = _NONE
+            tree[size + at, live] = self._ranked(ids[at, live], ids[following, live], at)
+            led = np.where(earlier < at, self._ranked(ids[earlier, live], ids[at, live], earlier), tree[size + at, live])
+            tree[size + earlier, live] = led
+            nodes, trees = np.concatenate([gone.clip(max=size - 1), at, earlier]) + size, np.tile(live, 3)
+            for _ in range(size.bit_length() - 1):
+                nodes >>= 1
+                tree[nodes, trees] = np.minimum(tree[2 * nodes, trees], tree[2 * nodes + 1, trees])
+        kept = ids.T >= 0
+        ends = np.cumsum(kept.sum(1)).tolist()
+        flat = ids.T[kept].tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
-_encoders: dict[int, Encoder] = {}
+class Encoder:
+    """Encodes and decodes texts; lives as long as one task and remembers the ids of short pieces."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.special = {text: [i] for text, i in vocabulary.special.items()}
+        self.known = dict(self.special)
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text; the text of a special token becomes that token."""
+        pieces = [self.vocabulary.pieces(text) for text in texts]
+        known = self.known
+        fresh = list(set().union(*pieces).difference(known))
+        known.update(zip(fresh, self.vocabulary.merge_all([piece.encode() for piece in fresh])))
+        ids = [list(chain.from_iterable(map(known.__getitem__, found))) for found in pieces]
+        if len(known) > KEPT_PIECES or any(len(piece) > LONG_PIECE for piece in fresh):
+            self.known = dict(self.special)
+        return ids
 
-def _encoder(shared: Broadcast) -> Encoder:
-    """One encoder per Python worker and vocabulary, so known pieces last across batches."""
-    if id(shared.value) not in _encoders:
-        _encoders.clear()
-        _encoders[id(shared.value)] = Encoder(shared.value)
-    return _encoders[id(shared.value)]
+    def decode(self, ids: list[int]) -> str:
+        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
+        return b"".join(map(self.vocabulary.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -155,15 +226,16 @@ def encode_bpe(docs: DataFrame, vocabulary: Broadcast, text: str = "text", outpu
     included; an existing column named `output` is replaced.
     """
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        offsets, parts = [0], []
-        for value in texts:
-            ids = encoder.encode(value.as_py() or "")
-            parts.append(pa.array(ids, pa.int32()))
-            offsets.append(offsets[-1] + len(ids))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.concat_arrays(parts) if parts else pa.array([], pa.int32()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary.value)
+        for texts in batches:
+            parts = []
+            for first, end in slices(texts):
+                ids = encoder.encode_all([text or "" for text in texts[first:end].to_pylist()])
+                offsets = np.cumsum([0, *map(len, ids)])
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, int(offsets[-1]))
+                parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return docs.withColumn(output, encode(F.col(text)))
 
@@ -171,9 +243,10 @@ def encode_bpe(docs: DataFrame, vocabulary: Broadcast, text: str = "text", outpu
 def decode_bpe(docs: DataFrame, vocabulary: Broadcast, ids: str = "ids", output: str = "text") -> DataFrame:
     """`docs` with the text of its token ids; null ids give an empty text."""
     @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        return pa.array([encoder.decode(row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [])
-                         for row in rows], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary.value)
+        for rows in batches:
+            yield pa.array([encoder.decode(row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [])
+                            for row in rows], pa.string())
 
     return docs.withColumn(output, decode(F.col(ids)))

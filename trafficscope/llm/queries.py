@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficscope.llm import bpe, decontaminate, jaccard_join, language_model, quality, secret_scan, toxicity
+from trafficscope.llm.lexical_search import search_documents
 from trafficscope.llm.personal_data import KINDS, find_personal_data, fit_spans
 from trafficscope.llm.repeated_bytes import give_to_documents, shorten_texts
+from trafficscope.llm.token_counts import count_tokens
 from trafficscope.operators.staging import stage
 from trafficscope.plans.tables import read_table
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 
+#: Texts with more tokens than this don't fit the context of the model that they are for.
+CONTEXT_TOKENS = 1024
+
 
 def hash_fold(doc_id: Column) -> Column:
     """One of five folds of the documents, by a checksum of the id's decimal text."""
@@ -62,6 +67,24 @@ def bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None
                           F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is too long for the context.
+
+    `tokenizer_dir` is that of `bpe_round_trip`.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_BPE_FILE)
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, bpe.load_vocabulary(spark, path))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by weighted terms."""
+    return search_documents(read_table(spark, base_dir, "documents").select("doc_id", "text"),
+                            read_table(spark, base_dir, "benchmark"))
+
+
 def quality_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts and the keep decision of every document."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

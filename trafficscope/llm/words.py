@@ -46,9 +46,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word; no word crosses a row."""
-    solid = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word; no word crosses a row.  `gaps` says of each byte value if it parts words."""
+    solid = ~gaps[data]
     row_start = np.zeros(len(data) + 1, bool)
     row_start[offsets] = True
     before = np.concatenate([[False], solid[:-1]]) if len(data) else solid
