@@ -11,7 +11,7 @@ import io
 
 import pytest
 
-from trafficscope.sources.exports import csv_records
+from trafficscope.sources.csv_records import csv_records
 
 TEXT = [
     'title,users,note',
@@ -24,6 +24,8 @@ TEXT = [
     'Last,1,"also',
     'split"',
     '"",0,',
+    '  ',
+    ' \t',
     'tail,2,"q ""x"" and',
     'more"',
     '"",end,',
@@ -36,7 +38,7 @@ TEXT = [
 
 
 def _expected(lines):
-    rows = [r for r in csv.reader(io.StringIO("\n".join(lines))) if r]
+    rows = [r for r in csv.reader(io.StringIO("\n".join(lines))) if len(r) > 1 or r and r[0].strip(" \t")]
     return [tuple(r) for r in rows]
 
 
@@ -50,9 +52,9 @@ def test_records_do_not_depend_on_block_size(spark, block):
 
 
 @pytest.mark.parametrize("block", [2, 3, 1 << 20])
-def test_unclosed_quote_is_text(spark, block):
+def test_unclosed_quote_marks_the_whole_file(spark, block):
     text = ["a,b", "1,2", '"x', 'y",3', '4,"open', "", "5,6", '7,""', "8,9"]
-    lines = spark.createDataFrame([(7, i, t) for i, t in enumerate(text)], "file_id long, line_no long, text string")
-    got = sorted((r["rec_idx"], tuple(r["fields"])) for r in csv_records(lines, block).collect())
-    assert got == [(1, ("a", "b")), (2, ("1", "2")), (3, ("x\ny", "3")), (4, ("4", '"open')), (5, ("5", "6")),
-                   (6, ("7", "")), (7, ("8", "9"))]
+    lines = spark.createDataFrame([(n, i, t) for n in (7, 8) for i, t in enumerate(text[:4 if n == 8 else None])],
+                                  "file_id long, line_no long, text string")
+    closed = {(r["file_id"], r["closed"]) for r in csv_records(lines, block).collect()}
+    assert closed == {(7, False), (8, True)}

@@ -41,6 +41,11 @@ def _missing(v):
     return None if v is None or v in MISSING_TOKENS else v
 
 
+def _cells(value):
+    """Cells of a sheet row; a row may have none at all."""
+    return list(value) if hasattr(value, "__len__") else []
+
+
 def brute_force(folder):
     files, lines = _tables(folder)
     listed = files[(files.folder == "exports") & files.extension.isin(["xlsx", "xls", "csv"])]
@@ -63,7 +68,8 @@ def brute_force(folder):
                 if ln == 0 and t.startswith("﻿"):
                     t = t[1:]
                 parts.append(t)
-            recs = [r for r in csv.reader(io.StringIO("\n".join(parts)), strict=False) if r]
+            recs = [r for r in csv.reader(io.StringIO("\n".join(parts)), strict=False)
+                    if len(r) > 1 or r and r[0].strip(" \t")]
             header, data = recs[0], recs[1:]
             if any(len(r) > len(header) for r in data):
                 errors.append((f.file_name, "surplus_field"))
@@ -77,12 +83,11 @@ def brute_force(folder):
                            else "unreadable_workbook"))
         else:
             for sheet in list(f.sheet_names):
-                rows = mine[(mine.sheet_name == sheet) & mine.cells.notna()].sort_values("line_no")
+                rows = mine[mine.sheet_name == sheet].sort_values("line_no")
                 head = rows[rows.line_no == 0]
-                header = list(head.cells.iloc[0]) if len(head) else []
-                data = [(int(ln), [_missing(c[i]) if c is not None and i < len(c) else None
-                                   for i in range(len(header))])
-                        for ln, c in zip(rows.line_no, rows.cells) if ln >= 1]
+                header = _cells(head.cells.iloc[0]) if len(head) else []
+                data = [(int(ln), [_missing(c[i]) if i < len(c) else None for i in range(len(header))])
+                        for ln, c in zip(rows.line_no, map(_cells, rows.cells)) if ln >= 1]
                 sources.append((f.file_id, sheet, f.file_name, header, data))
     return positions, sources, errors
 
@@ -142,7 +147,7 @@ def test_normalize_headers_and_roles(spark, folder):
     roles = {(r["file_id"], r["sheet_name"], r["role"]): r["column_name"]
              for r in ij.bind_roles(spark, base).collect()}
     for key, cols in names.items():
-        for role, col in bind_names(cols).items():
+        for role, col in bind_names(cols, excluded=()).items():
             assert roles[(key[0], key[1], role)] == col
 
 

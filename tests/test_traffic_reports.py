@@ -16,6 +16,8 @@ CASES = {
     "cohort_share": (tr.cohort_share, ref.COHORT_SHARE_SQL, False),
     "cohort_summary": (tr.cohort_summary, ref.COHORT_SUMMARY_SQL, False),
     "traffic_trend": (tr.traffic_trend, ref.TRAFFIC_TREND_SQL, True),
+    "trend_revisions": (tr.trend_revisions, ref.TREND_REVISIONS_SQL, False),
+    "missed_cohort_pages": (tr.missed_cohort_pages, ref.MISSED_COHORT_PAGES_SQL, False),
     "device_mix": (tr.device_mix, ref.DEVICE_MIX_SQL, True),
     "channel_mix": (tr.channel_mix, ref.CHANNEL_MIX_SQL, True),
     "page_movers": (tr.page_movers, ref.PAGE_MOVERS_SQL, False),

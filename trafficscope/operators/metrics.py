@@ -263,3 +263,34 @@ def dashboard_cube(df: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in sums], F.count("page_title").alias("titles"))
             .select(*CUBE_DIMENSIONS, (F.col("_all_country") == 1).alias("all_countries"),
                     (F.col("_all_channel") == 1).alias("all_channels"), *sums, "titles"))
+
+
+def trend_revisions(df: DataFrame, exported: str = "exported_at") -> DataFrame:
+    """What each day's users stood at after every day of exports, to reproduce figures published earlier.
+
+    One row per traffic day and export day that brought rows for it: those
+    `rows` and `users`, the users known by then (`users_so_far`), all that
+    ever came (`final_users`) and their ratio in percent, null without users.
+    The windows run over these sums, not over rows.
+    """
+    brought = df.groupBy("day", F.to_date(exported).alias("export_day")).agg(
+        F.count("*").alias("rows"), _users().alias("users"))
+    of_day = Window.partitionBy("day")
+    so_far = of_day.orderBy("export_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = brought.withColumns({"users_so_far": F.sum("users").over(so_far), "final_users": F.sum("users").over(of_day)})
+    return out.withColumn("known_share", F.when(F.col("final_users") > 0,
+                                                100 * F.col("users_so_far") / F.col("final_users")))
+
+
+def missed_cohort_pages(df: DataFrame, phrase: str = DEFAULT_COHORT_PHRASE) -> DataFrame:
+    """Titles that hold the cohort's phrase only if spacing and punctuation don't count, with the users they lose.
+
+    `missed_share` is their percentage of all users, null without users.
+    """
+    letters = r"[^\p{L}\p{Nd}]"
+    pages = df.groupBy("page_title").agg(F.count("*").alias("rows"), _users().alias("users"))
+    title = F.col("page_title")
+    bare = F.regexp_replace(F.lower(title), letters, "")
+    missed = ~cohort_predicate(title, phrase) & bare.contains(F.regexp_replace(F.lit(phrase.lower()), letters, ""))
+    total = df.select(_users()).scalar()
+    return pages.where(missed).withColumn("missed_share", F.when(total > 0, 100 * F.col("users") / total))

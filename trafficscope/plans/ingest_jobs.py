@@ -7,8 +7,6 @@ traffic table and the load inventory.  The other jobs expose its stages.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,10 @@ from trafficscope.functions.date_columns import parse_date_column
 from trafficscope.plans.tables import read_table
 from trafficscope.sources import exports as ex
 from trafficscope.sources.roles import bind_roles as bind_role_names
+from trafficscope.sources.conform import conformed_traffic, source_headlines
 from trafficscope.sources.roles import role_columns
-from trafficscope.sources.sinks import output_folder
+from trafficscope.sources.sinks import output_folder, scratch_tables, write_table
+from trafficscope.sources.workbooks import all_sources, read_workbook_cells
 
 
 def export_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -39,14 +39,14 @@ def discover_sources(spark, base_dir):
 def scan_csv(spark, base_dir):
     """Data fields of every loadable CSV file, long form."""
     parsed = parsed_exports(spark, base_dir)
-    return ex.scan_long(parsed.sources, parsed.records, sheets=False).select(
+    return ex.scan_long(parsed, sheets=False).select(
         "file_id", "record_no", "field_no", "header", "value")
 
 
 def scan_workbooks(spark, base_dir):
     """Data cells of every readable workbook sheet, long form."""
     parsed = parsed_exports(spark, base_dir)
-    return ex.scan_long(parsed.sources, parsed.records, sheets=True).select(
+    return ex.scan_long(parsed, sheets=True).select(
         "file_id", "sheet_name", F.col("record_no").alias("row_no"), "field_no", "header", "value")
 
 
@@ -76,25 +76,31 @@ def bind_roles(spark, base_dir):
 def union_sources(spark, base_dir):
     """All data records aligned by column name, as text, with provenance."""
     parsed = parsed_exports(spark, base_dir)
-    return ex.union_sources(parsed.sources, parsed.records)
+    return ex.union_sources(parsed)
 
 
 def coerce_numeric(spark, base_dir):
     """Numeric vote per unioned column."""
     parsed = parsed_exports(spark, base_dir)
-    vote = ex.numeric_vote(parsed.sources, parsed.records)
-    return vote.select("column_name", "total_rows", "parseable", "numeric")
+    return ex.numeric_vote(parsed).select("column_name", "total_rows", "parseable", "numeric")
 
 
-def typed_traffic(sources: DataFrame, records: DataFrame) -> DataFrame:
+def typed_traffic(parsed: ex.ExportSources) -> DataFrame:
     """Union, numeric coercion and date parsing of parsed export sources."""
-    union = ex.union_sources(sources, records)
-    vote = ex.numeric_vote(sources, records).collect()
-    typed = ex.coerce_numeric(union, vote)
+    union = ex.union_sources(parsed)
+    typed = ex.coerce_numeric(union, ex.numeric_vote(parsed).collect())
     date_col = bind_role_names(typed.columns)["date"]
     return parse_date_column(typed, date_col) if date_col else typed
 
 
+def stored(parsed: ex.ExportSources, keep) -> ex.ExportSources:
+    """`parsed` written once with `keep` (see `scratch_tables`), for jobs that read it several times."""
+    sources = keep(parsed.sources)
+    if sources.where(~F.col("failed")).isEmpty():
+        raise ValueError("export files were found but none could be loaded")
+    return ex.ExportSources(sources, keep(parsed.records))
+
+
 def ingest_traffic_exports(spark, base_dir, output_dir: str | None = None):
     """Load the whole export folder; write the typed table and the inventory.
 
@@ -104,11 +110,43 @@ def ingest_traffic_exports(spark, base_dir, output_dir: str | None = None):
     unreadable file.  Fails only when nothing loads.
     """
     output_dir = output_dir or output_folder(spark, "ingest")
-    parsed = parsed_exports(spark, base_dir)
-    if parsed.sources.where(~F.col("failed")).isEmpty():
-        raise ValueError("export files were found but none could be loaded")
-    typed_traffic(parsed.sources, parsed.records).write.mode("overwrite") \
-        .parquet(os.path.join(output_dir, "traffic"))
-    ex.load_inventory(parsed.sources).write.mode("overwrite") \
-        .parquet(os.path.join(output_dir, "inventory"))
-    return spark.read.parquet(os.path.join(output_dir, "inventory"))
+    with scratch_tables(spark) as keep:
+        parsed = stored(parsed_exports(spark, base_dir), keep)
+        write_table(typed_traffic(parsed), output_dir, "traffic")
+        return write_table(ex.load_inventory(parsed.sources), output_dir, "inventory")
+
+
+def ingested_traffic_conformed(spark, base_dir):
+    """Every data record of the export folder in the canonical traffic table, each source read on its own."""
+    return conformed_traffic(parsed_exports(spark, base_dir))
+
+
+def whole_folder(spark: SparkSession, base_dir: str) -> ex.ExportSources:
+    """All exports, and the workbooks whose cells are stored with their types."""
+    typed = read_workbook_cells(read_table(spark, base_dir, "workbook_files"), read_table(spark, base_dir, "workbook_cells"))
+    return all_sources(parsed_exports(spark, base_dir), typed)
+
+
+def folder_traffic_rows(spark, base_dir, output_dir: str | None = None):
+    """The canonical traffic table of CSV files and workbooks, with sheet dates as the spreadsheet shows them.
+
+    Writes the Parquet table `traffic/` under `output_dir` (a fresh folder
+    under the checkpoint folder by default) and returns it.  Files that can't
+    be read are left out.
+    """
+    rows = conformed_traffic(whole_folder(spark, base_dir)).drop("file_id")
+    return write_table(rows, output_dir or output_folder(spark, "folder"), "traffic")
+
+
+def tag_provenance(spark, base_dir):
+    """Every loaded record in long form, with the columns that name its file and sheet."""
+    return ex.tagged_fields(whole_folder(spark, base_dir))
+
+
+#: Columns that mean page titles and users for sure, whatever other columns come before them.
+HEADLINE_COLUMNS = {"page": ("page_title", "title"), "users": ("active_users", "total_users", "users")}
+
+
+def export_headlines(spark, base_dir):
+    """Headline figures of each export by itself, without the filters and figures that its columns don't allow."""
+    return source_headlines(parsed_exports(spark, base_dir), HEADLINE_COLUMNS)

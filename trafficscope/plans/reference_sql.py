@@ -544,3 +544,50 @@ SELECT source_file, MAX(exported_at) AS exported_at, COUNT(day) AS dated_rows,
        CASE WHEN COUNT(day) > 0 THEN (COUNT(*) FILTER (WHERE lag > 14)) / COUNT(day) END AS late_share
 FROM l GROUP BY source_file
 """
+
+TREND_REVISIONS_SQL = TRAFFIC_PRELUDE + f"""
+, brought AS (
+  SELECT day, CAST(exported_at AS DATE) AS export_day, COUNT(*) AS rows, {_sum('active_users')} AS users
+  FROM kept GROUP BY ALL
+), running AS (
+  SELECT *, CAST(SUM(users) OVER (PARTITION BY day ORDER BY export_day) AS BIGINT) AS users_so_far,
+         CAST(SUM(users) OVER (PARTITION BY day) AS BIGINT) AS final_users
+  FROM brought
+)
+SELECT *, CASE WHEN final_users > 0 THEN 100.0 * users_so_far / final_users END AS known_share FROM running
+"""
+
+MISSED_COHORT_PAGES_SQL = TRAFFIC_PRELUDE + f"""
+, pages AS (SELECT page_title, COUNT(*) AS rows, {_sum('active_users')} AS users FROM kept GROUP BY page_title)
+SELECT *, 100.0 * users / NULLIF((SELECT {_sum('active_users')} FROM kept), 0) AS missed_share
+FROM pages
+WHERE NOT contains(lower(page_title), 'rural development')
+  AND contains(regexp_replace(lower(page_title), '[^\\p{{L}}\\p{{Nd}}]', '', 'g'), 'ruraldevelopment')
+"""
+
+DAILY_REPORT_STORE_SQL = TRAFFIC_PRELUDE + """
+, sets AS (
+  SELECT day, active_users, COUNT(*) - 1 AS more
+  FROM kept
+  GROUP BY day, exported_at, traffic_date, page_title, page_path, device_category, country, channel, active_users,
+    sessions, event_count, views_per_session, average_session_duration, bounce_rate, exits, returning_users
+)
+SELECT day, COUNT(*) AS rows, CAST(SUM(more) AS BIGINT) AS copies_removed,
+       CAST(COALESCE(SUM(active_users), 0) AS BIGINT) AS users,
+       CAST(COALESCE(SUM(active_users * more), 0) AS BIGINT) AS users_removed
+FROM sets GROUP BY day
+"""
+
+# Reads every range's rows, so only for small tables.
+DATE_RANGE_HEADLINES_SQL = TRAFFIC_PRELUDE + f"""
+, days AS (SELECT DISTINCT day FROM kept), ranges AS (
+  SELECT a.day AS start_day, b.day AS end_day FROM days a JOIN days b ON a.day <= b.day
+), figures AS (
+  SELECT start_day, end_day, {_sum('active_users')} AS users, {_sum('sessions')} AS sessions,
+         {_sum('event_count')} AS events, COUNT(DISTINCT page_title) AS titles,
+         {_sum("CASE WHEN contains(lower(page_title), 'rural development') THEN active_users END")} AS cohort_users,
+         COUNT(DISTINCT CASE WHEN contains(lower(page_title), 'rural development') THEN page_title END) AS cohort_titles
+  FROM ranges JOIN kept ON day BETWEEN start_day AND end_day GROUP BY ALL
+)
+SELECT *, CASE WHEN users > 0 THEN 100.0 * cohort_users / users END AS cohort_share FROM figures
+"""

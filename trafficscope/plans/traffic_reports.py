@@ -51,6 +51,16 @@ def traffic_trend(spark, base_dir):
     return metrics.traffic_trend(filtered_traffic(spark, base_dir))
 
 
+def trend_revisions(spark, base_dir):
+    """Users of each day as they stood after every day of exports."""
+    return metrics.trend_revisions(filtered_traffic(spark, base_dir))
+
+
+def missed_cohort_pages(spark, base_dir):
+    """Pages that the default cohort misses because their titles space or punctuate its phrase differently."""
+    return metrics.missed_cohort_pages(filtered_traffic(spark, base_dir))
+
+
 def device_mix(spark, base_dir):
     """Users and share per cleaned device."""
     return metrics.device_mix(filtered_traffic(spark, base_dir))

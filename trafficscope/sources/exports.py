@@ -12,8 +12,9 @@ Every source (a CSV file or a workbook sheet) becomes rows of
 (file_id, sheet_key, record_no, fields) plus one header row per source, so
 that sources with different headers are aligned by name in a single pass
 (`map_from_arrays` of the source's column names and the record's fields).
-No step groups a whole file: CSV record boundaries come from block-wise
-running sums of quote parity, see `trafficscope.operators.sequence`.
+No step groups a whole file (see `trafficscope.sources.csv_records`), and
+nothing is stored on the way: what a report needs of a file's records, such as
+their number, is one aggregate per file.
 """
 
 from __future__ import annotations
@@ -23,29 +24,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficscope.constants import MISSING_TOKENS
+from trafficscope.constants import MISSING_TOKENS, PROVENANCE_COLUMNS
 from trafficscope.functions.numbers import PLAIN_NUMBER, is_plain_number
 from trafficscope.functions.text import normalize_name_expr, strip_ws
-from trafficscope.operators.sequence import DEFAULT_BLOCK, global_positions
-from trafficscope.operators.staging import stage
+from trafficscope.operators.sequence import global_positions
+from trafficscope.sources.csv_records import csv_records
 
 # Folder the loader reads (not its sub-folders) and the file kinds it reads,
 # in reading order.
 EXPORT_FOLDER = "exports"
 READ_ORDER = ("xlsx", "xls", "csv")
 
-# One CSV field after its separator: a quoted field with doubled quotes inside,
-# or unquoted text.  Records get a leading ',' so that every match consumes a
-# separator (an empty match would make the matcher skip a character).
-# Possessive quantifiers keep Java's regex engine from recursing per character.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-_QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"([^,]*+)\z'
-
-# Complete fields and then a quoted one that the line does not close.
-_OPENS = r'(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+'
-_OPEN_FROM_OUTSIDE = rf"^{_OPENS}\z"
-_OPEN_FROM_INSIDE = rf'^(?:[^"]++|"")*+(?:"[^,]*+,{_OPENS})?+\z'
-
 # Sheet key of CSV sources in join keys (sheet_name is null for them).
 CSV_SHEET_KEY = ""
 CSV_SHEET_LABEL = "N/A"
@@ -85,8 +74,6 @@ def listed_files(files: DataFrame, folder: str = EXPORT_FOLDER, kinds=READ_ORDER
     return listed.withColumn("file_order", F.struct(kind_rank.alias("kind"), "file_name", "file_id"))
 
 
-# ---------------------------------------------------------------- CSV records
-
 def csv_lines(listed: DataFrame, lines: DataFrame) -> DataFrame:
     """Physical lines of the listed CSV files: BOM and trailing \\r removed."""
     csv_ids = listed.where(F.col("extension") == "csv").select("file_id")
@@ -98,109 +85,6 @@ def csv_lines(listed: DataFrame, lines: DataFrame) -> DataFrame:
                     text.alias("text")))
 
 
-def split_csv_fields(record: Column) -> Column:
-    """Fields of one CSV record: comma separated, double-quote quoting.
-
-    A quote opens a field only at its start; such a field loses its outer
-    quotes, a doubled quote inside becomes one, and text after the closing
-    quote is kept.  A field whose quote never closes is plain text.
-    """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(f.rlike(_QUOTED_FIELD), F.concat(
-        F.regexp_replace(F.regexp_extract(f, _QUOTED_FIELD, 1), '""', '"'),
-        F.regexp_extract(f, _QUOTED_FIELD, 2))).otherwise(f))
-
-
-def _with_quote_state(rows: DataFrame, window) -> DataFrame:
-    """`rows` plus `_s0` and `_s1`: does the row start inside quotes if its window starts outside, or inside, them?
-
-    `_o` and `_i` say whether each row ends inside quotes from either start.
-    The last earlier row that ends the same way from both settles the state;
-    rows that swap it since then flip it.
-    """
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    upto = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swaps = (F.col("_o") & ~F.col("_i")).cast("int")
-    rows = rows.withColumn("_settled", F.when(F.col("_o") == F.col("_i"), F.struct(
-        F.col("_o").cast("int").alias("state"), F.sum(swaps).over(upto).alias("swaps"))))
-    rows = (rows.withColumn("_last", F.last("_settled", ignorenulls=True).over(before))
-            .withColumn("_swapped", F.coalesce(F.sum(swaps).over(before), F.lit(0))))
-    known = (F.col("_last.state") + F.col("_swapped") - F.col("_last.swaps")) % 2 != 0
-    free = F.col("_swapped") % 2 == 1
-    return (rows.withColumn("_s0", F.coalesce(known, free)).withColumn("_s1", F.coalesce(known, ~free))
-            .drop("_settled", "_swapped", "_last"))
-
-
-def csv_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """CSV records of each file: (file_id, rec_idx, first_line, fields), rec_idx 1 the header.
-
-    A line starts a record unless it begins inside a quoted field; blank
-    lines there are skipped.  A quote that no later line closes is plain
-    text, so the lines after it load as usual.
-
-    Lines are cut into blocks of `block` line numbers, so no task ever sees
-    more than one block of one file.  One window pass per block finds each
-    line's state and the running count of record starts for both states in
-    which the block may begin; the small table of blocks then settles which
-    it is.  Only lines of records that span several lines are grouped.
-    """
-    quoted = F.contains("text", F.lit('"'))
-    d = (lines.withColumn("_o", quoted & F.col("text").rlike(_OPEN_FROM_OUTSIDE))
-         .withColumn("_i", ~quoted | F.col("text").rlike(_OPEN_FROM_INSIDE))
-         .withColumn("_full", (F.col("text") != "").cast("int"))
-         .withColumn("_blk", F.floor(F.col("line_no") / F.lit(block))))
-    w = Window.partitionBy("file_id", "_blk").orderBy("line_no")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = _with_quote_state(d, w)
-    d = (d.withColumn("_n0", F.sum(F.when(~F.col("_s0"), F.col("_full")).otherwise(0)).over(upto))
-         .withColumn("_n1", F.sum(F.when(~F.col("_s1"), F.col("_full")).otherwise(0)).over(upto))
-         .withColumn("_lines", F.sum("_full").over(upto)))
-
-    # Per block and possible start: its end, its record starts, and its last line that opens a quote.
-    def ends(start: str) -> Column:
-        return F.max_by(F.when(F.col(start), F.col("_i")).otherwise(F.col("_o")), "line_no")
-
-    def opening(start: str, starts: str) -> Column:
-        return F.max(F.when(~F.col(start) & F.col("_o"), F.struct("line_no", F.col(starts).alias("starts"), "_lines")))
-
-    blocks = d.groupBy("file_id", "_blk").agg(
-        ends("_s0").alias("_o"), ends("_s1").alias("_i"), F.max("_n0").alias("_b0"), F.max("_n1").alias("_b1"),
-        F.max("_lines").alias("_blines"), opening("_s0", "_n0").alias("_open0"), opening("_s1", "_n1").alias("_open1"))
-    by_file = Window.partitionBy("file_id").orderBy("_blk")
-    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = _with_quote_state(blocks, by_file).withColumnRenamed("_s0", "_inside").drop("_s1")
-    pick = lambda one, two: F.when(F.col("_inside"), F.col(two)).otherwise(F.col(one))
-    blocks = (blocks.withColumn("_before", F.coalesce(F.sum(pick("_b0", "_b1")).over(earlier), F.lit(0)))
-              .withColumn("_lines_before", F.coalesce(F.sum("_blines").over(earlier), F.lit(0)))
-              .withColumn("_end", F.last(pick("_o", "_i")).over(whole))
-              .withColumn("_opening", pick("_open0", "_open1")))
-    blocks = blocks.withColumn("_opened", F.when(F.col("_opening").isNotNull(), F.struct(
-        F.col("_opening.line_no").alias("line_no"), (F.col("_before") + F.col("_opening.starts")).alias("starts"),
-        (F.col("_lines_before") + F.col("_opening._lines")).alias("lines"))))
-    blocks = blocks.select("file_id", "_blk", "_inside", "_before", "_lines_before",
-                           F.when(F.col("_end"), F.max("_opened").over(whole)).alias("_unclosed"))
-
-    d = d.join(blocks, on=["file_id", "_blk"], how="inner")
-    after = F.coalesce(F.col("line_no") > F.col("_unclosed.line_no"), F.lit(False))
-    opens = F.coalesce(F.col("line_no") == F.col("_unclosed.line_no"), F.lit(False))
-    starts = after | ~F.when(F.col("_inside"), F.col("_s1")).otherwise(F.col("_s0"))
-    number = F.when(after, F.col("_unclosed.starts") + F.col("_lines_before") + F.col("_lines")
-                    - F.col("_unclosed.lines")).otherwise(
-        F.col("_before") + F.when(F.col("_inside"), F.col("_n1")).otherwise(F.col("_n0")))
-    d = (d.withColumn("_start", starts).where(~F.col("_start") | (F.col("_full") == 1))
-         .withColumn("rec_idx", number.cast("bigint")))
-    one_line = F.col("_start") & (after | opens | ~F.col("_o"))
-    single = d.where(one_line).select("file_id", "rec_idx", F.col("line_no").alias("first_line"), "text")
-    multi = (d.where(~one_line)
-             .groupBy("file_id", "rec_idx")
-             .agg(F.min("line_no").alias("first_line"),
-                  F.array_join(F.transform(F.sort_array(F.collect_list(
-                      F.struct("line_no", "text"))), lambda x: x["text"]), "\n").alias("text")))
-    return single.unionByName(multi).select(
-        "file_id", "rec_idx", "first_line", split_csv_fields(F.col("text")).alias("fields"))
-
-
 # ---------------------------------------------------------------- sources
 
 @dataclass
@@ -210,8 +94,8 @@ class ExportSources:
     sources: one row per listed file, or per sheet of a readable workbook:
       file_id, sheet_name, sheet_key, file_name, file_order, sheet_no,
       headers (raw), names (normalised, unique), rows, failed, reason.
-    records: data records of the sources that load:
-      file_id, sheet_key, record_no, fields (padded or cut to the header).
+    records: data records as read: file_id, sheet_key, record_no, fields, and
+      `days`, the dates of date cells by field (null where there are none).
     """
 
     sources: DataFrame
@@ -235,84 +119,71 @@ def _unique_names(headers: Column) -> Column:
     return F.when(F.size(base) > 0, F.aggregate(base, F.array().cast("array<string>"), add)).otherwise(base)
 
 
-def _fit_fields(fields: Column, width: Column) -> Column:
-    """Fields cut or padded with nulls to `width`; missing tokens become null."""
-    padded = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
-                         lambda i: F.try_element_at(fields, i))
-    cut = F.when(width > 0, padded).otherwise(F.array().cast("array<string>"))
-    return F.transform(cut, lambda v: missing_to_null(v))
+def loaded_records(parsed: ExportSources) -> DataFrame:
+    """Data records of the sources that load, each with its source's columns.
+
+    Fields are cut or padded with nulls to the header; missing tokens are null.
+    """
+    src = parsed.sources.where(~F.col("failed")).select(
+        "file_id", "sheet_key", "sheet_name", "file_name", "headers", "names")
+    fields = F.transform("headers", lambda _, i: missing_to_null(F.get("fields", i)))
+    return parsed.records.join(src, on=["file_id", "sheet_key"], how="inner").withColumn("fields", fields)
 
 
 def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER) -> ExportSources:
-    """Parse every listed export file into sources and aligned data records."""
+    """Parse every listed export file into sources and data records."""
     listed = listed_files(files, folder)
     meta = listed.select("file_id", "file_name", "extension", "file_order", "sheet_names")
-
-    # CSV files: records, header, data-record stats.
-    text_lines = csv_lines(listed, lines)
-    # Parsed records feed the header, the statistics and the data branches:
-    # write them once to the checkpoint folder (a staging table) instead of
-    # re-parsing the lines for every branch.
-    records = stage(csv_records(text_lines))
-    header = records.where(F.col("rec_idx") == 1).select("file_id", F.col("fields").alias("headers"))
-    data = records.where(F.col("rec_idx") > 1)
-    stats = data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
-                                        F.max(F.size("fields")).alias("max_fields"))
-    csv_src = (meta.where(F.col("extension") == "csv")
-               .join(header, on="file_id", how="left")
-               .join(stats, on="file_id", how="left")
-               .select("file_id", F.lit(None).cast("string").alias("sheet_name"),
-                       F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "file_order",
-                       F.lit(0).alias("sheet_no"), "headers",
-                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                       F.when(F.col("headers").isNull(), F.lit("empty"))
-                        .when(F.coalesce(F.col("max_fields"), F.lit(0)) > F.size("headers"),
-                              F.lit("surplus_field")).alias("reason")))
+    no_text, no_days = F.lit(None).cast("string"), F.lit(None).cast("array<date>")
+
+    # CSV files: one small row per file says all that the reports need of its records.
+    records = csv_records(csv_lines(listed, lines))
+    is_header = F.col("rec_idx") == 1
+    stats = (records.select("file_id", "closed", F.when(is_header, F.col("fields")).alias("header"),
+                            F.when(~is_header, F.size("fields")).alias("width"))
+             .groupBy("file_id").agg(F.max("header").alias("headers"), F.count("width").alias("rows"),
+                                     F.max("width").alias("widest"), F.every("closed").alias("closed")))
+    csv_src = (meta.where(F.col("extension") == "csv").join(stats, on="file_id", how="left")
+               .select("file_id", no_text.alias("sheet_name"), F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name",
+                       "file_order", F.lit(0).alias("sheet_no"), "headers", F.coalesce("rows", F.lit(0)).alias("rows"),
+                       F.when(F.col("headers").isNull(), "empty").when(~F.col("closed"), "unclosed_quote")
+                        .when(F.col("widest") > F.size("headers"), "surplus_field").alias("reason")))
 
     # Workbooks: one source per named sheet; unreadable ones fail as a file.
-    sheet_lines = lines.where(F.col("cells").isNotNull())
-    xlsx = meta.where(F.col("extension") == "xlsx")
-    sheets = (xlsx.where(F.col("sheet_names").isNotNull())
-              .select("file_id", "file_name", "file_order",
-                      F.posexplode("sheet_names").alias("sheet_no", "sheet_name")))
-    sheet_header = sheet_lines.where(F.col("line_no") == 0).select(
-        "file_id", "sheet_name", F.col("cells").alias("headers"))
-    sheet_rows = sheet_lines.where(F.col("line_no") >= 1).groupBy("file_id", "sheet_name") \
-        .agg(F.count(F.lit(1)).alias("rows"))
-    sheet_src = (sheets.join(sheet_header, on=["file_id", "sheet_name"], how="left")
-                 .join(sheet_rows, on=["file_id", "sheet_name"], how="left")
-                 .select("file_id", "sheet_name", F.col("sheet_name").alias("sheet_key"),
-                         "file_name", "file_order", (F.col("sheet_no") + 1).alias("sheet_no"),
+    sheet_lines = lines.where(F.col("sheet_name").isNotNull())
+    sheets = (meta.where((F.col("extension") == "xlsx") & F.col("sheet_names").isNotNull())
+              .select("file_id", "file_name", "file_order", F.posexplode("sheet_names").alias("sheet_no", "sheet_name")))
+    in_sheet = (sheet_lines.select("file_id", "sheet_name", F.when(F.col("line_no") == 0, F.col("cells")).alias("header"),
+                                   (F.col("line_no") > 0).alias("is_data"))
+                .groupBy("file_id", "sheet_name").agg(F.max("header").alias("headers"),
+                                                      F.count_if("is_data").alias("rows")))
+    sheet_src = (sheets.join(in_sheet, on=["file_id", "sheet_name"], how="left")
+                 .select("file_id", "sheet_name", F.col("sheet_name").alias("sheet_key"), "file_name", "file_order",
+                         (F.col("sheet_no") + 1).alias("sheet_no"),
                          F.coalesce("headers", F.array().cast("array<string>")).alias("headers"),
-                         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                         F.lit(None).cast("string").alias("reason")))
-    bad_books = (meta.where(((F.col("extension") == "xlsx") & F.col("sheet_names").isNull())
-                            | (F.col("extension") == "xls"))
-                 .select("file_id", F.lit(None).cast("string").alias("sheet_name"),
-                         F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name", "file_order",
-                         F.lit(0).alias("sheet_no"),
-                         F.lit(None).cast("array<string>").alias("headers"),
+                         F.coalesce("rows", F.lit(0)).alias("rows"), no_text.alias("reason")))
+    bad_books = (meta.where((F.col("extension") == "xls")
+                            | (F.col("extension") == "xlsx") & F.col("sheet_names").isNull())
+                 .select("file_id", no_text.alias("sheet_name"), F.lit(CSV_SHEET_KEY).alias("sheet_key"), "file_name",
+                         "file_order", F.lit(0).alias("sheet_no"), F.lit(None).cast("array<string>").alias("headers"),
                          F.lit(0).cast("bigint").alias("rows"),
-                         F.when(F.col("extension") == "xls", F.lit("unsupported_format"))
-                          .otherwise(F.lit("unreadable_workbook")).alias("reason")))
-
-    sources = (csv_src.unionByName(sheet_src).unionByName(bad_books)
-               .withColumn("failed", F.col("reason").isNotNull())
-               .withColumn("names", F.when(~F.col("failed"), _unique_names(F.col("headers")))))
-    sources = stage(sources)
-
-    loaded = sources.where(~F.col("failed")).select(
-        "file_id", "sheet_key", F.size("headers").alias("_width"))
-    csv_data = data.select("file_id", F.lit(CSV_SHEET_KEY).alias("sheet_key"),
-                           (F.col("rec_idx") - 1).alias("record_no"), "fields")
-    sheet_data = sheet_lines.where(F.col("line_no") >= 1).select(
-        "file_id", F.col("sheet_name").alias("sheet_key"),
-        F.col("line_no").cast("bigint").alias("record_no"), F.col("cells").alias("fields"))
-    aligned = (csv_data.unionByName(sheet_data)
-               .join(loaded, on=["file_id", "sheet_key"], how="inner")
-               .select("file_id", "sheet_key", "record_no",
-                       _fit_fields(F.col("fields"), F.col("_width")).alias("fields")))
-    return ExportSources(sources=sources, records=aligned)
+                         F.when(F.col("extension") == "xls", "unsupported_format")
+                          .otherwise("unreadable_workbook").alias("reason")))
+
+    csv_data = records.where(~is_header).select(
+        "file_id", F.lit(CSV_SHEET_KEY).alias("sheet_key"), (F.col("rec_idx") - 1).alias("record_no"), "fields",
+        no_days.alias("days"))
+    sheet_data = sheet_lines.where(F.col("line_no") > 0).select(
+        "file_id", F.col("sheet_name").alias("sheet_key"), F.col("line_no").cast("bigint").alias("record_no"),
+        F.col("cells").alias("fields"), no_days.alias("days"))
+    return ExportSources(with_names(csv_src.unionByName(sheet_src).unionByName(bad_books)),
+                         csv_data.unionByName(sheet_data))
+
+
+def with_names(sources: DataFrame) -> DataFrame:
+    """`sources` with `failed` (they have a reason) and the column names of those that load."""
+    failed = F.col("reason").isNotNull()
+    return sources.withColumns({"failed": failed, "names": F.when(~failed, _unique_names(F.col("headers")))})
 
 
 # ---------------------------------------------------------------- reports
@@ -346,6 +217,7 @@ def error_message(reason: Column) -> Column:
     """Readable text for a load failure reason."""
     return (F.when(reason == "empty", F.lit("file has no lines"))
             .when(reason == "surplus_field", F.lit("a data record has more fields than the header"))
+            .when(reason == "unclosed_quote", F.lit("a quoted field never ends"))
             .when(reason == "unsupported_format", F.lit("legacy .xls workbooks are not supported"))
             .when(reason == "unreadable_workbook", F.lit("workbook could not be read"))
             .otherwise(reason))
@@ -370,11 +242,10 @@ def normalize_headers(sources: DataFrame) -> DataFrame:
                     F.col("col.header").alias("header"), F.col("col.column_name").alias("column_name")))
 
 
-def scan_long(sources: DataFrame, records: DataFrame, sheets: bool) -> DataFrame:
-    """Long form of the data records: one row per header field of each record."""
-    src = sources.where(~F.col("failed") & (F.col("sheet_name").isNotNull() == F.lit(sheets))) \
-        .select("file_id", "sheet_key", "sheet_name", "headers")
-    rows = records.join(src, on=["file_id", "sheet_key"], how="inner")
+def scan_long(parsed: ExportSources, sheets: bool) -> DataFrame:
+    """Long form of the data records of all CSV files, or all sheets: one row per header field of each record."""
+    of_kind = F.col("sheet_key") != CSV_SHEET_KEY if sheets else F.col("sheet_key") == CSV_SHEET_KEY
+    rows = loaded_records(ExportSources(parsed.sources.where(of_kind), parsed.records.where(of_kind)))
     exploded = rows.select("file_id", "sheet_name", "record_no", F.posexplode(
         F.arrays_zip(F.col("headers").alias("header"), F.col("fields").alias("value"))))
     return exploded.select("file_id", "sheet_name", "record_no",
@@ -394,54 +265,68 @@ def union_column_order(sources: DataFrame) -> list[str]:
     return [r["name"] for r in names]
 
 
-def union_sources(sources: DataFrame, records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def union_sources(parsed: ExportSources, columns: list[str] | None = None) -> DataFrame:
     """All data records aligned by column name (strings), plus provenance.
 
     Absent columns are null, repeated rows are kept, columns keep their
     first-seen order; source_file and source_sheet are added last and
     replace columns of the same name.
     """
-    columns = columns if columns is not None else union_column_order(sources)
+    columns = columns if columns is not None else union_column_order(parsed.sources)
     columns = [c for c in columns if c not in ("source_file", "source_sheet")]
-    src = sources.where(~F.col("failed")).select("file_id", "sheet_key", "names", "file_name",
-                                                  "sheet_name")
-    rows = records.join(src, on=["file_id", "sheet_key"], how="inner") \
-        .withColumn("_row", F.map_from_arrays("names", "fields"))
+    rows = loaded_records(parsed).withColumn("_row", F.map_from_arrays("names", "fields"))
     return rows.select(*[F.try_element_at("_row", F.lit(c)).alias(c) for c in columns],
                        F.col("file_name").alias("source_file"),
                        F.col("sheet_name").alias("source_sheet"))
 
 
-def numeric_vote(sources: DataFrame, records: DataFrame, threshold: float = 0.25) -> DataFrame:
+def tagged_fields(parsed: ExportSources) -> DataFrame:
+    """Long form of all data records with the columns that say where they come from.
+
+    Every record gets source_file and, in sheets, source_sheet.  A column of
+    that name is overwritten in its place, otherwise the tag follows the last
+    column; a CSV file's own source_sheet column stays as it is.
+    """
+    of_sheet = F.col("sheet_name").isNotNull()
+    tags = F.when(of_sheet, F.array(*map(F.lit, PROVENANCE_COLUMNS))).otherwise(F.array(F.lit(PROVENANCE_COLUMNS[0])))
+    rows = loaded_records(parsed).withColumn("names", F.concat("names", F.array_except(tags, "names")))
+    cells = F.transform("names", lambda name, i: F.struct(name.alias("column_name"), F.when(
+        name == PROVENANCE_COLUMNS[0], F.col("file_name")).when(
+        of_sheet & (name == PROVENANCE_COLUMNS[1]), F.col("sheet_name")).otherwise(F.get("fields", i)).alias("value")))
+    return rows.select("file_id", "sheet_name", "record_no", F.posexplode(cells).alias("place", "cell")).select(
+        "file_id", "sheet_name", "record_no", (F.col("place") + 1).alias("position"), "cell.column_name", "cell.value")
+
+
+def passes_numeric_vote(parseable: Column, non_null: Column, rows: Column, threshold: float = 0.25) -> Column:
+    """Whether a column becomes numeric: enough of all rows parse, or some do and every value does."""
+    return (parseable >= F.lit(threshold) * rows) | ((parseable > 0) & (parseable == non_null))
+
+
+def numeric_vote(parsed: ExportSources, threshold: float = 0.25) -> DataFrame:
     """Per unioned column: total rows, parseable values and whether it becomes numeric.
 
     A column becomes numeric when parseable values are at least `threshold`
     of all unioned rows (nulls and absent columns included), or when some
-    value parses and every non-null value does.  Computed in long form:
-    each record's fields are exploded with their column names and counted
-    per name, so the aggregate has a handful of keys and combines map-side.
+    value parses and every non-null value does.  One pass in long form: each
+    record's fields are exploded with their column names and counted per
+    name, so the aggregate has a handful of keys and combines map-side; the
+    first field of each record counts the record.
     """
-    src = sources.where(~F.col("failed")).select("file_id", "sheet_key", "names")
-    rows = records.join(src, on=["file_id", "sheet_key"], how="inner")
-    total = records.join(src, on=["file_id", "sheet_key"], how="left_semi") \
-        .select(F.count(F.lit(1))).scalar()
-    cells = rows.select(F.explode(F.arrays_zip(F.col("names").alias("n"),
-                                               F.col("fields").alias("v"))).alias("c"))
-    value = F.col("c.v")
-    number = strip_ws(value).try_cast("double")
-    counted = cells.groupBy(F.col("c.n").alias("column_name")).agg(
-        F.count_if(is_plain_number(value)).alias("parseable"),
-        F.count(value).alias("non_null"),
-        F.count_if(is_plain_number(value) & (number != F.floor(number))).alias("fractional"))
-    names = sources.where(~F.col("failed")).select(F.explode("names").alias("column_name")).distinct()
-    out = names.join(counted, on="column_name", how="left").select(
-        "column_name", total.alias("total_rows"),
-        F.coalesce("parseable", F.lit(0)).alias("parseable"),
-        F.coalesce("non_null", F.lit(0)).alias("non_null"),
-        F.coalesce("fractional", F.lit(0)).alias("fractional"))
-    numeric = ((F.col("parseable") >= F.lit(threshold) * F.col("total_rows"))
-               | ((F.col("parseable") > 0) & (F.col("parseable") == F.col("non_null"))))
-    return out.withColumn("numeric", numeric)
+    cells = loaded_records(parsed).select(F.posexplode_outer(F.arrays_zip(
+        F.col("names").alias("name"), F.col("fields").alias("value"))).alias("place", "cell")).select(
+        F.col("cell.name").alias("column_name"), F.col("cell.value").alias("value"),
+        (F.coalesce("place", F.lit(0)) == 0).alias("first"))
+    # Columns of sources without records count too.
+    named = parsed.sources.where(~F.col("failed")).select(
+        F.explode("names").alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(False).alias("first"))
+    number, parses = strip_ws("value").try_cast("double"), is_plain_number("value")
+    counted = cells.unionByName(named).groupBy("column_name").agg(
+        F.count_if("first").alias("records"), F.count_if(parses).alias("parseable"), F.count("value").alias("non_null"),
+        F.count_if(parses & (number != F.floor(number))).alias("fractional"))
+    # The window holds one row per column name.
+    out = counted.withColumn("total_rows", F.sum("records").over(Window.partitionBy())).where("column_name IS NOT NULL")
+    return out.select("column_name", "total_rows", "parseable", "non_null", "fractional", passes_numeric_vote(
+        F.col("parseable"), F.col("non_null"), F.col("total_rows"), threshold).alias("numeric"))
 
 
 def coerce_numeric(union: DataFrame, vote_rows) -> DataFrame:
@@ -461,66 +346,3 @@ def coerce_numeric(union: DataFrame, vote_rows) -> DataFrame:
         else:
             out.append(col.alias(c))
     return union.select(*out)
-
-
-# ---------------------------------------------------------------- conform
-
-# Canonical traffic columns filled from each source's own role binding:
-# (column, role or extra keywords, Spark type).
-CANONICAL_COLUMNS = (
-    ("traffic_date", "date", "string"),
-    ("page_title", "page", "string"),
-    ("page_path", ("page_path", "path"), "string"),
-    ("device_category", "device", "string"),
-    ("country", "country", "string"),
-    ("channel", "channel", "string"),
-    ("active_users", "users", "bigint"),
-    ("sessions", "sessions", "bigint"),
-    ("event_count", "events", "bigint"),
-    ("views_per_session", "views", "double"),
-    ("average_session_duration", "duration", "double"),
-    ("bounce_rate", "bounce", "double"),
-    ("exits", "exits", "bigint"),
-    ("returning_users", "returning", "bigint"),
-)
-
-
-def conform_records(sources: DataFrame, records: DataFrame, files: DataFrame) -> DataFrame:
-    """Data records in the canonical traffic schema, each source bound on its own.
-
-    Every source binds the roles over its own column names, so files whose
-    headers differ ('Users' or 'Active Users', 'Visits' or 'Sessions') fill
-    the same canonical column.  Metrics must be plain decimal numbers;
-    counts keep integral values only.  exported_at is the file's
-    modification time.
-    """
-    from trafficscope.sources.roles import ROLE_KEYWORDS, first_match
-
-    bound = []
-    for column, role, _ in CANONICAL_COLUMNS:
-        if isinstance(role, tuple):
-            expr = first_match(F.col("names"), role)
-        else:
-            tiers = ROLE_KEYWORDS[role]
-            expr = F.coalesce(*[first_match(F.col("names"), kw) for kw in tiers]) \
-                if len(tiers) > 1 else first_match(F.col("names"), tiers[0])
-        bound.append(expr.alias(f"_b_{column}"))
-    src = sources.where(~F.col("failed")).select(
-        "file_id", "sheet_key", "sheet_name", "file_name", "names", *bound)
-    rows = (records.join(src, on=["file_id", "sheet_key"], how="inner")
-            .join(files.select("file_id", F.col("modified_at").cast("timestamp_ntz")
-                               .alias("exported_at")), on="file_id", how="left")
-            .withColumn("_row", F.map_from_arrays("names", "fields")))
-    out = [F.col("file_name").alias("source_file"), F.col("sheet_name").alias("source_sheet"),
-           "exported_at"]
-    for column, _, dtype in CANONICAL_COLUMNS:
-        value = F.try_element_at("_row", F.col(f"_b_{column}"))
-        if dtype == "string":
-            out.append(value.alias(column))
-            continue
-        text = strip_ws(value)
-        number = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-        if dtype == "bigint":
-            number = F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
-        out.append(number.alias(column))
-    return rows.select(*out)
