@@ -29,28 +29,27 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
     """One row per column, in table order: position, dtype, missing count and
     rate (null and NaN count as missing), and distinct non-missing values.
 
-    All columns are profiled in one aggregate.  With exact=False the distinct
+    Each cell becomes a narrow (column, value) row and equal ones combine
+    before the shuffle, so a column costs what its distinct values take,
+    whatever the others hold.  With exact=False the distinct
     count is a HyperLogLog++ estimate (relative standard deviation `rsd`),
     see `approx_profile`.
     """
     if not exact:
         return approx_profile(df, rsd)
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(_missing(df, c)).alias(f"m{i}"))
-        aggs.append((F.count_distinct(_present(df, c)) if exact
-                     else F.approx_count_distinct(_present(df, c), rsd).cast("double"))
-                    .alias(f"u{i}"))
-    stats = df.agg(*aggs)
-    rows = stats.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(i + 1).alias("position"),
-                 F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
-                 F.col(f"m{i}").alias("missing_values"),
-                 F.when(F.col("_rows") > 0, F.col(f"m{i}") / F.col("_rows")).alias("missing_rate"),
-                 F.col(f"u{i}").alias("unique_values"))
-        for i, c in enumerate(cols)])).alias("p")).select("p.*")
-    return rows.withColumn("position", F.col("position").cast("int")).orderBy("position")
+    cells = df.select(F.posexplode(F.array(*(_present(df, c).cast("string") for c in df.columns)))
+                      .alias("place", "value"))
+    values = cells.groupBy("place", "value").agg(F.count("*").alias("rows"))
+    found = values.groupBy("place").agg(
+        F.sum("rows").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("missing"),
+        F.count("value").alias("unique"))
+    columns = df.sparkSession.createDataFrame(
+        [(c, k + 1, df.schema[c].dataType.simpleString()) for k, c in enumerate(df.columns)],
+        "column string, position int, dtype string")
+    return (columns.join(found, F.col("position") == F.col("place") + 1, "left").select(
+        "column", "position", "dtype", F.coalesce("missing", F.lit(0)).alias("missing_values"),
+        (F.col("missing") / F.col("rows")).alias("missing_rate"), F.coalesce("unique", F.lit(0)).alias("unique_values"))
+        .orderBy("position"))
 
 
 def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:

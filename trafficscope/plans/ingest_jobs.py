@@ -93,14 +93,6 @@ def typed_traffic(parsed: ex.ExportSources) -> DataFrame:
     return parse_date_column(typed, date_col) if date_col else typed
 
 
-def stored(parsed: ex.ExportSources, keep) -> ex.ExportSources:
-    """`parsed` written once with `keep` (see `scratch_tables`), for jobs that read it several times."""
-    sources = keep(parsed.sources)
-    if sources.where(~F.col("failed")).isEmpty():
-        raise ValueError("export files were found but none could be loaded")
-    return ex.ExportSources(sources, keep(parsed.records))
-
-
 def ingest_traffic_exports(spark, base_dir, output_dir: str | None = None):
     """Load the whole export folder; write the typed table and the inventory.
 
@@ -111,7 +103,7 @@ def ingest_traffic_exports(spark, base_dir, output_dir: str | None = None):
     """
     output_dir = output_dir or output_folder(spark, "ingest")
     with scratch_tables(spark) as keep:
-        parsed = stored(parsed_exports(spark, base_dir), keep)
+        parsed = ex.stored_sources(parsed_exports(spark, base_dir), keep)
         write_table(typed_traffic(parsed), output_dir, "traffic")
         return write_table(ex.load_inventory(parsed.sources), output_dir, "inventory")
 

@@ -580,14 +580,18 @@ FROM sets GROUP BY day
 
 # Reads every range's rows, so only for small tables.
 DATE_RANGE_HEADLINES_SQL = TRAFFIC_PRELUDE + f"""
-, days AS (SELECT DISTINCT day FROM kept), ranges AS (
+, pages AS (
+  SELECT day, page_title, {_sum('active_users')} AS active_users, {_sum('sessions')} AS sessions,
+         {_sum('event_count')} AS event_count
+  FROM kept GROUP BY day, page_title
+), days AS (SELECT DISTINCT day FROM kept), ranges AS (
   SELECT a.day AS start_day, b.day AS end_day FROM days a JOIN days b ON a.day <= b.day
 ), figures AS (
   SELECT start_day, end_day, {_sum('active_users')} AS users, {_sum('sessions')} AS sessions,
          {_sum('event_count')} AS events, COUNT(DISTINCT page_title) AS titles,
          {_sum("CASE WHEN contains(lower(page_title), 'rural development') THEN active_users END")} AS cohort_users,
          COUNT(DISTINCT CASE WHEN contains(lower(page_title), 'rural development') THEN page_title END) AS cohort_titles
-  FROM ranges JOIN kept ON day BETWEEN start_day AND end_day GROUP BY ALL
+  FROM ranges JOIN pages ON day BETWEEN start_day AND end_day GROUP BY ALL
 )
 SELECT *, CASE WHEN users > 0 THEN 100.0 * cohort_users / users END AS cohort_share FROM figures
 """

@@ -11,10 +11,10 @@ from trafficscope.constants import DEFAULT_COHORT_PHRASE, DEFAULT_TOP_N
 from trafficscope.functions.numbers import sum0
 from trafficscope.functions.text import clean_device
 from trafficscope.operators.filters import (FilterSpec, cohort_predicate, default_filtered, filter_predicate, with_day)
-from trafficscope.plans.ingest_jobs import stored, whole_folder
+from trafficscope.plans.ingest_jobs import whole_folder
 from trafficscope.plans.tables import page_traffic
 from trafficscope.sources.conform import conformed_traffic, usable_filters
-from trafficscope.sources.exports import load_inventory
+from trafficscope.sources.exports import load_inventory, stored_sources
 from trafficscope.sources.sinks import output_folder, scratch_tables, write_table
 
 # ---------------------------------------------------------------- days
@@ -87,7 +87,8 @@ def range_figures(kept: DataFrame, phrase: str = DEFAULT_COHORT_PHRASE) -> DataF
 
     # Every start with every day from it on; the window holds one row per day.
     days = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    pairs = daily.select(F.col("day").alias("start_day"), F.explode(F.collect_list("day").over(days)).alias("day"))
+    pairs = daily.select(F.col("day").alias("start_day"), F.collect_list("day").over(days).alias("ends"))
+    pairs = pairs.select("start_day", F.explode("ends").alias("day"))
     # Titles first seen on `day` by a range from `start_day`: those whose day before is earlier than that.
     counts = ("titles", "cohort_titles")
     marks = pairs.select("day", F.col("start_day").alias("at"), F.lit(0).alias("order"), *(
@@ -159,7 +160,7 @@ def dashboard_from_folder(spark, base_dir, output_dir: str | None = None):
     """
     output_dir = output_dir or output_folder(spark, "dashboard")
     with scratch_tables(spark) as keep:
-        parsed = stored(whole_folder(spark, base_dir), keep)
+        parsed = stored_sources(whole_folder(spark, base_dir), keep)
         write_table(load_inventory(parsed.sources), output_dir, "inventory")
         traffic = write_table(conformed_traffic(parsed), output_dir, "traffic")
         spec = usable_filters(parsed.sources)

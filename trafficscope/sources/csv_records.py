@@ -25,6 +25,13 @@ _OPEN_FROM_OUTSIDE = rf"^{_OPENS}\z"
 _OPEN_FROM_INSIDE = rf'^(?:[^"]++|"")*+(?:"[^,]*+,{_OPENS})?+\z'
 
 
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """(file_id, line_no, text) without byte-order marks and trailing \\r; null text is an empty line."""
+    text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), "\r$", "")
+    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+    return lines.select("file_id", F.col("line_no").cast("bigint").alias("line_no"), text.alias("text"))
+
+
 def split_csv_fields(record: Column) -> Column:
     """Fields of one CSV record: comma separated, double-quote quoting.
 

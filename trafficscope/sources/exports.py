@@ -19,6 +19,7 @@ their number, is one aggregate per file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +29,7 @@ from trafficscope.constants import MISSING_TOKENS, PROVENANCE_COLUMNS
 from trafficscope.functions.numbers import PLAIN_NUMBER, is_plain_number
 from trafficscope.functions.text import normalize_name_expr, strip_ws
 from trafficscope.operators.sequence import global_positions
-from trafficscope.sources.csv_records import csv_records
+from trafficscope.sources.csv_records import clean_lines, csv_records
 
 # Folder the loader reads (not its sub-folders) and the file kinds it reads,
 # in reading order.
@@ -75,14 +76,9 @@ def listed_files(files: DataFrame, folder: str = EXPORT_FOLDER, kinds=READ_ORDER
 
 
 def csv_lines(listed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Physical lines of the listed CSV files: BOM and trailing \\r removed."""
+    """Physical lines of the listed CSV files, cleaned."""
     csv_ids = listed.where(F.col("extension") == "csv").select("file_id")
-    text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), "\r$", "")
-    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return (lines.where(F.col("cells").isNull())
-            .join(csv_ids, on="file_id", how="left_semi")
-            .select("file_id", F.col("line_no").cast("bigint").alias("line_no"),
-                    text.alias("text")))
+    return clean_lines(lines.where(F.col("cells").isNull()).join(csv_ids, on="file_id", how="left_semi"))
 
 
 # ---------------------------------------------------------------- sources
@@ -180,6 +176,17 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
                          csv_data.unionByName(sheet_data))
 
 
+def stored_sources(parsed: ExportSources, keep: Callable[[DataFrame], DataFrame]) -> ExportSources:
+    """`parsed` written once with `keep` (see `scratch_tables`), for jobs that read it several times.
+
+    Fails if no source loads.
+    """
+    sources = keep(parsed.sources)
+    if sources.where(~F.col("failed")).isEmpty():
+        raise ValueError("export files were found but none could be loaded")
+    return ExportSources(sources, keep(parsed.records))
+
+
 def with_names(sources: DataFrame) -> DataFrame:
     """`sources` with `failed` (they have a reason) and the column names of those that load."""
     failed = F.col("reason").isNotNull()
