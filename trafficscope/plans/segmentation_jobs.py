@@ -78,37 +78,15 @@ def standardize_features(spark, base_dir):
     return feat.scaled_features(cohort_feature_table(spark, base_dir))
 
 
-class CohortSegments:
-    """One k-means segmentation of a cohort and the tables derived from it.
+class SegmentReports:
+    """Reports on labelled pages: title, segment_rank, segment_label and features."""
 
-    Pages are compared by the sums of `metrics` and by the ratios that these
-    allow.  Segments rank by users, or by page count if users are not among them.
-    """
-
-    def __init__(self, rows: DataFrame, segment_names: DataFrame,
-                 k: int = DEFAULT_SEGMENTS, starts: int = KMEANS_STARTS,
-                 seed: int = KMEANS_SEED, metrics=feat.DEFAULT_FEATURE_METRICS):
-        self.features = feat.cohort_features(rows, metrics)
-        names = [c for c in self.features.columns if c != "page_title"]
-        scaled = feat.scaled_features(self.features, names)
-        self.vectors, pages = seg.page_vectors(scaled, names)
-        self.k = seg.default_k(pages, k)
-        self.fit = seg.fit_segments(self.vectors, self.k, starts=starts, seed=seed)
-        assigned = seg.fill_groups(seg.assign_segments(self.fit, self.vectors), self.k)
-        self.ranks = seg.rank_segments(
-            assigned, self.features.select("page_title", "active_users") if "active_users" in names else None)
-        ranked = assigned.join(F.broadcast(self.ranks.select("segment", "segment_rank")),
-                               on="segment", how="inner")
-        self.pages = seg.attach_labels(
-            self.features.join(ranked, on="page_title", how="inner"), segment_names)
+    def __init__(self, pages: DataFrame):
+        self.pages = pages
 
     def cluster_pages(self) -> DataFrame:
         return self.pages.select("page_title", "segment_rank")
 
-    def rank_segments(self) -> DataFrame:
-        return self.ranks.select("segment_rank", "pages", "users", "smallest_title") \
-            .orderBy("segment_rank")
-
     def label_segments(self) -> DataFrame:
         return self.pages.select("page_title", "segment_rank", "segment_label")
 
@@ -130,6 +108,35 @@ class CohortSegments:
             .orderBy(F.desc("active_users"), F.asc_nulls_last("page_title"))
 
 
+class CohortSegments(SegmentReports):
+    """One k-means segmentation of a cohort and the tables derived from it.
+
+    Pages are compared by the sums of `metrics` and by the ratios that these
+    allow.  Segments rank by users, or by page count if users are not among them.
+    """
+
+    def __init__(self, rows: DataFrame, segment_names: DataFrame,
+                 k: int = DEFAULT_SEGMENTS, starts: int = KMEANS_STARTS,
+                 seed: int = KMEANS_SEED, metrics=feat.DEFAULT_FEATURE_METRICS):
+        self.features = feat.cohort_features(rows, metrics)
+        names = [c for c in self.features.columns if c != "page_title"]
+        scaled = feat.scaled_features(self.features, names)
+        self.vectors, pages = seg.page_vectors(scaled, names)
+        self.k = seg.default_k(pages, k)
+        self.fit = seg.fit_segments(self.vectors, self.k, starts=starts, seed=seed)
+        assigned = seg.fill_groups(seg.assign_segments(self.fit, self.vectors), self.k)
+        self.ranks = seg.rank_segments(
+            assigned, self.features.select("page_title", "active_users") if "active_users" in names else None)
+        ranked = assigned.join(F.broadcast(self.ranks.select("segment", "segment_rank")),
+                               on="segment", how="inner")
+        super().__init__(seg.attach_labels(
+            self.features.join(ranked, on="page_title", how="inner"), segment_names))
+
+    def rank_segments(self) -> DataFrame:
+        return self.ranks.select("segment_rank", "pages", "users", "smallest_title") \
+            .orderBy("segment_rank")
+
+
 def _segments(spark, base_dir, **kw) -> CohortSegments:
     return CohortSegments(cohort_rows(spark, base_dir),
                           read_table(spark, base_dir, "segment_names"), **kw)
