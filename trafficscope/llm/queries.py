@@ -130,7 +130,7 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learned from the documents outside one fold."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = hash_fold(F.col("doc_id")) == 1
-    scored = language_model.score_texts(docs, ~held_out)
+    scored = language_model.score_texts(docs, ~held_out, key="doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "lm.*")
 
 
