@@ -223,25 +223,32 @@ def _pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each piece the smallest owner by start, from distinct pieces sorted by anchor."""
+    """Which starts of each text's pieces to remove, from (anchor, piece, first, bytes, text_id) sorted in that order."""
     held: list[pa.RecordBatch] = []
     size = 0
 
     def solve() -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
-        anchor, first = table.column(0).to_numpy(), table.column(2).to_numpy()
-        strings = table.column(3).to_pylist()
+        anchor, piece, first = (table.column(k).to_numpy() for k in range(3))
+        new = np.ones(len(anchor), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])
+        # Equal pieces are merged once, for the smallest of their owners.
+        head = np.flatnonzero(new)
+        strings = table.column(3).take(pa.array(head)).to_pylist()
+        owners = np.repeat(first[head][:, None], _STARTS, 1)
         # Equal strings have the same anchor, so a piece that is alone with its anchor has nothing to be merged with.
-        same = anchor[1:] == anchor[:-1]
-        company = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        owners = [None if met else np.full(len(string) - MATCH + 1, owner)
-                  for met, string, owner in zip(company.tolist(), strings, first.tolist())]
-        met = np.flatnonzero(company)
+        same = anchor[head[1:]] == anchor[head[:-1]]
+        met = np.flatnonzero(np.concatenate([[False], same]) | np.concatenate([same, [False]]))
         if len(met):
-            for place, found in zip(met.tolist(), first_owners([strings[i] for i in met.tolist()], first[met])):
-                owners[place] = found
-        return pa.RecordBatch.from_arrays([table.column(0).combine_chunks(), table.column(1).combine_chunks(),
-                                           pa.array(owners, pa.list_(pa.int64()))], ["anchor", "piece", "owners"])
+            for place, found in zip(met.tolist(), first_owners([strings[i] for i in met.tolist()], first[head[met]])):
+                owners[place, :len(found)] = found
+        starts = np.array([len(s) for s in strings]) - MATCH + 1
+        owners[np.arange(_STARTS) >= starts[:, None]] = _NO_ID
+        earlier = owners[np.cumsum(new) - 1] < first[:, None]
+        mask = np.packbits(earlier, axis=1, bitorder="little").view("<i8")[:, 0]
+        hit = np.flatnonzero(mask)
+        return pa.RecordBatch.from_arrays([table.column(4).combine_chunks().take(pa.array(hit)), pa.array(piece[hit]),
+                                           pa.array(mask[hit])], ["text_id", "piece", "mask"])
 
     for batch in batches:
         # A batch is cut where the anchor changes, so equal strings stay together.
@@ -299,15 +306,12 @@ def _keys(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         "_text", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))))
 
 
-def _distinct_pieces(found: DataFrame) -> DataFrame:
-    return found.groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.first("bytes").alias("bytes"))
-
-
 def _crowd_owners(found: DataFrame) -> DataFrame:
-    """What `_merge` finds, for pieces of which any number may share an anchor."""
+    """The smallest owner by start of each distinct piece, any number of which may share an anchor."""
     string = F.expr(f"transform(sequence(1, octet_length(bytes) - {MATCH - 1}), "
                     f"i -> unhex(md5(substring(bytes, i, {MATCH}))))")
-    strings = _distinct_pieces(found).select("anchor", "piece", "first", F.posexplode(string).alias("place", "string"))
+    distinct = found.groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.first("bytes").alias("bytes"))
+    strings = distinct.select("anchor", "piece", "first", F.posexplode(string).alias("place", "string"))
     # Written, so that a string in very many pieces can be split over tasks in the join.
     least = written(strings.groupBy("string").agg(F.min("first").alias("least"), F.count("*").alias("pieces"))
                     .where("pieces > 1").drop("pieces"))
@@ -335,13 +339,13 @@ def shorten_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     found = written(long.join(shared, "text_id").select("text_id", "first", "text", "anchors")
                     .mapInArrow(_cut, _PIECES))
     crowded = written(found.groupBy("anchor").count().where(F.col("count") > _CROWD).select("anchor"))
-    owners = (_distinct_pieces(found.join(crowded, "anchor", "left_anti"))
-              .repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_merge, "anchor bigint, piece bigint, owners array<bigint>")
-              .unionByName(_crowd_owners(found.join(crowded, "anchor", "left_semi"))))
+    alone = (found.join(crowded, "anchor", "left_anti").select("anchor", "piece", "first", "bytes", "text_id")
+             .repartition("anchor").sortWithinPartitions("anchor", "piece", "first")
+             .mapInArrow(_merge, "text_id binary, piece bigint, mask bigint"))
+    crowd = found.join(crowded, "anchor", "left_semi")
     mask = F.expr("aggregate(transform(owners, (o, i) -> if(o < first, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
-    masks = (found.select("text_id", "first", "anchor", "piece").join(owners, ["anchor", "piece"])
-             .select("text_id", "piece", mask.alias("mask")).where("mask != 0")
+    masks = (crowd.select("text_id", "first", "anchor", "piece").join(_crowd_owners(crowd), ["anchor", "piece"])
+             .select("text_id", "piece", mask.alias("mask")).where("mask != 0").unionByName(alone)
              .groupBy("text_id").agg(F.collect_list(F.struct("piece", "mask")).alias("m")))
     none = F.array().cast("array<bigint>")
     return (texts.join(masks, "text_id", "left")
