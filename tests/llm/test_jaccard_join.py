@@ -69,6 +69,30 @@ def test_all_links_and_classes(spark, monkeypatch, crowded, block):
     assert j.join_similar(docs.limit(0)).count() == 0
 
 
+def test_small_sets_that_differ_by_a_word_or_two(spark):
+    draw = random.Random(5)
+    given = []
+    for n in range(400):
+        base = [f"w{draw.randrange(10**6)}" for _ in range(8 + n % 9)]
+        # Words added at the start or end make one or two more 5-grams.
+        more = [f"w{draw.randrange(10**6)}" for _ in range(1 + n % 2)]
+        given += [" ".join(base), " ".join(base + more if n % 3 else more + base), " ".join(more[:1] + base[:-1])]
+    rows = j.join_similar(documents(spark, given)).select("doc_id", "_class", "_links").collect()
+    first, expected = {}, plain_classes(given)
+    for r in sorted(rows):
+        first.setdefault(r["_class"], r["doc_id"])
+    assert [(first[r["_class"]], r["_links"]) for r in sorted(rows)] == expected
+    assert sum(links for _, links in expected) > 600
+
+
+def test_columns_with_the_names_of_results(spark):
+    docs = documents(spark, ["one two three four five six"] * 2 + [None]).toDF("doc_id", "text", "_text", "_class", "_rank")
+    kept = j.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.where("doc_id != 1").collect()))
+    assert j.join_similar(docs).columns == ["doc_id", "text", "_text", "_rank", "_set", "_class", "_links"]
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (101, 100)] + [(200, k) for k in range(201, 230)]
     roots = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a int, b int")).collect()))

@@ -6,6 +6,10 @@ meet in a bucket; crowded buckets are split again on another sampled 5-gram.
 The number of runs follows from the target recall.  Buckets only propose
 groups, by short sketches; the similarity of the sets within a group is then
 computed exactly.
+
+Sketches tell little about very small sets.  Two of them that are similar
+differ in one or two 5-grams, so they are also joined, exactly, by what is
+left of each without these.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ CROWDED = 200
 #: Sets that one task compares with each other, or with as many others.
 BLOCK_SETS = 2000
 
+#: Largest union of two sets that are joined by their remainders; similar ones differ by two 5-grams at most.
+SMALL = 14
+
 _SKETCH = 64
 # Sketches agree on about as many places as the sets are similar; these margins allow for their error.
 _MAYBE, _CLOSE = 0.4, 0.75
@@ -79,8 +86,24 @@ def _sketches(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
+def _remainders(ids: np.ndarray, hashes: np.ndarray) -> list[dict[str, int]]:
+    """Keys of a small set: of all of it, and of it without any one or two of its hashes.
+
+    Keys are sums, like the ids.  Only those that can show a similarity of
+    0.8 are given; `size` counts the hashes that are left.
+    """
+    size = len(hashes)
+    if not 4 <= size <= SMALL:
+        return []
+    parts = w.mix(hashes)
+    one, two = np.triu_indices(size, 1)
+    gone = [np.zeros(1, np.uint64), parts if size >= 5 else parts[:0], (parts[one] + parts[two])[:None if size >= 10 else 0]]
+    return [{"key": key, "removed": removed, "size": size - removed}
+            for removed, sums in enumerate(gone) for key in (ids[0] - sums).view(np.int64).tolist()]
+
+
 def _described(texts: pa.Array) -> list[pa.Array]:
-    """For each text: id and sketch of its set, and the buckets it goes to with their finer split."""
+    """For each text: id and sketch of its set, the buckets it goes to with their finer split, and `_remainders`."""
     hashes, rows = shingle_sets(texts)
     count = len(texts)
     size = np.bincount(rows, minlength=count)
@@ -107,17 +130,21 @@ def _described(texts: pa.Array) -> list[pa.Array]:
                                         for x in (bucket, finer)], ["bucket", "finer"])
     offsets = np.searchsorted(owner[order], np.arange(count + 1)).astype(np.int32)
     named = [ids[i].tobytes() if size[i] else None for i in range(count)]
+    begin = np.searchsorted(rows, np.arange(count))
+    small = [_remainders(i, hashes[b:b + n]) for i, b, n in zip(ids, begin, size)]
     return [pa.array(named, pa.binary()),
             pa.array([s.tobytes() for s in _sketches(hashes, rows, count)], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(offsets), paths)]
+            pa.ListArray.from_arrays(pa.array(offsets), paths),
+            pa.array(small, pa.list_(pa.struct([("key", pa.int64()), ("removed", pa.int32()), ("size", pa.int32())])))]
 
 
-_DESCRIBED = "struct<set_id: binary, sketch: binary, paths: array<struct<bucket: bigint, finer: bigint>>>"
+_DESCRIBED = ("struct<set_id: binary, sketch: binary, paths: array<struct<bucket: bigint, finer: bigint>>, "
+              "small: array<struct<key: bigint, removed: int, size: int>>>")
 
 
 def _describe(texts: pa.Array) -> pa.Array:
     parts = [_described(texts.slice(a, b - a)) for a, b in w.slices(texts)] or [_described(texts)]
-    return pa.StructArray.from_arrays([pa.concat_arrays(p) for p in zip(*parts)], ["set_id", "sketch", "paths"])
+    return pa.StructArray.from_arrays([pa.concat_arrays(p) for p in zip(*parts)], ["set_id", "sketch", "paths", "small"])
 
 
 def _shingles(texts: pa.Array) -> pa.Array:
@@ -256,10 +283,25 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(links[kept])], ["a", "b", "links"])
 
 
+def _small_links(sets: DataFrame) -> DataFrame:
+    """Edges that connect all similar sets whose union has at most `SMALL` hashes; each edge is a similar pair.
+
+    Sets with an equal remainder of n hashes are joined to one of them: to
+    the set that is this remainder (n of n + 1 is enough from 4 on, n of n + 2
+    from 8 on), or, from 8 on, to another that lacks one hash.
+    """
+    keys = sets.select("set_id", F.explode("small").alias("s")).select("set_id", "s.*")
+    leads = (keys.groupBy("key").agg(F.min(F.struct("removed", "set_id")).alias("lead"), F.count("*").alias("sets"))
+             .where("sets > 1 and lead.removed < 2"))
+    similar = (F.col("lead.removed") == 0) | (F.col("removed") == 1) & (F.col("size") >= 8)
+    return (keys.join(leads, "key").where(similar & (F.col("set_id") != F.col("lead.set_id")))
+            .select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")))
+
+
 def _similar_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """(set_id, root, links) of every set that is similar to another one.
 
-    `sets` describes each set (set_id, text_id, sketch, paths); `texts` holds
+    `sets` describes each set (set_id, text_id, sketch, paths, small); `texts` holds
     the text of each text_id, repeated ones included.
     """
     sets = sets.dropDuplicates(["set_id"])
@@ -269,7 +311,7 @@ def _similar_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
         F.when(F.col("count") > CROWDED, F.xxhash64("bucket", "finer")).otherwise(F.col("bucket")).alias("bucket"),
         "set_id", "sketch")
     groups = connected_components(met.repartition("bucket").sortWithinPartitions("bucket", "set_id")
-                                  .mapInArrow(_propose, "a binary, b binary"))
+                                  .mapInArrow(_propose, "a binary, b binary").unionByName(_small_links(sets)))
 
     # A group beyond a block is cut into blocks by a hash, and each pair of blocks is compared by itself.
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
@@ -289,6 +331,11 @@ def _similar_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return connected_components(compared).join(links, "node").withColumnRenamed("node", "set_id")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with columns c0, c1 and so on, so that no other name can clash with them."""
+    return docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+
+
 def join_similar(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with `_set` (its set of 5-grams), `_class` (its group of similar sets) and `_links`.
 
@@ -298,14 +345,15 @@ def join_similar(docs: DataFrame, text: str = "text") -> DataFrame:
     Every row stays, repeated rows included; columns of `docs` with one of
     the three names are replaced.
     """
-    text_id = F.unhex(F.md5(F.col(text).cast("binary")))
-    described = stage(docs.select(text_id.alias("text_id"), F.arrow_udf(_describe, _DESCRIBED)(F.col(text)).alias("d"))
+    given = docs.drop("_set", "_class", "_links")
+    texts = F.col(f"c{given.columns.index(text)}")
+    rows = _numbered(given).withColumn("text_id", F.unhex(F.md5(texts.cast("binary"))))
+    described = stage(rows.select("text_id", F.arrow_udf(_describe, _DESCRIBED)(texts).alias("d"))
                       .select("text_id", "d.*").where("set_id is not null"))
-    found = _similar_sets(described, docs.select(text_id.alias("text_id"), F.col(text).alias("text")))
+    found = _similar_sets(described, rows.select("text_id", texts.alias("text")))
     names = (described.select("text_id", "set_id").distinct().join(found, "set_id", "left")
-             .select(F.col("text_id").alias("_text"), F.col("set_id").alias("_set"),
-                     F.coalesce("root", "set_id").alias("_class"), F.coalesce("links", F.lit(0)).alias("_links")))
-    return docs.drop("_set", "_class", "_links").withColumn("_text", text_id).join(names, "_text", "left").drop("_text")
+             .select("text_id", "set_id", F.coalesce("root", "set_id"), F.coalesce("links", F.lit(0))))
+    return rows.join(names, "text_id", "left").drop("text_id").toDF(*given.columns, "_set", "_class", "_links")
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -313,7 +361,10 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
     Blank texts have no class and all stay.
     """
-    classed = join_similar(docs, text).withColumn(
+    rows = _numbered(docs)
+    text, doc_id = (f"c{docs.columns.index(c)}" for c in (text, doc_id))
+    classed = join_similar(rows, text).withColumn(
         "_alone", F.when(F.col("_class").isNull(), F.monotonically_increasing_id()))
     first = Window.partitionBy("_class", "_alone").orderBy(F.col(doc_id).asc_nulls_last())
-    return classed.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").select(*docs.columns)
+    return (classed.withColumn("_rank", F.row_number().over(first)).where("_rank = 1")
+            .select(*rows.columns).toDF(*docs.columns))
