@@ -30,6 +30,13 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     assert_same_rows(spark_rows(job(spark, base)), duck_rows(duck_connection(base), sql))
 
 
+@pytest.mark.parametrize("report", [qr.repeated_row_report])
+def test_only_hashes_of_rows_are_shuffled(spark, data_dir, report):
+    plan = report(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("page_title" in line for line in shuffled)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_data_quality_report_and_written_files(spark, data_dir, folder, scratch_dir):
     base = os.path.join(data_dir, folder)

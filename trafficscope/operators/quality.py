@@ -93,15 +93,17 @@ def role_report(columns) -> list[tuple[str, str | None, int, str]]:
 def repeated_row_report(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Per file: rows, distinct rows and rows repeating another row exactly.
 
-    Rows are compared on every column (nulls equal, NaN equal).  The first
-    aggregate groups by the whole row; repeats collapse in the map-side
-    partial aggregate, so even one row repeated a billion times is cheap.
+    Rows are compared on every column (nulls equal, NaN equal), by 128 bits of
+    hash, so that a row costs the shuffle the same however wide it is.
+    Repeats collapse in the map-side partial aggregate, so even one row
+    repeated a billion times is cheap.
     """
-    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return (counted.groupBy(file_col)
+    counted = _counted_rows(df, file_col, df.columns)
+    return (counted.groupBy("_file")
             .agg(F.sum("_n").cast("bigint").alias("rows"),
                  F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-            .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows")))
+            .select(F.col("_file").alias(file_col), "rows", "distinct_rows",
+                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows")))
 
 
 def _row_hashes(df: DataFrame, cols: list[str]) -> tuple[Column, Column]:
@@ -114,6 +116,13 @@ def _row_hashes(df: DataFrame, cols: list[str]) -> tuple[Column, Column]:
             F.xxhash64(F.lit("content-b"), null_mask, *values))
 
 
+def _counted_rows(df: DataFrame, file_col: str, cols: list[str]) -> DataFrame:
+    """Each file's distinct rows as (_file, _h1, _h2), and `_n`, how often each occurs."""
+    h1, h2 = _row_hashes(df, cols)
+    return (df.select(F.col(f"`{file_col}`").alias("_file"), h1.alias("_h1"), h2.alias("_h2"))
+            .groupBy("_file", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")))
+
+
 def duplicate_exports(df: DataFrame, file_col: str = "source_file",
                       skip=("source_file", "source_sheet")) -> DataFrame:
     """Pairs of files whose sets of distinct rows are equal and non-empty.
