@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     assert_same_rows(spark_rows(job(spark, base)), duck_rows(duck_connection(base), sql))
 
 
-@pytest.mark.parametrize("report", [qr.repeated_row_report])
+@pytest.mark.parametrize("report", [qr.repeated_row_report, qr.duplicate_exports])
 def test_only_hashes_of_rows_are_shuffled(spark, data_dir, report):
     plan = report(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]

@@ -131,15 +131,12 @@ def duplicate_exports(df: DataFrame, file_col: str = "source_file",
     fingerprint (XOR of two 64-bit hashes over its distinct rows) plus its
     distinct-row count; files with equal summaries are grouped (one entry per
     file, never per row) and paired within their group, so no pair of files
-    is compared row by row.  Rows are de-duplicated per file
-    first (nulls equal, NaN equal), so repeats do not change the content.
+    is compared row by row.  Only the hashes are shuffled.  Rows are
+    de-duplicated per file first (nulls equal, NaN equal), so repeats do not
+    change the content.
     """
     content = [c for c in df.columns if c not in skip]
-    distinct = df.groupBy(F.col(file_col).alias("_file"),
-                          *[F.col(f"`{c}`") for c in content]).agg(F.count(F.lit(1)).alias("_n"))
-    h1, h2 = _row_hashes(distinct, content)
-    per_file = (distinct.select("_file", "_n", h1.alias("_h1"), h2.alias("_h2"))
-                .groupBy("_file")
+    per_file = (_counted_rows(df, file_col, content).groupBy("_file")
                 .agg(F.sum("_n").cast("bigint").alias("rows"),
                      F.count(F.lit(1)).alias("distinct_rows"),
                      F.bit_xor("_h1").alias("fp1"), F.bit_xor("_h2").alias("fp2")))
