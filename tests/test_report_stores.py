@@ -32,6 +32,21 @@ def test_daily_store(spark, data_dir, scratch_dir, folder):
     assert one.inputFiles() and "PartitionFilters: [isnotnull(day" in one._jdf.queryExecution().toString()
 
 
+def test_copies_are_removed_where_a_day_is_written(spark):
+    rows = [("a", "s", "x", 1), ("b", "s", "x", 1), ("a", "s", None, 1), ("b", "t", None, 1), ("a", "s", "x", 2)]
+    df = spark.createDataFrame(rows, "source_file string, source_sheet string, title string, day int")
+    found = rs.distinct_rows(df.repartition("day"), ("day",))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r["title"] or "", r["day"], r["copies"]) for r in found.collect()) == [("", 1, 2), ("x", 1, 2), ("x", 2, 1)]
+
+
+def test_busy_days_are_divided(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rs, "DAY_FILE_ROWS", 5)
+    base = os.path.join(data_dir, "odd")
+    expected = duck_rows(duck_connection(base), ref.DAILY_REPORT_STORE_SQL)
+    assert_same_rows(spark_rows(rs.daily_report_store(spark, base, os.path.join(scratch_dir, "parts"))), expected)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_date_ranges(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)

@@ -19,28 +19,36 @@ from trafficscope.sources.sinks import output_folder, scratch_tables, write_tabl
 
 # ---------------------------------------------------------------- days
 
-def distinct_rows(traffic: DataFrame) -> DataFrame:
+# Rows of one day that a task writes at most, copies included.
+DAY_FILE_ROWS = 1_000_000
+
+
+def distinct_rows(traffic: DataFrame, together: tuple[str, ...] = ()) -> DataFrame:
     """Rows that differ in more than the file they came from, with `copies`, how often each was loaded.
 
     Null equals null and NaN equals NaN; of each set of copies one file and
-    sheet is named.  Copies are counted before the shuffle, so a file loaded
-    many times costs no more than once.
+    sheet is named.  `together` names columns that follow from the others and
+    by which the rows are partitioned already; they then stay where they are.
     """
     places = ("source_file", "source_sheet")
-    content = [c for c in traffic.columns if c not in places]
-    found = traffic.groupBy(*content).agg(F.min(F.struct(*places)).alias("place"), F.count("*").alias("copies"))
-    return found.select("place.*", *content, "copies")
+    content = [c for c in traffic.columns if c not in (*places, *together)]
+    found = traffic.groupBy(*together, *content).agg(F.min(F.struct(*places)).alias("place"), F.count("*").alias("copies"))
+    return found.select("place.*", *together, *content, "copies")
 
 
 def store_days(traffic: DataFrame, folder: str) -> None:
     """Write report-ready traffic rows, split by `day`; days in `folder` that occur in `traffic` are replaced.
 
-    Busy days are written by several tasks.
+    Each row is shuffled once, to the task that removes its copies and writes
+    its day.  Busy days are divided among several tasks.
     """
-    rows = distinct_rows(traffic).withColumn("device_category", clean_device("device_category"))
-    kept = with_day(rows).where(filter_predicate(FilterSpec()))
-    (kept.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(folder))
+    content = [F.col(c) for c in traffic.columns if c not in ("source_file", "source_sheet")]
+    kept = with_day(traffic).where(filter_predicate(FilterSpec(), device=clean_device("device_category")))
+    parts = kept.groupBy("day").agg(F.ceil(F.count("*") / DAY_FILE_ROWS).alias("_parts"))
+    dealt = kept.join(F.broadcast(parts), "day").withColumn("_part", F.pmod(F.xxhash64(*content), "_parts")).drop("_parts")
+    rows = distinct_rows(dealt.repartition("day", "_part"), ("day", "_part")).drop("_part")
+    (rows.withColumn("device_category", clean_device("device_category"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder))
 
 
 def stored_days(spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
