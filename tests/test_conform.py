@@ -9,14 +9,16 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_ingest import _missing, _unique, brute_force
 from trafficscope.plans import ingest_jobs as ij
 from trafficscope.plans.tables import read_table
-from trafficscope.sources.conform import METRIC_ROLES, TEXT_ROLES, conformed_traffic
-from trafficscope.sources.exports import read_exports
+from trafficscope.sources.conform import METRIC_ROLES, TEXT_ROLES, conformed_traffic, role_places
+from trafficscope.sources.exports import loaded_records, read_exports
 from trafficscope.sources.roles import bind_roles
+from trafficscope.sources.sinks import scratch_tables
 from trafficscope.sources.workbooks import read_workbook_cells
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -152,3 +154,14 @@ def test_tag_provenance(spark, folder):
             assert r["value"] == names[r["file_id"]]
         if r["column_name"] == "source_sheet" and r["sheet_name"]:
             assert r["value"] == r["sheet_name"]
+
+
+def test_files_are_parsed_once_and_roles_found_once_a_source(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    with scratch_tables(spark) as keep:
+        parsed = read_exports(read_table(spark, base, "export_files"), read_table(spark, base, "export_lines"), keep=keep)
+        for table in (parsed.sources, parsed.records):
+            assert "Window" not in table._jdf.queryExecution().optimizedPlan().toString()
+        rows = loaded_records(parsed, role_places(F.col("names")).alias("places"))
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join") < plan.index("AS places")

@@ -7,6 +7,8 @@ traffic table and the load inventory.  The other jobs expose its stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ def export_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFr
     return read_table(spark, base_dir, "export_files"), read_table(spark, base_dir, "export_lines")
 
 
-def parsed_exports(spark: SparkSession, base_dir: str) -> ex.ExportSources:
+def parsed_exports(spark: SparkSession, base_dir: str,
+                   keep: Callable[[DataFrame], DataFrame] | None = None) -> ex.ExportSources:
     files, lines = export_tables(spark, base_dir)
-    return ex.read_exports(files, lines)
+    return ex.read_exports(files, lines, keep=keep)
 
 
 def discover_sources(spark, base_dir):
@@ -113,10 +116,11 @@ def ingested_traffic_conformed(spark, base_dir):
     return conformed_traffic(parsed_exports(spark, base_dir))
 
 
-def whole_folder(spark: SparkSession, base_dir: str) -> ex.ExportSources:
+def whole_folder(spark: SparkSession, base_dir: str,
+                 keep: Callable[[DataFrame], DataFrame] | None = None) -> ex.ExportSources:
     """All exports, and the workbooks whose cells are stored with their types."""
     typed = read_workbook_cells(read_table(spark, base_dir, "workbook_files"), read_table(spark, base_dir, "workbook_cells"))
-    return all_sources(parsed_exports(spark, base_dir), typed)
+    return all_sources(parsed_exports(spark, base_dir, keep), typed)
 
 
 def folder_traffic_rows(spark, base_dir, output_dir: str | None = None):
@@ -124,10 +128,13 @@ def folder_traffic_rows(spark, base_dir, output_dir: str | None = None):
 
     Writes the Parquet table `traffic/` under `output_dir` (a fresh folder
     under the checkpoint folder by default) and returns it.  Files that can't
-    be read are left out.
+    be read are left out.  The files are parsed once.
     """
-    rows = conformed_traffic(whole_folder(spark, base_dir)).drop("file_id")
-    return write_table(rows, output_dir or output_folder(spark, "folder"), "traffic")
+    with scratch_tables(spark) as keep:
+        parsed = whole_folder(spark, base_dir, keep)
+        parsed = ex.ExportSources(keep(parsed.sources), parsed.records)
+        rows = conformed_traffic(parsed).drop("file_id")
+        return write_table(rows, output_dir or output_folder(spark, "folder"), "traffic")
 
 
 def tag_provenance(spark, base_dir):
