@@ -168,7 +168,7 @@ def dashboard_from_folder(spark, base_dir, output_dir: str | None = None):
     """
     output_dir = output_dir or output_folder(spark, "dashboard")
     with scratch_tables(spark) as keep:
-        parsed = stored_sources(whole_folder(spark, base_dir), keep)
+        parsed = stored_sources(whole_folder(spark, base_dir, keep), keep)
         write_table(load_inventory(parsed.sources), output_dir, "inventory")
         traffic = write_table(conformed_traffic(parsed), output_dir, "traffic")
         spec = usable_filters(parsed.sources)
