@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.rows import ODD_TEXTS, documents
 from trafficscope.llm import repeated_bytes as r
@@ -77,6 +78,18 @@ def test_a_passage_in_very_many_texts_is_not_merged_in_one_task(spark, monkeypat
     check([tuple(x) for x in docs.orderBy("doc_id").collect()], r.remove_repeats(docs))
 
 
+def test_crowds_are_told_from_shared_anchors_however_batches_are_cut():
+    most = r._CROWD
+    # (anchor, row): one text's own repeats, two texts, and one anchor more often than a merge takes.
+    rows = [(1, 5), (1, 5), (2, 5), (2, 6), *((3, i) for i in range(most + 1)), (4, 9)]
+    for size in (1, 3, 700, len(rows)):
+        cut = [rows[i:i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part)], ["anchor", "row"])
+                   for part in cut]
+        found = [tuple(x.values()) for b in r._shared_anchors(iter(batches)) for x in b.to_pylist()]
+        assert found == [(2, 5, False), (2, 6, False), *((3, i, True) for i in range(most + 1))]
+
+
 def test_table(spark, data_dir):
     docs = read_table(spark, os.path.join(data_dir, "sf0.001"), "documents").select("doc_id", "text")
     check([tuple(x) for x in docs.collect()], r.remove_repeats(docs))
