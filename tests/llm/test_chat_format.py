@@ -37,7 +37,26 @@ def test_late_rewrites_are_found(spark):
     assert [r["rewrites"] for r in formatted(spark, system_last)] == expected
 
 
+def test_marked_turns_are_rendered_after_their_whole_prefix(spark, tmp_path):
+    seen = tmp_path / "lengths"
+
+    def watched(turns):
+        with open(seen, "a") as log:
+            log.write(f"{len(turns)}\n")
+        return c.marked_template(turns)
+
+    watched.__dict__.update(c.marked_template.__dict__)
+    rows = formatted(spark, watched)
+    assert "".join(r["output"] for r in rows) == c.marked_template(TURNS)
+    assert {int(n) for n in seen.read_text().split()} == set(range(1, len(TURNS) + 1))
+
+
 def test_turns_rendered_alone_join_to_the_whole_output(spark):
     rows = formatted(spark, c.marked_template)
     assert "".join(r["output"] for r in rows) == c.marked_template(TURNS)
     assert [c.unescape(r["output"][r["text_start"]:r["text_end"]]) for r in rows] == [text for _, text in TURNS]
+
+
+def test_a_template_declared_to_treat_turns_alone_gives_the_same(spark):
+    alone = c.each_turn_alone(lambda turns: c.marked_template(turns))
+    assert formatted(spark, alone) == formatted(spark, c.marked_template)

@@ -46,7 +46,6 @@ def each_turn_alone(template: Template) -> Template:
     return template
 
 
-@each_turn_alone
 def marked_template(turns: list[Turn]) -> str:
     """Each turn between control strings, with control strings inside roles and texts escaped."""
     return "".join(f"<|im_start|>{escape(role)}<|text|>{escape(text)}<|im_end|>\n" for role, text in turns)
@@ -69,15 +68,15 @@ def _shared_start(one: str, two: str) -> int:
     return low
 
 
-def locate_turn(template: Template, before: list[Turn], turn: Turn) -> tuple[str, int, int, bool]:
-    """What `turn` adds to the output, where its text lies in that, and whether earlier output changed."""
-    old, new = template(before) if before else "", template([*before, turn])
+def locate_turn(template: Template, before: list[Turn], turn: Turn, old: str) -> tuple[str, str, int, int, bool]:
+    """The output with `turn`, what it adds to `old`, where its text lies in that, and whether earlier output changed."""
+    new = template([*before, turn])
     rewrites = not new.startswith(old)
     begin = _shared_start(old, new) if rewrites else len(old)
     one, two = (template([*before, (turn[0], mark)]) for mark in ("a", "b"))
     head = _shared_start(one, two)
     tail = _shared_start(one[:head:-1], two[:head:-1])
-    return new[begin:], max(head - begin, 0), max(len(new) - tail - begin, 0), rewrites
+    return new, new[begin:], max(head - begin, 0), max(len(new) - tail - begin, 0), rewrites
 
 
 def format_turns(turns: DataFrame, template: Template = marked_template, conversation: str = "conv_id",
@@ -102,15 +101,17 @@ def format_turns(turns: DataFrame, template: Template = marked_template, convers
                .repartition("_conversation").sortWithinPartitions("_conversation", "_turn", "_role", "_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, before, position = object(), [], 0
+        current, before, position, old = object(), [], 0, ""
         for batch in batches:
             found = []
             for key, _, speaker, said in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != current:
-                    current, before, position = key, [], 0
-                found.append((key, position, speaker, *locate_turn(template, before, (speaker, said))))
+                    current, before, position, old = key, [], 0, ""
+                new, *added = locate_turn(template, before, (speaker, said), old)
+                found.append((key, position, speaker, *added))
                 if not alone:
                     before.append((speaker, said))
+                    old = new
                 position += 1
             columns = list(zip(*found)) or [[]] * 7
             yield pa.RecordBatch.from_arrays(
