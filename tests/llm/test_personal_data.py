@@ -76,3 +76,18 @@ def test_time_grows_with_the_text_and_not_its_square(spark):
     count, last = p.find_personal_data(docs, None).select(F.size(spans), F.element_at(spans, -1)["end"]).first()
     assert (count, last) == (30_000, len(text) - 4)
     assert time.monotonic() - begin < 60
+
+
+def test_the_trees_learn_from_every_example(spark, monkeypatch):
+    seen = []
+
+    class Watched(p.GBTClassifier):
+        def fit(self, rows):
+            seen.append(rows.agg(F.sum("spans")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(p, "GBTClassifier", Watched)
+    # Made-up addresses: one is right, and is rewritten in four ways; one has no full host name.
+    docs = spark.range(6_000).selectExpr("concat('ann', id, '@host.org and bob', id, '@host') AS text")
+    p.fit_spans(docs)
+    assert seen == [30_000]
