@@ -3,10 +3,9 @@
 Pages (not rows) are clustered: the cohort is first reduced to one feature
 vector per page.  The vectors are staged in the session's checkpoint folder
 (reliable storage, so a lost executor does not force a recompute of the
-roll-up), then k-means is fitted from several seeded starts.
-Starts run concurrently from a small thread pool on the driver, each under
-both of MLlib's seeding modes; each start is an ordinary distributed MLlib
-fit.  The run with the lowest cost among those that use all k groups wins.
+roll-up), then k-means is fitted from several seeded starts, which all run in
+the same jobs (see `trafficscope.operators.kmeans`).  The run with the lowest
+cost among those that use all k groups wins; it can be saved as an MLlib model.
 
 Group ids are arbitrary, so every output uses the segment rank instead:
 groups ordered by summed users (or by page count), ties by their smallest
@@ -15,30 +14,44 @@ title.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficscope.constants import (
     DEFAULT_SEGMENTS, KMEANS_SEED, KMEANS_STARTS, MAX_SEGMENTS,
 )
 from trafficscope.operators.features import DEFAULT_FEATURES
+from trafficscope.operators.kmeans import best_centres
 from trafficscope.operators.staging import stage
 
 
 @dataclass
 class SegmentFit:
-    """Best k-means run: the model, its cost and the number of groups."""
+    """Best k-means run: its centres, its cost and the number of groups."""
 
-    model: KMeansModel
+    centres: np.ndarray
     cost: float
     k: int
     seed: int
 
+    @cached_property
+    def model(self) -> KMeansModel:
+        """MLlib's model with these centres, in any order: fitted to the centres alone, each is its own group."""
+        points = SparkSession.active().createDataFrame(
+            [(Vectors.dense(c),) for c in self.centres], T.StructType([T.StructField("features", VectorUDT())]))
+        # MLlib takes no k below two; a single point still gives one centre.
+        return KMeans(k=max(len(self.centres), 2), seed=0, initMode="random", solver="row", featuresCol="features",
+                      predictionCol="segment").fit(points.coalesce(1))
+
 
 # Pages per partition of the k-means input; the layout grows with the cohort.
 PAGES_PER_PARTITION = 100_000
@@ -51,9 +64,7 @@ def page_vectors(scaled: DataFrame, features=DEFAULT_FEATURES,
     `scaled` should derive from a staged page table (see
     `features.cohort_features`), so counting it is cheap.  The vectors are
     laid out in title order with one partition per PAGES_PER_PARTITION
-    pages, then written once to the checkpoint folder: seeded sampling in
-    k-means depends on the row layout, so fits are reproducible, and small
-    cohorts do not pay for many near-empty tasks per iteration.
+    pages, then written once to the checkpoint folder.
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features") \
         .transform(scaled.select(title_col, *features)).select(title_col, "features")
@@ -71,70 +82,32 @@ def default_k(pages: int, requested: int = DEFAULT_SEGMENTS) -> int:
     return max(2, min(requested, MAX_SEGMENTS, pages))
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, init_mode: str,
-             **settings):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode=init_mode,
-                   featuresCol="features", predictionCol="segment", **settings).fit(vectors)
-    return model, float(model.summary.trainingCost), seed
-
-
-def _distinct_vectors(vectors: DataFrame, most: int) -> int:
-    """Number of distinct feature vectors, counted up to `most`."""
-    return vectors.select("features").distinct().limit(most).count()
-
-
-def _groups_used(model: KMeansModel) -> int:
-    """Number of non-empty groups of a fitted model (one small job)."""
-    return sum(1 for s in model.summary.clusterSizes if s > 0)
-
-
-def _best_full(runs, k: int):
-    """Lowest-cost run, by cost then seed, whose groups are all non-empty."""
-    for model, cost, seed in sorted(runs, key=lambda r: (r[1], r[2])):
-        if _groups_used(model) == k:
-            return model, cost, seed
-    return None
-
-
-# MLlib's two seeding modes.  Each start runs under both: on small or
-# overlapping cohorts k-means|| seeding alone often ends a few percent above
-# the best k-means++ restarts, and random seeding often reaches lower optima.
-SEEDINGS = ("k-means||", "random")
-
-
 def fit_segments(vectors: DataFrame, k: int, starts: int = KMEANS_STARTS,
-                 seed: int = KMEANS_SEED, max_iter: int = 300,
-                 parallelism: int = 8) -> SegmentFit:
-    """Best of `starts` seeded k-means fits (under each seeding) that use all k groups.
-
-    Each start is a full MLlib fit: seeding, then Lloyd iterations to a fixed
-    point (tol=0), so every page ends nearest its own group's mean.  The
-    lowest cost wins, ties by seed.  If no start fills k groups, because many
-    pages share their features, the distinct vectors are fitted instead.
-    With fewer than k of them the model has one group for each; `fill_groups`
-    then splits pages that are alike.
+                 seed: int = KMEANS_SEED, max_iter: int = 300) -> SegmentFit:
+    """Best of the seeded k-means fits that use all k groups, several for each of `starts`.
+
+    Each start runs Lloyd iterations to a fixed point, so every page ends
+    nearest its own group's mean.  The lowest cost wins, ties by seed.  With
+    fewer than k distinct vectors, because pages share their features, the
+    model has one group for each; `fill_groups` then splits pages that are
+    alike.
     """
-    jobs = [(mode, seed + i) for mode in SEEDINGS for i in range(starts)]
-    groups = _distinct_vectors(vectors, k)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        best = None
-        if groups == k:
-            best = _best_full(pool.map(lambda j: _fit_one(vectors, k, j[1], max_iter, j[0]), jobs), k)
-        if best is None:
-            points = stage(vectors.groupBy("features").agg(F.count("*").cast("double").alias("pages")))
-            # MLlib's other solver needs at least two centres.
-            best = _best_full(pool.map(lambda j: _fit_one(points, max(groups, 2), j[1], max_iter, j[0],
-                                                          weightCol="pages", solver="row"), jobs), groups)
-    if best is None:
-        raise ValueError(f"k-means could not form {k} non-empty segments")
-    model, cost, best_seed = best
-    return SegmentFit(model=model, cost=cost, k=k, seed=best_seed)
+    fit = fit_segments_many(vectors, {0: k}, None, starts, seed, max_iter)[0]
+    # MLlib may number the groups in another order, which then holds for the fit too.
+    fit.centres = np.array(fit.model.clusterCenters())
+    return fit
 
 
 def assign_segments(fit: SegmentFit, vectors: DataFrame,
                     title_col: str = "page_title") -> DataFrame:
     """(title, segment) for each vector: the nearest fitted group centre."""
-    return fit.model.transform(vectors).select(title_col, F.col("segment").cast("int"))
+    def distance(centre: np.ndarray) -> Column:
+        gaps = F.zip_with(vector_to_array("features"), F.array(*map(F.lit, centre.tolist())), lambda a, b: (a - b) * (a - b))
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+
+    nearest = F.array_min(F.array(*(F.struct(distance(c).alias("distance"), F.lit(i).alias("segment"))
+                                    for i, c in enumerate(fit.centres))))
+    return vectors.select(title_col, nearest.getField("segment").alias("segment"))
 
 
 def fill_groups(assigned: DataFrame, k: int, title_col: str = "page_title") -> DataFrame:
@@ -215,22 +188,13 @@ def segment_profile(labelled_pages: DataFrame, size_col: str = "active_users",
 
 
 def segment_costs(vectors: DataFrame, ks, starts: int = KMEANS_STARTS,
-                  seed: int = KMEANS_SEED, parallelism: int = 8) -> list[tuple[int, float]]:
-    """Lowest k-means cost for each k (all starts of all k share one thread pool).
+                  seed: int = KMEANS_SEED) -> list[tuple[int, float]]:
+    """Lowest k-means cost for each k (all starts of all k run in the same jobs).
 
     Beyond the number of distinct vectors every page lies on its group's mean, so the cost is 0.
     """
-    distinct = _distinct_vectors(vectors, max(ks))
-    alike, ks = [k for k in ks if k > distinct], [k for k in ks if k <= distinct]
-    jobs = [(k, mode, seed + i) for k in ks for mode in SEEDINGS for i in range(starts)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        runs = list(pool.map(lambda j: (j[0],) + _fit_one(vectors, j[0], j[2], 300, j[1]),
-                             jobs))
-    best: dict[int, float] = dict.fromkeys(alike, 0.0)
-    for k in ks:
-        full = _best_full([r[1:] for r in runs if r[0] == k], k)
-        best[k] = full[1] if full is not None else min(r[2] for r in runs if r[0] == k)
-    return sorted(best.items())
+    best = best_centres(vectors, {k: (0, k) for k in ks}, starts, seed, 300)
+    return sorted((k, 0.0 if len(found.centres) < k else found.cost) for k, found in best.items())
 
 
 def grouped_page_vectors(scaled: DataFrame, group_col: str, features=DEFAULT_FEATURES,
@@ -252,23 +216,9 @@ def grouped_page_vectors(scaled: DataFrame, group_col: str, features=DEFAULT_FEA
     return stage(laid_out), counts
 
 
-def fit_segments_many(tasks: dict, starts: int = KMEANS_STARTS, seed: int = KMEANS_SEED,
-                      max_iter: int = 300, parallelism: int = 8) -> dict:
-    """Best fit per cohort for {key: (vectors, k)}; all starts share one pool."""
-    varied = {key: (vec, k) for key, (vec, k) in tasks.items() if _distinct_vectors(vec, k) == k}
-    jobs = [(key, vec, k, mode, seed + i) for key, (vec, k) in varied.items()
-            for mode in SEEDINGS for i in range(starts)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        runs = list(pool.map(lambda j: (j[0],) + _fit_one(j[1], j[2], j[4], max_iter, j[3]),
-                             jobs))
-    best = {}
-    for key, (_, k) in varied.items():
-        full = _best_full([r[1:] for r in runs if r[0] == key], k)
-        if full is not None:
-            best[key] = SegmentFit(model=full[0], cost=full[1], k=k, seed=full[2])
-    missing = [key for key in tasks if key not in best]
-    for key in missing:
-        vec, k = tasks[key]
-        best[key] = fit_segments(vec, k, starts=starts, seed=seed, max_iter=max_iter,
-                                 parallelism=parallelism)
-    return best
+def fit_segments_many(vectors: DataFrame, wanted: dict[int, int], group_col: str | None, starts: int = KMEANS_STARTS,
+                      seed: int = KMEANS_SEED, max_iter: int = 300) -> dict[int, SegmentFit]:
+    """Best fit per cohort for {cohort: k}, see `fit_segments`; all starts of all cohorts run in the same jobs."""
+    best = best_centres(vectors, {key: (key, k) for key, k in wanted.items()}, starts, seed, max_iter, group_col)
+    return {key: SegmentFit(found.centres, found.cost, wanted[key], found.seed)
+            for key, found in best.items()}

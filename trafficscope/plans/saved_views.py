@@ -72,9 +72,8 @@ def saved_view_segments(spark, base_dir, starts: int = KMEANS_STARTS, seed: int
     """Per saved view: k-means segments of its own cohort, k = min(segments, 8, pages).
 
     Features and scaling are computed for all views in the same jobs
-    (grouped by view); each view is then fitted on its own slice, with all
-    views' starts sharing one thread pool.  Views with fewer than two cohort
-    pages give no rows.
+    (grouped by view), and so are the fits of all views.  Views with fewer
+    than two cohort pages give no rows.
     """
     tagged, views, _ = _tagged(spark, base_dir)
     names = read_table(spark, base_dir, "segment_names")
@@ -83,19 +82,15 @@ def saved_view_segments(spark, base_dir, starts: int = KMEANS_STARTS, seed: int
     features = feat.cohort_features(cohort, group_cols=["view_id"])
     scaled = feat.scaled_features(features, FEATURES, group_cols=["view_id"])
     vectors, counts = seg.grouped_page_vectors(scaled, "view_id", FEATURES)
-    wanted = {v.view_id: v.segments for v in views}
-    tasks = {}
-    for view_id, pages in counts.items():
-        if pages >= 2 and view_id in wanted:
-            k = max(2, min(wanted[view_id], MAX_SEGMENTS, pages))
-            tasks[view_id] = (vectors.where(F.col("view_id") == view_id), k)
-    if not tasks:
+    wanted = {v.view_id: max(2, min(v.segments, MAX_SEGMENTS, counts[v.view_id]))
+              for v in views if counts.get(v.view_id, 0) >= 2}
+    if not wanted:
         return spark.createDataFrame([], schema)
-    fits = seg.fit_segments_many(tasks, starts=starts, seed=seed)
+    fits = seg.fit_segments_many(vectors, wanted, "view_id", starts=starts, seed=seed)
     assigned = reduce(DataFrame.unionByName, [
-        seg.fill_groups(seg.assign_segments(fits[view_id], tasks[view_id][0]), tasks[view_id][1])
+        seg.fill_groups(seg.assign_segments(fits[view_id], vectors.where(F.col("view_id") == view_id)), k)
         .withColumn("view_id", F.lit(view_id).cast("bigint"))
-        for view_id in sorted(tasks)])
+        for view_id, k in sorted(wanted.items())])
     users = features.select("view_id", "page_title", "active_users")
     ranks = seg.rank_segments(assigned, users, group_cols=["view_id"])
     return (seg.attach_labels(ranks, names)

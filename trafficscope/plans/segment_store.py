@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def assign_to_saved(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     table = lambda name: spark.read.parquet(os.path.join(folder, name))
     scaled = feat.apply_scaling(feat.cohort_features(rows), table("scaling"), FEATURES)
-    fit = seg.SegmentFit(KMeansModel.load(os.path.join(folder, "model")), cost=float("nan"), k=0, seed=0)
+    fit = seg.SegmentFit(np.array(KMeansModel.load(os.path.join(folder, "model")).clusterCenters()), cost=float("nan"), k=0, seed=0)
     vectors, _ = seg.page_vectors(scaled, FEATURES)
     # At most eight ranks.
     return seg.assign_segments(fit, vectors).join(F.broadcast(table("ranks")), "segment").select("page_title", "segment_rank")
