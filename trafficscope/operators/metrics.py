@@ -245,24 +245,36 @@ def dashboard_cube(df: DataFrame) -> DataFrame:
     """Headline figures for every combination of month, device, country and channel, and for all subtotals.
 
     A dimension that is summed over is null; `all_countries` and
-    `all_channels` tell this from an unknown country or channel.  Rows are
-    first reduced to one per combination and title, so that only those are
-    multiplied by the sixteen subtotals, and titles are counted without
-    sending every row to each of them.
+    `all_channels` tell this from an unknown country or channel.  Sums are
+    rolled up from one row per combination.  Distinct titles do not add up:
+    each title names the combinations and subtotals it occurs in, so no task
+    holds those of more than one title at a time.
     """
     sums = ("rows", "users", "sessions", "events")
-    cells = (df.withColumn("month", F.trunc("day", "month")).withColumnRenamed("device_category", "device")
-             .groupBy(*CUBE_DIMENSIONS, "page_title")
-             .agg(F.count("*").alias("rows"), sum0(F.col("active_users")).alias("users"),
-                  sum0(F.col("sessions")).alias("sessions"), sum0(F.col("event_count")).alias("events")))
-    subsets = [[F.col(d) for i, d in enumerate(CUBE_DIMENSIONS) if chosen >> i & 1] + [F.col("page_title")]
-               for chosen in range(1 << len(CUBE_DIMENSIONS))]
-    titles = cells.groupingSets(subsets, *CUBE_DIMENSIONS, "page_title").agg(
-        *[F.grouping(d).alias(f"_all_{d}") for d in CUBE_DIMENSIONS], *[F.sum(c).alias(c) for c in sums])
-    return (titles.groupBy(*CUBE_DIMENSIONS, *[f"_all_{d}" for d in CUBE_DIMENSIONS])
-            .agg(*[F.sum(c).alias(c) for c in sums], F.count("page_title").alias("titles"))
-            .select(*CUBE_DIMENSIONS, (F.col("_all_country") == 1).alias("all_countries"),
-                    (F.col("_all_channel") == 1).alias("all_channels"), *sums, "titles"))
+    df = df.withColumn("month", F.trunc("day", "month")).withColumnRenamed("device_category", "device")
+    cells = df.groupBy(*CUBE_DIMENSIONS).agg(
+        F.count("*").alias("rows"), sum0(F.col("active_users")).alias("users"),
+        sum0(F.col("sessions")).alias("sessions"), sum0(F.col("event_count")).alias("events"))
+    subsets = [[d for i, d in enumerate(CUBE_DIMENSIONS) if chosen >> i & 1] for chosen in range(1 << len(CUBE_DIMENSIONS))]
+    totals = cells.groupingSets([[F.col(d) for d in subset] for subset in subsets], *CUBE_DIMENSIONS).agg(
+        *[(F.grouping(d) == 1).alias(f"_all_{d}") for d in CUBE_DIMENSIONS], *[F.sum(c).alias(c) for c in sums])
+
+    # Text, since equal texts of an array are found by hashing, and equal structs by comparing all pairs.
+    def names(subset: list[str]) -> Column:
+        return F.array_distinct(F.transform("cells", lambda cell: F.to_json(F.struct(
+            *[cell[d].alias(d) for d in subset], *[F.lit(True).alias(f"_all_{d}") for d in CUBE_DIMENSIONS if d not in subset]))))
+
+    keys = [*CUBE_DIMENSIONS, *[f"_all_{d}" for d in CUBE_DIMENSIONS]]
+    fields = ", ".join(["month date", *[f"{d} string" for d in CUBE_DIMENSIONS[1:]], *[f"_all_{d} boolean" for d in CUBE_DIMENSIONS]])
+    titles = (df.where("page_title is not null").select(*CUBE_DIMENSIONS, "page_title").distinct()
+              .groupBy("page_title").agg(F.collect_list(F.struct(*CUBE_DIMENSIONS)).alias("cells"))
+              .select(F.explode(F.concat(*map(names, subsets))).alias("name")).groupBy("name").agg(F.count("*").alias("titles"))
+              .select(F.from_json("name", fields).alias("key"), "titles")
+              .select(*[F.coalesce(f"key.{k}", F.lit(False)).alias(k) if k[0] == "_" else f"key.{k}" for k in keys], "titles"))
+    return (totals.withColumn("titles", F.lit(0)).unionByName(titles, allowMissingColumns=True).groupBy(*keys)
+            .agg(*[F.sum(c).alias(c) for c in (*sums, "titles")])
+            .select(*CUBE_DIMENSIONS, F.col("_all_country").alias("all_countries"),
+                    F.col("_all_channel").alias("all_channels"), *sums, "titles"))
 
 
 def trend_revisions(df: DataFrame, exported: str = "exported_at") -> DataFrame:
