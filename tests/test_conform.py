@@ -121,6 +121,24 @@ def test_date_systems_agree(spark):
     assert sorted(map(tuple, rows)) == [(f, n, dt.date(2025, 1, 20 + n), None) for f in (1, 2) for n in (1, 2)]
 
 
+def test_sheets_are_known_by_their_header_cells(spark):
+    # Made-up cells: sheets with gaps, a cell that comes twice, no header or no records.
+    books = spark.createDataFrame([(1, "a.xlsx", False)], "file_id bigint, file_name string, date_1904 boolean")
+    cells = [(1, "wide", 0, 1, "text", "Page", None), (1, "wide", 2, 3, "number", "45000", "yyyy"), (1, "wide", 2, 1, "error", "#N/A", None),
+             (1, "wide", 5, 1, "text", "x", None), (1, "wide", 5, 1, "text", "x", None),
+             (1, "no header", 1, 2, "text", "y", None), (1, "no records", 0, 2, "text", "Users", None)]
+    parsed = read_workbook_cells(books, spark.createDataFrame(cells, (
+        "file_id bigint, sheet_name string, row_no int, column_no int, cell_type string, value string, number_format string")))
+    assert {r["sheet_name"]: (r["headers"], r["rows"]) for r in parsed.sources.collect()} == {
+        "wide": (["Page", None, None], 2), "no header": ([None, None], 1), "no records": ([None, "Users"], 0)}
+    assert {(r["sheet_key"], r["record_no"]): (r["fields"], r["days"]) for r in parsed.records.collect()} == {
+        ("wide", 2): ([None, None, "45000"], [None, None, dt.date(2023, 3, 15)]), ("wide", 5): (["x"], [None]),
+        ("no header", 1): ([None, "y"], [None, None])}
+    # Finding the headers puts no rows together.
+    plan = parsed.sources.select("names")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [file_id" in plan and "row_no" not in "".join(re.findall(r"Aggregate \[[^]]*]", plan))
+
+
 def test_export_headlines(spark, folder):
     base, sources = folder
     expected = []

Workbook sheets: find headers without putting every row together (tag_provenance)

Symptom: tag_provenance shuffled 308 MB for 0.03 GB of tables, 133 MB of it workbook cells.
Evidence: every cell was shuffled twice with its value and date, once for the records and once more only to learn each sheet's header, width and number of rows.
Fix: headers now come from the header cells and widths from partial maxima; only records are put together row by row, and dates travel apart from values, so that jobs without dates leave them out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1193 -> 1021 s, shuffle 3.19 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4801 -> 4594 s, shuffle 19.26 -> 12.21 GB, spill 5.76 -> 4.94 GB, read 4.42 -> 4.38 GB, longest task 26 -> 46 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1104 -> 1025 s, shuffle 3.14 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -6,7 +6,7 @@ cell's number format, so the format tells dates from other numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficscope.sources.exports import ExportSources, with_names
@@ -15,6 +15,11 @@ from trafficscope.sources.exports import ExportSources, with_names
 EPOCH_1900, EPOCH_1904 = "1899-12-30", "1904-01-01"
 
 
+def _by_place(cells: str) -> Column:
+    """What the (place, content) pairs in `cells` hold at each place up to `width`, null where there is no cell."""
+    return F.transform(F.sequence(F.lit(1), "width"), lambda k: F.try_element_at(F.map_from_entries(cells), k))
+
+
 def read_workbook_cells(workbooks: DataFrame, cells: DataFrame) -> ExportSources:
     """Sources and data records of workbooks: row 0 of a sheet is its header, every higher row present a record.
 
@@ -29,26 +34,25 @@ def read_workbook_cells(workbooks: DataFrame, cells: DataFrame) -> ExportSources
     days = F.floor(F.col("value").try_cast("double")).try_cast("int")
     typed = cells.join(workbooks.select("file_id", "date_1904"), "file_id").select(
         "file_id", "sheet_name", F.col("row_no").cast("bigint").alias("row_no"), F.col("column_no").cast("int").alias("place"),
-        F.struct(F.when(F.col("cell_type") != "error", F.col("value")).alias("value"),
-                 F.when(is_date, F.date_add(epoch, days)).alias("day")).alias("cell"))
-    rows = (typed.groupBy("file_id", "sheet_name", "row_no")
-            .agg(F.map_from_entries(F.collect_set(F.struct("place", "cell"))).alias("cells"), F.max("place").alias("width"))
-            .withColumn("cells", F.transform(F.sequence(F.lit(1), "width"), lambda k: F.try_element_at("cells", k))))
+        F.when(F.col("cell_type") != "error", F.col("value")).alias("value"),
+        F.when(is_date, F.date_add(epoch, days)).alias("day"))
     is_header = F.col("row_no") == 0
-    header = F.transform(F.sequence(F.lit(1), "width"), lambda k: F.try_element_at("header", k))
-    sheets = (rows.select("file_id", "sheet_name", "width", F.when(is_header, F.col("cells.value")).alias("header"),
-                          (~is_header).alias("is_data"))
-              .groupBy("file_id", "sheet_name")
-              .agg(F.max("width").alias("width"), F.max("header").alias("header"), F.count_if("is_data").alias("rows"))
+    width, value = F.max("place").alias("width"), F.struct("place", "value")
+    # What is known of a sheet comes from its header and from counts, so only its records are put together row by row.
+    sheets = (typed.groupBy("file_id", "sheet_name")
+              .agg(width, F.collect_set(F.when(is_header, value)).alias("header"),
+                   F.count_distinct(F.when(~is_header, F.col("row_no"))).alias("rows"))
               .join(workbooks.select("file_id", "file_name"), "file_id"))
+    rows = (typed.where(~is_header).groupBy("file_id", "sheet_name", "row_no")
+            .agg(width, F.collect_set(value).alias("values"),
+                 F.collect_set(F.when(F.col("day").isNotNull(), F.struct("place", "day"))).alias("days")))
     sources = sheets.select(
         "file_id", "sheet_name", F.col("sheet_name").alias("sheet_key"), "file_name",
         F.struct(F.lit(1).alias("kind"), "file_name", "file_id").alias("file_order"), F.lit(1).alias("sheet_no"),
-        F.coalesce(header, F.array_repeat(F.lit(None).cast("string"), F.col("width"))).alias("headers"), "rows",
-        F.lit(None).cast("string").alias("reason"))
-    records = rows.where(~is_header).select(
+        _by_place("header").alias("headers"), "rows", F.lit(None).cast("string").alias("reason"))
+    records = rows.select(
         "file_id", F.col("sheet_name").alias("sheet_key"), F.col("row_no").alias("record_no"),
-        F.col("cells.value").alias("fields"), F.col("cells.day").alias("days"))
+        _by_place("values").alias("fields"), _by_place("days").alias("days"))
     return ExportSources(with_names(sources), records)
 
 
