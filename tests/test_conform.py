@@ -183,3 +183,17 @@ def test_files_are_parsed_once_and_roles_found_once_a_source(spark, data_dir):
         rows = loaded_records(parsed, role_places(F.col("names")).alias("places"))
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.index("Join") < plan.index("AS places")
+
+
+def test_date_votes_read_the_shuffled_records_of_the_rows(spark, data_dir):
+    # Without adaptive execution the plan tells before it runs which shuffles are shared.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = ij.ingested_traffic_conformed(spark, os.path.join(data_dir, "sf0.001"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert re.search(r"ReusedExchange \[file_id#\w+, sheet_key#\w+, record_no#\w+, ", plan)
