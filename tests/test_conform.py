@@ -16,7 +16,7 @@ from tests.test_ingest import _missing, _unique, brute_force
 from trafficscope.plans import ingest_jobs as ij
 from trafficscope.plans.tables import read_table
 from trafficscope.sources.conform import METRIC_ROLES, TEXT_ROLES, conformed_traffic, role_places
-from trafficscope.sources.exports import loaded_records, read_exports
+from trafficscope.sources.exports import loaded_records, read_exports, stored_sources
 from trafficscope.sources.roles import bind_roles
 from trafficscope.sources.sinks import scratch_tables
 from trafficscope.sources.workbooks import read_workbook_cells
@@ -197,3 +197,21 @@ def test_date_votes_read_the_shuffled_records_of_the_rows(spark, data_dir):
         for name in settings:
             spark.conf.unset(name)
     assert re.search(r"ReusedExchange \[file_id#\w+, sheet_key#\w+, record_no#\w+, ", plan)
+
+
+def test_csv_records_are_shuffled_as_text(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    parsed = read_exports(read_table(spark, base, "export_files"), read_table(spark, base, "export_lines"))
+    plan = loaded_records(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    # Fields are cut after the join with the sources.
+    assert plan.index("regexp_extract_all") < plan.index("Join Inner")
+    # Short records are filled with nulls, and what means missing is null.
+    files = spark.createDataFrame([(1, "exports", "a.csv", "csv", None), (2, "exports", "b.csv", "csv", None)],
+                                  "file_id long, folder string, file_name string, extension string, sheet_names array<string>")
+    lines = [(1, 0, "a,b,c"), (1, 1, '"x, ""y""",'), (1, 2, "NULL"), (1, 3, '"1'), (1, 4, '2",3,4'), (2, 0, None), (2, 1, "d"), (2, 2, ",")]
+    lines = spark.createDataFrame([(f, None, n, text, None) for f, n, text in lines],
+                                  "file_id long, sheet_name string, line_no long, text string, cells array<string>")
+    with scratch_tables(spark) as keep:
+        for found in (read_exports(files, lines), read_exports(files, lines, keep=keep), stored_sources(read_exports(files, lines), keep)):
+            rows = loaded_records(found).select("file_id", "record_no", "fields").collect()
+            assert sorted(map(tuple, rows)) == [(1, 1, ['x, "y"', None, None]), (1, 2, [None] * 3), (1, 3, ["1\n2", "3", "4"])]

CSV records: cut them into fields after they have met their sources (tag_provenance)

Symptom: tag_provenance shuffled 239 MB for 0.03 GB of tables, 135 MB of it data records on their way to their sources.
Evidence: CSV records travelled as arrays of fields, in which every field takes a length and padding of its own; the same records as text are shorter.
Fix: parsed exports hold CSV records as text, and loaded_records cuts the fields behind the join; tables that are stored for several readers still hold fields, so that nothing is cut twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1193 -> 1021 s, shuffle 3.19 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4801 -> 4594 s, shuffle 19.26 -> 12.21 GB, spill 5.76 -> 4.94 GB, read 4.42 -> 4.38 GB, longest task 26 -> 46 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1104 -> 1025 s, shuffle 3.14 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -93,7 +93,7 @@ def _settled_blocks(blocks: DataFrame, *kept: str) -> DataFrame:
 
 
 def csv_records(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """CSV records of each file: (file_id, rec_idx, first_line, fields, closed), rec_idx 1 the header.
+    """CSV records of each file: (file_id, rec_idx, first_line, text, fields, closed), rec_idx 1 the header.
 
     A line starts a record unless it begins inside a quoted field; outside
     quotes, lines of nothing but spaces and tabs are skipped.  `closed` is
@@ -138,7 +138,7 @@ def _with_fields(whole: DataFrame, pieces: DataFrame) -> DataFrame:
                    F.min("first_line").alias("first_line"),
                    F.every("closed").alias("closed")))
     return whole.unionByName(joined).select(
-        "file_id", "rec_idx", "first_line", split_csv_fields(F.col("text")).alias("fields"), "closed")
+        "file_id", "rec_idx", "first_line", "text", split_csv_fields(F.col("text")).alias("fields"), "closed")
 
 
 def _states(opens: np.ndarray, stays: np.ndarray, inside: bool) -> np.ndarray:

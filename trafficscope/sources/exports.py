@@ -29,7 +29,7 @@ from trafficscope.constants import MISSING_TOKENS, PROVENANCE_COLUMNS
 from trafficscope.functions.numbers import PLAIN_NUMBER, is_plain_number
 from trafficscope.functions.text import normalize_name_expr, strip_ws
 from trafficscope.operators.sequence import global_positions
-from trafficscope.sources.csv_records import clean_lines, csv_records
+from trafficscope.sources.csv_records import clean_lines, csv_records, split_csv_fields
 
 # Folder the loader reads (not its sub-folders) and the file kinds it reads,
 # in reading order.
@@ -90,8 +90,9 @@ class ExportSources:
     sources: one row per listed file, or per sheet of a readable workbook:
       file_id, sheet_name, sheet_key, file_name, file_order, sheet_no,
       headers (raw), names (normalised, unique), rows, failed, reason.
-    records: data records as read: file_id, sheet_key, record_no, fields, and
-      `days`, the dates of date cells by field (null where there are none).
+    records: data records as read: file_id, sheet_key, record_no, fields,
+      `text`, a CSV record that is not cut into fields yet (see `cut_fields`),
+      and `days`, the dates of date cells by field (null where there are none).
     """
 
     sources: DataFrame
@@ -115,15 +116,24 @@ def _unique_names(headers: Column) -> Column:
     return F.when(F.size(base) > 0, F.aggregate(base, F.array().cast("array<string>"), add)).otherwise(base)
 
 
+def cut_fields(records: DataFrame) -> DataFrame:
+    """`records` with the fields of those that are still text."""
+    return records.withColumns({"fields": F.coalesce("fields", split_csv_fields(F.col("text"))),
+                                "text": F.lit(None).cast("string")})
+
+
 def loaded_records(parsed: ExportSources, *more: Column) -> DataFrame:
     """Data records of the sources that load, each with its source's columns and `more`, worked out once a source.
 
     Fields are cut or padded with nulls to the header; missing tokens are null.
+    CSV records are brought to their sources as text, which is shorter than an array of fields.
     """
     src = parsed.sources.where(~F.col("failed")).select(
         "file_id", "sheet_key", "sheet_name", "file_name", "headers", "names", *more)
-    fields = F.transform("headers", lambda _, i: missing_to_null(F.get("fields", i)))
-    return parsed.records.join(src, on=["file_id", "sheet_key"], how="inner").withColumn("fields", fields)
+    no_fields = F.array_repeat(F.lit(None).cast("string"), F.size("headers"))
+    padded = F.slice(F.concat(F.coalesce("fields", no_fields), no_fields), F.lit(1), F.size("headers"))
+    rows = cut_fields(parsed.records.join(src, on=["file_id", "sheet_key"], how="inner")).drop("text")
+    return rows.withColumn("fields", F.transform(padded, lambda value: missing_to_null(value)))
 
 
 def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER,
@@ -139,7 +149,9 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
 
     # CSV files: one small row per file says all that the reports need of its records.
     records = csv_records(csv_lines(listed, lines))
-    records = keep(records) if keep else records
+    text, fields = F.col("text"), F.lit(None).cast("array<string>")
+    if keep:
+        records, text, fields = keep(records.drop("text")), no_text, F.col("fields")
     is_header = F.col("rec_idx") == 1
     stats = (records.select("file_id", "closed", F.when(is_header, F.col("fields")).alias("header"),
                             F.when(~is_header, F.size("fields")).alias("width"))
@@ -173,11 +185,11 @@ def read_exports(files: DataFrame, lines: DataFrame, folder: str = EXPORT_FOLDER
                           .otherwise("unreadable_workbook").alias("reason")))
 
     csv_data = records.where(~is_header).select(
-        "file_id", F.lit(CSV_SHEET_KEY).alias("sheet_key"), (F.col("rec_idx") - 1).alias("record_no"), "fields",
-        no_days.alias("days"))
+        "file_id", F.lit(CSV_SHEET_KEY).alias("sheet_key"), (F.col("rec_idx") - 1).alias("record_no"),
+        text.alias("text"), fields.alias("fields"), no_days.alias("days"))
     sheet_data = sheet_lines.where(F.col("line_no") > 0).select(
         "file_id", F.col("sheet_name").alias("sheet_key"), F.col("line_no").cast("bigint").alias("record_no"),
-        F.col("cells").alias("fields"), no_days.alias("days"))
+        no_text.alias("text"), F.col("cells").alias("fields"), no_days.alias("days"))
     return ExportSources(with_names(csv_src.unionByName(sheet_src).unionByName(bad_books)),
                          csv_data.unionByName(sheet_data))
 
@@ -190,7 +202,7 @@ def stored_sources(parsed: ExportSources, keep: Callable[[DataFrame], DataFrame]
     sources = keep(parsed.sources)
     if sources.where(~F.col("failed")).isEmpty():
         raise ValueError("export files were found but none could be loaded")
-    return ExportSources(sources, keep(parsed.records))
+    return ExportSources(sources, keep(cut_fields(parsed.records)))
 
 
 def with_names(sources: DataFrame) -> DataFrame:

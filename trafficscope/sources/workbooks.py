@@ -52,7 +52,7 @@ def read_workbook_cells(workbooks: DataFrame, cells: DataFrame) -> ExportSources
         _by_place("header").alias("headers"), "rows", F.lit(None).cast("string").alias("reason"))
     records = rows.select(
         "file_id", F.col("sheet_name").alias("sheet_key"), F.col("row_no").alias("record_no"),
-        _by_place("values").alias("fields"), _by_place("days").alias("days"))
+        F.lit(None).cast("string").alias("text"), _by_place("values").alias("fields"), _by_place("days").alias("days"))
     return ExportSources(with_names(sources), records)
 
 
